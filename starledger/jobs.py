@@ -10,10 +10,16 @@ tables put them under the session's shared work folder (see
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starledger.plans import dashboard, model, quality, reports
-from starledger.sources.tables import read_customers, read_facts, read_products, read_star
+from starledger.plans import dashboard, model, quality, reports, warehouse
+from starledger.schema import WIDE_COLUMNS
+from starledger.session import new_work_path
+from starledger.sources import customer_json, delivery_csv, writers
+from starledger.sources.tables import read_customers, read_facts, read_products, read_star, read_table, table_path
 
 
 def _wide(spark: SparkSession, base: str) -> DataFrame:
@@ -260,3 +266,126 @@ def duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def dimension_violations(spark: SparkSession, base: str) -> DataFrame:
     return quality.dimension_violations(read_products(spark, base), read_customers(spark, base))
+
+
+# ---- deliveries ------------------------------------------------------------
+
+
+def conform_transaction_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of every delivered transaction line."""
+    return delivery_csv.conform_lines(read_table(spark, base, "transaction_files"), delivery_csv.TRANSACTION_FIELDS)
+
+
+def delivery_file_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivered transaction file: line counts, repeats and re-sends."""
+    return delivery_csv.delivery_file_audit(read_table(spark, base, "transaction_files"))
+
+
+def load_customer_json(spark: SparkSession, base: str) -> DataFrame:
+    """Typed customer rows shredded from the staged JSON deliveries, written and read back.
+
+    Unreadable files are written next to the rows as a report.
+    """
+    files = read_table(spark, base, "customer_json_files")
+    target = new_work_path(spark, "customer_json")
+    writers.replace_table(customer_json.unreadable_files(files), f"{target}/unreadable")
+    rows = customer_json.load_customer_elements(files).drop("received_at")
+    return writers.replace_table(rows, f"{target}/customers")
+
+
+def customer_key_errors(spark: SparkSession, base: str) -> DataFrame:
+    """JSON customer elements whose key would fail a strict load."""
+    return customer_json.customer_key_errors(read_table(spark, base, "customer_json_files"))
+
+
+def json_file_preview(spark: SparkSession, base: str) -> DataFrame:
+    """Byte size and first 80 characters of each staged JSON file."""
+    return customer_json.json_file_preview(read_table(spark, base, "customer_json_files"))
+
+
+def export_customers_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Customers loaded from JSON deliveries, exported as CSV and read back."""
+    files = read_table(spark, base, "customer_json_files")
+    rows = customer_json.load_customer_elements(files).select(
+        F.col("customer_id").alias("CustomerID"),
+        F.col("customer_name").alias("CustomerName"),
+        F.col("customer_segment").alias("CustomerSegment"),
+        F.col("city").alias("City"),
+        F.col("country").alias("Country"),
+    )
+    target = new_work_path(spark, "customers_csv")
+    writers.export_csv(rows, target)
+    return writers.read_exported_csv(spark, target, rows.columns)
+
+
+def current_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per transaction id."""
+    return warehouse.current_transactions(read_facts(spark, base))
+
+
+def merge_transaction_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Facts with delivered transactions upserted, written as a new table and read back."""
+    merged = warehouse.merge_transaction_deliveries(read_facts(spark, base), read_table(spark, base, "transaction_files"))
+    root = new_work_path(spark, "merged_facts")
+    writers.publish_snapshot(merged, root)
+    return writers.read_snapshot(spark, root).select(*merged.columns)
+
+
+def upsert_customer_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Customer dimension with JSON deliveries applied, written and read back."""
+    merged = warehouse.upsert_customer_deliveries(read_customers(spark, base), read_table(spark, base, "customer_json_files"))
+    root = new_work_path(spark, "merged_customers")
+    writers.publish_snapshot(merged, root)
+    return writers.read_snapshot(spark, root).select(*merged.columns)
+
+
+def upsert_product_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Product catalog with CSV deliveries applied, written and read back."""
+    merged = warehouse.upsert_product_deliveries(read_products(spark, base), read_table(spark, base, "product_files"))
+    root = new_work_path(spark, "merged_products")
+    writers.publish_snapshot(merged, root)
+    return writers.read_snapshot(spark, root).select(*merged.columns)
+
+
+# ---- stored tables ---------------------------------------------------------
+
+
+def reload_fact_table(spark: SparkSession, base: str) -> DataFrame:
+    """The fact table written to a fresh target (replacing it) and read back."""
+    return warehouse.reload_fact_table(read_facts(spark, base), new_work_path(spark, "facts"))
+
+
+def optimize_fact_layout(spark: SparkSession, base: str) -> DataFrame:
+    """The fact table rewritten by sale year, sorted by date and key, read back."""
+    return warehouse.optimize_fact_layout(read_facts(spark, base), new_work_path(spark, "facts_by_year"))
+
+
+def refresh_sales_extract(spark: SparkSession, base: str) -> DataFrame:
+    """The wide table published as a SaleYear-partitioned extract and read back."""
+    return warehouse.refresh_sales_extract(_wide(spark, base), new_work_path(spark, "sales_extract"))
+
+
+def incremental_extract_refresh(
+    spark: SparkSession, base: str, since: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """An extract built from rows loaded before ``since``, then refreshed by sale year; read back."""
+    facts, products, customers = read_star(spark, base)
+    target = new_work_path(spark, "incremental_extract")
+    warehouse.build_initial_extract(facts, products, customers, target, since)
+    warehouse.incremental_extract_refresh(facts, products, customers, target, since)
+    return warehouse.read_extract(spark, target, WIDE_COLUMNS)
+
+
+def table_statistics(spark: SparkSession, base: str) -> DataFrame:
+    """Column statistics of the three star tables; also stored in the catalog for planning."""
+    tables = {"transaction_facts": read_facts(spark, base), "product_catalog": read_products(spark, base),
+              "customer_profiles": read_customers(spark, base)}
+    suffix = abs(hash(base)) % 10**8
+    for name in tables:
+        writers.analyze_table(spark, table_path(base, name), f"{name}_{suffix}")
+    return warehouse.table_statistics(tables)
+
+
+def validation_report(spark: SparkSession, base: str) -> DataFrame:
+    """The post-load checklist as one table."""
+    return warehouse.validation_report(*read_star(spark, base))

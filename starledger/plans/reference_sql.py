@@ -338,3 +338,30 @@ CURRENT_TRANSACTIONS_SQL = """
 SELECT * FROM transaction_facts
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC) = 1"""
 
+
+FACT_TABLE_SQL = "SELECT * FROM transaction_facts"
+
+FACTS_WITH_SALE_YEAR_SQL = "SELECT *, CAST(year(sale_date) AS INTEGER) AS sale_year FROM transaction_facts"
+
+JSON_FILE_PREVIEW_SQL = """
+SELECT file_name, CAST(octet_length(CAST(body AS BLOB)) AS BIGINT) AS json_file_size, substring(body, 1, 80) AS preview
+FROM customer_json_files"""
+
+DAILY_SALES_SQL = f"""WITH {_FACT_PRODUCT}
+SELECT sale_date, CAST(sum(quantity * unit_price) AS DECIMAL(38,2)) AS GrossSales,
+       CAST(sum((unit_price - coalesce(cost_price, 0)) * quantity) AS DECIMAL(38,2)) AS Profit,
+       count(*) AS Lines
+FROM fp GROUP BY sale_date"""
+
+REGION_CHANNEL_TOTALS_SQL = """
+SELECT region AS Region, sales_channel AS SalesChannel,
+       CAST(sum(quantity * unit_price) AS DECIMAL(38,2)) AS GrossSales, count(*) AS Lines
+FROM transaction_facts GROUP BY ALL"""
+
+LOAD_DAY_INTEGRITY_SQL = """
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS LoadDate, count(*) AS Lines,
+       count(*) FILTER (WHERE product_id NOT IN (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL))
+         AS OrphanProducts,
+       count(*) FILTER (WHERE customer_id NOT IN (SELECT customer_id FROM customer_profiles WHERE customer_id IS NOT NULL))
+         AS OrphanCustomers
+FROM transaction_facts GROUP BY 1"""
