@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from starledger.schema import MONEY
 
-# One field: a quoted run ending at a comma or the line end, or any run without commas.
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# One field after its separating comma: a quoted run ending at a comma or the
+# line end, or any run without commas.  Lines get a leading comma so that every
+# match consumes its separator and an empty first field is not skipped.
+_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL_2 = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 _DATE_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
@@ -40,7 +42,7 @@ def strip_cr(line: str | Column) -> Column:
 
 def split_fields(line: str | Column) -> Column:
     """``array<string>`` of decoded fields of a CSV line (trailing CR dropped first)."""
-    text = strip_cr(line)
+    text = F.concat(F.lit(","), strip_cr(line))
     raw = F.regexp_extract_all(text, F.lit(_FIELD_PATTERN), 1)
     return F.transform(raw, _decode_field)
 
