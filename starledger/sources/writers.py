@@ -121,7 +121,7 @@ def refresh_partitions(df: DataFrame, target: str, partition_by: Sequence[str])
 
 # CSV export convention: header row, NULL as \N, fields with commas, quotes or
 # line breaks quoted with doubled inner quotes.
-CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "quote": '"', "escape": '"', "emptyValue": '""'}
+CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "quote": '"', "escape": '"'}
 
 
 def export_csv(df: DataFrame, target: str) -> None:
