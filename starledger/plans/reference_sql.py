@@ -344,7 +344,7 @@ FACT_TABLE_SQL = "SELECT * FROM transaction_facts"
 FACTS_WITH_SALE_YEAR_SQL = "SELECT *, CAST(year(sale_date) AS INTEGER) AS sale_year FROM transaction_facts"
 
 JSON_FILE_PREVIEW_SQL = """
-SELECT file_name, CAST(octet_length(CAST(body AS BLOB)) AS BIGINT) AS json_file_size, substring(body, 1, 80) AS preview
+SELECT file_name, CAST(strlen(body) AS BIGINT) AS json_file_size, substring(body, 1, 80) AS preview
 FROM customer_json_files"""
 
 DAILY_SALES_SQL = f"""WITH {_FACT_PRODUCT}
