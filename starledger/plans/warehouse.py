@@ -30,16 +30,29 @@ def current_transactions(facts: DataFrame) -> DataFrame:
     return latest_per_key(facts, "transaction_id", ["loaded_at"])
 
 
-def _ordered_union(current: DataFrame, delivered: DataFrame, columns: list[str], order: list[str]) -> DataFrame:
-    """Current rows rank before every delivery; deliveries rank by ``order``."""
-    cur = current.select(*columns, F.lit(0).alias("__src"), *[F.lit(None).cast(delivered.schema[o].dataType).alias(f"__o_{o}") for o in order])
-    dlv = delivered.select(*columns, F.lit(1).alias("__src"), *[F.col(o).alias(f"__o_{o}") for o in order])
-    return cur.unionByName(dlv)
+def _merge(
+    current: DataFrame,
+    delivered: DataFrame,
+    key: str,
+    columns: list[str],
+    order: list[str],
+    current_order: dict[str, str] | None = None,
+) -> DataFrame:
+    """Current rows rank below every delivery; deliveries rank by ``order``.
+
+    ``current_order`` maps an ordering column to the current table's own
+    column, so that among current rows the newest wins too (otherwise any
+    current row may stand for its key).  One window does the whole merge.
+    """
+    current_order = current_order or {}
 
+    def cur_value(o: str) -> Column:
+        typ = delivered.schema[o].dataType
+        return (F.col(current_order[o]) if o in current_order else F.lit(None)).cast(typ).alias(f"__o_{o}")
 
-def _merge(current: DataFrame, delivered: DataFrame, key: str, columns: list[str], order: list[str]) -> DataFrame:
-    both = _ordered_union(current, delivered, columns, order)
-    latest = latest_per_key(both, key, ["__src", *[f"__o_{o}" for o in order]])
+    cur = current.select(*columns, F.lit(0).alias("__src"), *[cur_value(o) for o in order])
+    dlv = delivered.select(*columns, F.lit(1).alias("__src"), *[F.col(o).alias(f"__o_{o}") for o in order])
+    latest = latest_per_key(cur.unionByName(dlv), key, ["__src", *[f"__o_{o}" for o in order]])
     return latest.select(*columns)
 
 
@@ -51,8 +64,7 @@ def delivered_transactions(lines: DataFrame, skip_resent: bool = True) -> DataFr
     """
     checked = delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS).where("valid")
     if skip_resent:
-        resent = delivery_csv.delivery_file_audit(lines).where(F.col("resent_of").isNotNull()).select("file_name")
-        checked = checked.join(resent, "file_name", "left_anti")
+        checked = checked.join(delivery_csv.resent_files(lines), "file_name", "left_anti")
     return checked.select(
         *[f.name for f in delivery_csv.TRANSACTION_FIELDS],
         F.col("file_name").alias("source_file"),
@@ -63,24 +75,27 @@ def delivered_transactions(lines: DataFrame, skip_resent: bool = True) -> DataFr
 
 
 def merge_transaction_deliveries(facts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Upsert delivered transactions into the current facts by transaction id, latest delivery winning."""
-    start = current_transactions(facts)
+    """Upsert delivered transactions into the current facts by transaction id, latest delivery winning.
+
+    The start is each id's most recently loaded fact row; any delivered row
+    replaces it, later deliveries (received_at, file_name, line_no) winning.
+    """
     delivered = delivered_transactions(lines)
-    return _merge(start, delivered, "transaction_id", FACT_COLUMNS, ["loaded_at", "file_name", "line_no"])
+    return _merge(
+        facts, delivered, "transaction_id", FACT_COLUMNS, ["loaded_at", "file_name", "line_no"], {"loaded_at": "loaded_at"}
+    )
 
 
 def upsert_customer_deliveries(customers: DataFrame, files: DataFrame) -> DataFrame:
     """Merge JSON customer deliveries into the customer dimension, the latest element winning."""
-    start = latest_per_key(customers, "customer_id", [])
     delivered = customer_json.load_customer_elements(files)
-    return _merge(start, delivered, "customer_id", CUSTOMER_COLUMNS, ["received_at", "file_name", "element_index"])
+    return _merge(customers, delivered, "customer_id", CUSTOMER_COLUMNS, ["received_at", "file_name", "element_index"])
 
 
 def upsert_product_deliveries(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Merge CSV product deliveries into the product catalog, the latest valid line winning."""
-    start = latest_per_key(products, "product_id", [])
     checked = delivery_csv.check_lines(lines, delivery_csv.PRODUCT_FIELDS).where("valid")
-    return _merge(start, checked, "product_id", PRODUCT_COLUMNS, ["received_at", "file_name", "line_no"])
+    return _merge(products, checked, "product_id", PRODUCT_COLUMNS, ["received_at", "file_name", "line_no"])
 
 
 # ---- stored tables -----------------------------------------------------------

@@ -145,7 +145,7 @@ def check_lines(lines: DataFrame, rules: list[FieldRule]) -> DataFrame:
     """
     keep = [c for c in ("file_name", "received_at", "line_no", "line") if c in lines.columns]
     d = data_lines(lines).select(*keep, split_fields("line").alias("__f"))
-    raw = {r.name: F.col("__f")[i] for i, r in enumerate(rules)}
+    raw = {r.name: F.get(F.col("__f"), i) for i, r in enumerate(rules)}
     right_count = F.size("__f") == len(rules)
     field_breaks = F.array_sort(
         F.filter(
@@ -184,13 +184,35 @@ def load_product_lines(lines: DataFrame) -> DataFrame:
     return valid_rows(check_lines(lines, PRODUCT_FIELDS), PRODUCT_FIELDS)
 
 
-def _line_fingerprint(line_no: Column, text: Column) -> list[Column]:
-    # Two independent hashes of (position, text), summed exactly: equal for equal
-    # sequences regardless of partitioning, and aggregated without collecting lines.
-    return [
-        F.sum(F.xxhash64(line_no, text).cast("decimal(38,0)")),
-        F.sum(F.hash(text, line_no).cast("decimal(38,0)")),
-    ]
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """Per file: received_at and a fingerprint of its whole line sequence (trailing CRs dropped).
+
+    The fingerprint is the line count plus two independent 64-bit hashes of
+    (line number, text) summed exactly, computed by partial aggregation, so
+    no file's lines are ever gathered into one row.
+    """
+    text = strip_cr("line")
+    return lines.groupBy("file_name").agg(
+        F.first("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("__n"),
+        F.sum(F.xxhash64(F.col("line_no"), text).cast("decimal(38,0)")).alias("__h0"),
+        F.sum(F.hash(text, F.col("line_no")).cast("decimal(38,0)")).alias("__h1"),
+    )
+
+
+def resent_of(lines: DataFrame) -> DataFrame:
+    """Per file: the earliest-received other file (ties by name) with the same line sequence, if earlier."""
+    from pyspark.sql import Window
+
+    fp = file_fingerprints(lines)
+    first = F.min(F.struct("received_at", "file_name")).over(Window.partitionBy("__n", "__h0", "__h1"))
+    resent = F.when(first.getField("file_name") != F.col("file_name"), first.getField("file_name"))
+    return fp.select("file_name", "received_at", resent.alias("resent_of"))
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Names of files that re-send an earlier file's exact line sequence."""
+    return resent_of(lines).where(F.col("resent_of").isNotNull()).select("file_name")
 
 
 def delivery_file_audit(lines: DataFrame, rules: list[FieldRule] = TRANSACTION_FIELDS) -> DataFrame:
@@ -198,12 +220,8 @@ def delivery_file_audit(lines: DataFrame, rules: list[FieldRule] = TRANSACTION_F
 
     ``resent_of`` names the earliest-received other file (ties by name) whose
     whole line sequence, trailing CRs dropped, is identical; NULL when no such
-    file is earlier.  Files are compared by a fingerprint of their lines
-    (count plus two 64-bit position-aware hash sums) computed by partial
-    aggregation, so no file's lines are ever gathered into one row.
+    file is earlier (see ``resent_of``).
     """
-    from pyspark.sql import Window
-
     checked = check_lines(lines, rules)
     per_file = checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
@@ -217,17 +235,7 @@ def delivery_file_audit(lines: DataFrame, rules: list[FieldRule] = TRANSACTION_F
         .groupBy("file_name")
         .agg(F.sum(F.col("n") - 1).alias("repeated_lines"))
     )
-    text = strip_cr("line")
-    fp = lines.groupBy("file_name").agg(
-        F.first("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("__n"),
-        *[c.alias(f"__h{i}") for i, c in enumerate(_line_fingerprint(F.col("line_no"), text))],
-    )
-    first = F.min(F.struct("received_at", "file_name")).over(Window.partitionBy("__n", "__h0", "__h1"))
-    fp = fp.withColumn("__first", first)
-    resent = F.when(F.col("__first.file_name") != F.col("file_name"), F.col("__first.file_name"))
-    files = fp.select("file_name", "received_at", resent.alias("resent_of"))
-    out = files.join(per_file, "file_name", "left").join(repeats, "file_name", "left")
+    out = resent_of(lines).join(per_file, "file_name", "left").join(repeats, "file_name", "left")
     return out.select(
         "file_name",
         "received_at",
