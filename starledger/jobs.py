@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.plans import dashboard, model, quality, reports, warehouse
+from starledger.plans import approx, dashboard, model, quality, reports, warehouse
 from starledger.schema import WIDE_COLUMNS
 from starledger.session import new_work_path
 from starledger.sources import customer_json, delivery_csv, writers
@@ -389,3 +389,16 @@ def table_statistics(spark: SparkSession, base: str) -> DataFrame:
 def validation_report(spark: SparkSession, base: str) -> DataFrame:
     """The post-load checklist as one table."""
     return warehouse.validation_report(*read_star(spark, base))
+
+
+# ---- approximate profiles --------------------------------------------------
+
+
+def approx_transaction_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Fact profile with sketched distinct counts."""
+    return approx.approx_transaction_profile(read_facts(spark, base))
+
+
+def approx_top_products(spark: SparkSession, base: str) -> DataFrame:
+    """Products with a large share of gross sales, found without shuffling every product."""
+    return approx.approx_top_products(read_facts(spark, base))

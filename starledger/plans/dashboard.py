@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.functions.calendar import period_start
+from starledger.functions.calendar import period_start, period_unit
 from starledger.functions.measures import growth_pct, margin_pct, money_sum, pct_of, per_count
 from starledger.operators.ranking import within_rank
 from starledger.schema import TOTAL
@@ -281,22 +281,17 @@ def _as_panel_rows(name: str, df: DataFrame, period: str | None, dims: Sequence[
 def dashboard_refresh(wide: DataFrame, granularity: str | None = "Month", top_n: int = 10, **filters) -> DataFrame:
     """All panels of one dashboard state as one long table, one row per panel row.
 
-    The filtered rows are reduced once to a pre-aggregate at the finest grain
-    the additive panels need (period, region, channel, category, segment,
-    product); those panels re-aggregate that small table, whose shuffle Spark
-    computes once and reuses.  Distinct-order counts do not add up across
-    groups, so the KPI and sparkline rows come from one grouping-set aggregate
-    (per month, and overall) over the filtered rows.
+    Filters apply once, to the wide rows.  The additive panels (trend, growth,
+    region, channel, category, segment) re-aggregate one small pre-aggregate
+    per (month, region, channel, category, segment), whose shuffle Spark runs
+    once and reuses.  Distinct-order counts do not add up across groups, so
+    the KPI and sparkline rows come from one grouping-set aggregate (per month
+    and overall), and the top-N ranking from one aggregate per product.
     """
     w = dashboard_filters(wide, **filters)
+    month = F.trunc("SaleDate", "month")
     fine = w.groupBy(
-        "Region",
-        "SalesChannel",
-        "ProductCategory",
-        "CustomerSegment",
-        "ProductID",
-        period_start("SaleDate", granularity).alias("__period"),
-        F.trunc("SaleDate", "year").alias("__year"),
+        month.alias("__month"), "Region", "SalesChannel", "ProductCategory", "CustomerSegment"
     ).agg(_gross(), _profit())
 
     def sums(*keys):
@@ -304,7 +299,6 @@ def dashboard_refresh(wide: DataFrame, granularity: str | None = "Month", top_n:
             F.sum("GrossSales").cast(TOTAL).alias("GrossSales"), F.sum("Profit").cast(TOTAL).alias("Profit")
         )
 
-    month = F.trunc("SaleDate", "month")
     kpis = w.groupingSets([[month], []], month.alias("Period")).agg(
         _gross(), _profit(), _orders(), F.grouping_id().alias("__gid")
     )
@@ -323,6 +317,9 @@ def dashboard_refresh(wide: DataFrame, granularity: str | None = "Month", top_n:
             "Period", "GrossSales", growth_pct("GrossSales", "__prev").alias("GrowthPct")
         )
 
+    period = F.trunc("__month", period_unit(granularity)).alias("Period")
+    by_period = sums(period)
+    by_year = sums(F.trunc("__month", "year").alias("Period"))
     with_margin = [F.col("GrossSales"), margin_pct().alias("MarginPct")]
     seg = sums("CustomerSegment").select(
         "CustomerSegment",
@@ -330,13 +327,12 @@ def dashboard_refresh(wide: DataFrame, granularity: str | None = "Month", top_n:
         pct_of("GrossSales", F.sum("GrossSales").over(Window.partitionBy())).alias("SharePct"),
         margin_pct().alias("MarginPct"),
     )
+    top = within_rank(w.groupBy("ProductID").agg(_gross()), top_n, "GrossSales", "Rank")
     parts = [
         _as_panel_rows("kpi_summary", kpis.where("__gid = 1"), None, []),
         _as_panel_rows("kpi_sparklines", kpis.where("__gid = 0"), "Period", []),
-        _as_panel_rows("kpi_delta", growth(sums(F.col("__year").alias("Period"))), "Period", []),
-        _as_panel_rows(
-            "sales_trend", sums(F.col("__period").alias("Period")).select("Period", "Profit", *with_margin), "Period", []
-        ),
+        _as_panel_rows("kpi_delta", growth(by_year), "Period", []),
+        _as_panel_rows("sales_trend", by_period.select("Period", "Profit", *with_margin), "Period", []),
         _as_panel_rows("sales_by_region", sums("Region", "SalesChannel"), None, ["Region", "SalesChannel"]),
         _as_panel_rows(
             "sales_by_channel", sums("SalesChannel").select("SalesChannel", *with_margin), None, ["SalesChannel"]
@@ -345,7 +341,7 @@ def dashboard_refresh(wide: DataFrame, granularity: str | None = "Month", top_n:
             "category_treemap", sums("ProductCategory").select("ProductCategory", *with_margin), None, ["ProductCategory"]
         ),
         _as_panel_rows("segment_share", seg, None, ["CustomerSegment"]),
-        _as_panel_rows("yoy_growth_pct", growth(sums(F.col("__period").alias("Period"))), "Period", []),
-        _as_panel_rows("in_top_n", within_rank(sums("ProductID"), top_n, "GrossSales", "Rank"), None, ["ProductID"]),
+        _as_panel_rows("yoy_growth_pct", growth(by_period), "Period", []),
+        _as_panel_rows("in_top_n", top, None, ["ProductID"]),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -113,9 +113,17 @@ def optimize_fact_layout(facts: DataFrame, target: str) -> DataFrame:
     return out.select(*FACT_COLUMNS, "sale_year")
 
 
+def _extract_layout(wide: DataFrame) -> DataFrame:
+    # Rebalancing on SaleYear lets adaptive execution size the write tasks: a
+    # year folder gets a bounded number of files instead of one per input task,
+    # and a hot year is split across tasks instead of landing in one.  Rows are
+    # date-sorted within files so date filters inside a year skip row groups.
+    return wide.hint("rebalance", "SaleYear").sortWithinPartitions("SaleYear", "SaleDate")
+
+
 def refresh_sales_extract(wide: DataFrame, root: str) -> DataFrame:
     """Snapshot the wide table partitioned by SaleYear as a new published version; returns it read back."""
-    writers.publish_snapshot(wide, root, ["SaleYear"])
+    writers.publish_snapshot(_extract_layout(wide), root, ["SaleYear"])
     return writers.read_snapshot(wide.sparkSession, root).select(*wide.columns)
 
 
@@ -148,7 +156,7 @@ def incremental_extract_refresh(
     if years:
         changed = facts.where(_year_filter(years, "sale_date"))
         wide = model.sales_enriched(changed, products, customers)
-        writers.refresh_partitions(wide, target, ["SaleYear"])
+        writers.refresh_partitions(_extract_layout(wide), target, ["SaleYear"])
     return years
 
 
@@ -158,7 +166,7 @@ def build_initial_extract(
     """An extract over the fact rows loaded before ``before``, stored by SaleYear."""
     early = facts.where(F.col("loaded_at") < F.lit(before))
     wide = model.sales_enriched(early, products, customers)
-    wide.write.mode("overwrite").partitionBy("SaleYear").parquet(target)
+    _extract_layout(wide).write.mode("overwrite").partitionBy("SaleYear").parquet(target)
 
 
 def read_extract(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
