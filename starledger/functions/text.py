@@ -34,3 +34,13 @@ def fits(value: str | Column, max_chars: int) -> Column:
     """NULL or at most ``max_chars`` characters."""
     c = F.col(value) if isinstance(value, str) else value
     return c.isNull() | (F.char_length(c) <= max_chars)
+
+
+def collate_keys(df, columns):
+    """``df`` with each of ``columns`` compared ignoring case and accents from here on.
+
+    The columns keep their values but carry Spark's ``UNICODE_CI_AI``
+    collation, so later joins, grouping and sorting on them follow it.
+    Grouping on a collated string runs as a sort-based aggregate.
+    """
+    return df.withColumns({c: F.collate(F.col(c), "UNICODE_CI_AI") for c in columns})

@@ -26,6 +26,11 @@ def _wide(spark: SparkSession, base: str) -> DataFrame:
     return model.sales_enriched(*read_star(spark, base))
 
 
+def _lines(spark: SparkSession, base: str) -> DataFrame:
+    """The wide rows for panels that show no customer attribute (no customer join)."""
+    return model.sales_lines(*read_star(spark, base))
+
+
 # ---- model -----------------------------------------------------------------
 
 
@@ -77,11 +82,11 @@ def orphan_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gross_sales(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.gross_sales(_wide(spark, base), ["Region", "SalesChannel"])
+    return dashboard.gross_sales(_lines(spark, base), ["Region", "SalesChannel"])
 
 
 def profit(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.profit(_wide(spark, base), ["SaleYear", "ProductCategory"])
+    return dashboard.profit(_lines(spark, base), ["SaleYear", "ProductCategory"])
 
 
 def profit_margin_pct(spark: SparkSession, base: str) -> DataFrame:
@@ -89,7 +94,7 @@ def profit_margin_pct(spark: SparkSession, base: str) -> DataFrame:
 
 
 def avg_order_value(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.avg_order_value(_wide(spark, base), ["SalesChannel"])
+    return dashboard.avg_order_value(_lines(spark, base), ["SalesChannel"])
 
 
 def dashboard_filters(spark: SparkSession, base: str) -> DataFrame:
@@ -104,27 +109,27 @@ def dashboard_filters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.kpi_summary(_wide(spark, base))
+    return dashboard.kpi_summary(_lines(spark, base))
 
 
 def kpi_sparklines(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.kpi_sparklines(_wide(spark, base), "Month")
+    return dashboard.kpi_sparklines(_lines(spark, base), "Month")
 
 
 def sales_trend(spark: SparkSession, base: str, granularity: str | None = "Quarter") -> DataFrame:
-    return dashboard.sales_trend(_wide(spark, base), granularity)
+    return dashboard.sales_trend(_lines(spark, base), granularity)
 
 
 def sales_by_region(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.sales_by_region(_wide(spark, base), "SalesChannel")
+    return dashboard.sales_by_region(_lines(spark, base), "SalesChannel")
 
 
 def sales_by_channel(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.sales_by_channel(_wide(spark, base))
+    return dashboard.sales_by_channel(_lines(spark, base))
 
 
 def category_treemap(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.category_treemap(_wide(spark, base))
+    return dashboard.category_treemap(_lines(spark, base))
 
 
 def segment_share(spark: SparkSession, base: str) -> DataFrame:
@@ -132,15 +137,15 @@ def segment_share(spark: SparkSession, base: str) -> DataFrame:
 
 
 def yoy_growth_pct(spark: SparkSession, base: str, granularity: str | None = "Year") -> DataFrame:
-    return dashboard.yoy_growth_pct(_wide(spark, base), granularity)
+    return dashboard.yoy_growth_pct(_lines(spark, base), granularity)
 
 
 def in_top_n(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    return dashboard.in_top_n(_wide(spark, base), n)
+    return dashboard.in_top_n(_lines(spark, base), n)
 
 
 def kpi_delta(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.kpi_delta(_wide(spark, base))
+    return dashboard.kpi_delta(_lines(spark, base))
 
 
 def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
@@ -153,7 +158,7 @@ def country_margin(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekday_sales(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.weekday_sales(_wide(spark, base))
+    return dashboard.weekday_sales(_lines(spark, base))
 
 
 def segment_quarter_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -161,11 +166,11 @@ def segment_quarter_trend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def channel_region_growth(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.channel_region_growth(_wide(spark, base))
+    return dashboard.channel_region_growth(_lines(spark, base))
 
 
 def subcategory_drilldown(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.subcategory_drilldown(_wide(spark, base))
+    return dashboard.subcategory_drilldown(_lines(spark, base))
 
 
 # ---- profiles and reports --------------------------------------------------

@@ -46,3 +46,17 @@ def has_match_flag(facts: DataFrame, dim: DataFrame, key: str, flag: str, dim_ke
     keys = dim.select(F.col(dim_key).alias(f"__{flag}_key")).where(F.col(f"__{flag}_key").isNotNull()).distinct()
     joined = facts.join(keys, facts[key] == keys[f"__{flag}_key"], "left")
     return joined.withColumn(flag, F.col(f"__{flag}_key").isNotNull()).drop(f"__{flag}_key")
+
+
+# Largest number of rows a computed side may have to be broadcast.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The size is checked by counting the rows (one pass over a side that is
+    small relative to the facts); beyond the bound the join stays a shuffle
+    join, whose skewed partitions adaptive execution splits.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

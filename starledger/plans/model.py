@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.calendar import calendar_columns, period_start
 from starledger.functions.measures import line_cost, line_gross, line_profit
-from starledger.operators.joins import left_join_dimension
+from starledger.operators.joins import broadcast_if_small, left_join_dimension
 from starledger.schema import COST_COLUMNS, TOTAL, WIDE_COLUMNS
 
 PRODUCT_ATTRIBUTES = ["product_name", "product_category", "product_subcategory", "cost_price"]
@@ -86,11 +86,13 @@ def star_join(facts: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     return left_join_dimension(j, c, "__fact_customer_id", "CustomerID")
 
 
-def sales_enriched(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_enriched(facts: DataFrame, products: DataFrame, customers: DataFrame, ordered: bool = False) -> DataFrame:
     """The 25-column wide sales table, one row per joined fact row.
 
     ProductID and CustomerID come from the dimensions, so orphans carry NULL
-    ids there; every other fact column comes from the fact.
+    ids there; every other fact column comes from the fact.  ``ordered`` adds
+    a global sort by SaleDate, TransactionID (a range shuffle; leave it off
+    unless a reader needs the order).
     """
     j = star_join(facts, products, customers)
     derived = {
@@ -99,7 +101,58 @@ def sales_enriched(facts: DataFrame, products: DataFrame, customers: DataFrame)
         "TotalCost": line_cost().cast(TOTAL),
         "Profit": line_profit().cast(TOTAL),
     }
-    return j.withColumns(derived).select(*WIDE_COLUMNS)
+    wide = j.withColumns(derived).select(*WIDE_COLUMNS)
+    return wide.orderBy("SaleDate", "TransactionID") if ordered else wide
+
+
+CUSTOMER_ATTRIBUTES = ["CustomerID", "CustomerName", "CustomerSegment", "City", "Country"]
+
+
+def repeated_customer_keys(customers: DataFrame) -> DataFrame:
+    """Customer ids held by more than one dimension row, with that row count (``__matches``)."""
+    counts = customers.groupBy(F.col("customer_id").alias("__customer_key")).agg(F.count(F.lit(1)).alias("__matches"))
+    return counts.where(F.col("__matches") > 1)
+
+
+def sales_lines(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The wide table's rows without the customer attributes: same rows, same multiplicity.
+
+    A customer matters to panels that do not show customer attributes only
+    through how many dimension rows match a fact row.  Instead of joining the
+    whole (large, growing) customer dimension, which shuffles every fact row,
+    this joins only the ids held by several customer rows, broadcast behind a
+    row-count check, and repeats each affected fact row once per match; an
+    unmatched or singly matched row stays once.
+    """
+    f = facts.select(
+        F.col("transaction_id").alias("TransactionID"),
+        F.col("sale_date").alias("SaleDate"),
+        F.col("region").alias("Region"),
+        F.col("sales_channel").alias("SalesChannel"),
+        F.col("quantity").alias("Quantity"),
+        F.col("unit_price").alias("UnitPrice"),
+        F.col("product_id").alias("__fact_product_id"),
+        F.col("customer_id").alias("__fact_customer_id"),
+    )
+    p = products.select(
+        F.col("product_id").alias("ProductID"),
+        F.col("product_name").alias("ProductName"),
+        F.col("product_category").alias("ProductCategory"),
+        F.col("product_subcategory").alias("ProductSubcategory"),
+        F.col("cost_price").alias("CostPrice"),
+    )
+    j = left_join_dimension(f, p, "__fact_product_id", "ProductID")
+    repeated = broadcast_if_small(repeated_customer_keys(customers))
+    j = left_join_dimension(j, repeated, "__fact_customer_id", "__customer_key")
+    copies = F.array_repeat(F.lit(True), F.coalesce(F.col("__matches"), F.lit(1)).cast("int"))
+    j = j.withColumn("__copy", F.explode(copies))
+    derived = {
+        **calendar_columns("SaleDate"),
+        "GrossSales": line_gross().cast(TOTAL),
+        "TotalCost": line_cost().cast(TOTAL),
+        "Profit": line_profit().cast(TOTAL),
+    }
+    return j.withColumns(derived).select(*[c for c in WIDE_COLUMNS if c not in CUSTOMER_ATTRIBUTES])
 
 
 def restricted_sales_view(wide: DataFrame) -> DataFrame:
