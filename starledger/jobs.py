@@ -89,8 +89,13 @@ def profit(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.profit(_lines(spark, base), ["SaleYear", "ProductCategory"])
 
 
+def _customer_sales(spark: SparkSession, base: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sales summed per customer row before the customer join (for customer-attribute panels)."""
+    return model.customer_sales(*read_star(spark, base), keys=keys)
+
+
 def profit_margin_pct(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.profit_margin_pct(_wide(spark, base), ["CustomerSegment"])
+    return dashboard.profit_margin_pct(_customer_sales(spark, base), ["CustomerSegment"])
 
 
 def avg_order_value(spark: SparkSession, base: str) -> DataFrame:
@@ -133,7 +138,7 @@ def category_treemap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_share(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.segment_share(_wide(spark, base))
+    return dashboard.segment_share(_customer_sales(spark, base))
 
 
 def yoy_growth_pct(spark: SparkSession, base: str, granularity: str | None = "Year") -> DataFrame:
@@ -154,7 +159,7 @@ def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def country_margin(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.country_margin(_wide(spark, base))
+    return dashboard.country_margin(_customer_sales(spark, base))
 
 
 def weekday_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -162,7 +167,7 @@ def weekday_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_quarter_trend(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.segment_quarter_trend(_wide(spark, base))
+    return dashboard.segment_quarter_trend(_customer_sales(spark, base, ("SaleYear", "SaleQuarter")))
 
 
 def channel_region_growth(spark: SparkSession, base: str) -> DataFrame:

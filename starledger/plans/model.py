@@ -52,13 +52,9 @@ def line_metrics(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def star_join(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Two left joins from the fact to its dimensions, keeping the fact's grain.
-
-    Dimension columns are renamed to the wide table's names; the fact's own
-    keys survive as ``__fact_product_id`` and ``__fact_customer_id``.
-    """
-    f = facts.select(
+def _wide_facts(facts: DataFrame) -> DataFrame:
+    """Fact columns under their wide-table names; the fact's own keys kept aside for the joins."""
+    return facts.select(
         F.col("transaction_id").alias("TransactionID"),
         F.col("sale_date").alias("SaleDate"),
         F.col("region").alias("Region"),
@@ -68,13 +64,25 @@ def star_join(facts: DataFrame, products: DataFrame, customers: DataFrame) -> Da
         F.col("product_id").alias("__fact_product_id"),
         F.col("customer_id").alias("__fact_customer_id"),
     )
-    p = products.select(
+
+
+def _wide_products(products: DataFrame) -> DataFrame:
+    return products.select(
         F.col("product_id").alias("ProductID"),
         F.col("product_name").alias("ProductName"),
         F.col("product_category").alias("ProductCategory"),
         F.col("product_subcategory").alias("ProductSubcategory"),
         F.col("cost_price").alias("CostPrice"),
     )
+
+
+def star_join(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Two left joins from the fact to its dimensions, keeping the fact's grain.
+
+    Dimension columns are renamed to the wide table's names; the fact's own
+    keys survive as ``__fact_product_id`` and ``__fact_customer_id``.
+    """
+    f, p = _wide_facts(facts), _wide_products(products)
     c = customers.select(
         F.col("customer_id").alias("CustomerID"),
         F.col("customer_name").alias("CustomerName"),
@@ -124,24 +132,7 @@ def sales_lines(facts: DataFrame, products: DataFrame, customers: DataFrame) ->
     row-count check, and repeats each affected fact row once per match; an
     unmatched or singly matched row stays once.
     """
-    f = facts.select(
-        F.col("transaction_id").alias("TransactionID"),
-        F.col("sale_date").alias("SaleDate"),
-        F.col("region").alias("Region"),
-        F.col("sales_channel").alias("SalesChannel"),
-        F.col("quantity").alias("Quantity"),
-        F.col("unit_price").alias("UnitPrice"),
-        F.col("product_id").alias("__fact_product_id"),
-        F.col("customer_id").alias("__fact_customer_id"),
-    )
-    p = products.select(
-        F.col("product_id").alias("ProductID"),
-        F.col("product_name").alias("ProductName"),
-        F.col("product_category").alias("ProductCategory"),
-        F.col("product_subcategory").alias("ProductSubcategory"),
-        F.col("cost_price").alias("CostPrice"),
-    )
-    j = left_join_dimension(f, p, "__fact_product_id", "ProductID")
+    j = left_join_dimension(_wide_facts(facts), _wide_products(products), "__fact_product_id", "ProductID")
     repeated = broadcast_if_small(repeated_customer_keys(customers))
     j = left_join_dimension(j, repeated, "__fact_customer_id", "__customer_key")
     copies = F.array_repeat(F.lit(True), F.coalesce(F.col("__matches"), F.lit(1)).cast("int"))
@@ -155,6 +146,45 @@ def sales_lines(facts: DataFrame, products: DataFrame, customers: DataFrame) ->
     return j.withColumns(derived).select(*[c for c in WIDE_COLUMNS if c not in CUSTOMER_ATTRIBUTES])
 
 
+def customer_sales(
+    facts: DataFrame, products: DataFrame, customers: DataFrame, keys: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
+    """GrossSales, Profit and Lines summed per customer row (and per ``keys``), for customer panels.
+
+    Sums are linear, so summing the fact lines per customer id first and
+    joining the sums to the customer dimension gives the same group totals as
+    summing the wide rows: a customer id held by several dimension rows still
+    counts once per match, and orphan lines land on NULL attributes.  The join
+    then sees one row per customer (and key values) instead of one per fact
+    line, and a hot customer is collapsed by the partial aggregate before any
+    shuffle.  ``keys`` are wide-table columns that do not come from the
+    customer (e.g. SaleYear, SaleQuarter, Region).
+    """
+    lines = sales_lines_by_customer(facts, products)
+    summed = lines.groupBy("__fact_customer_id", *keys).agg(
+        F.sum("GrossSales").cast(TOTAL).alias("GrossSales"),
+        F.sum("Profit").cast(TOTAL).alias("Profit"),
+        F.count(F.lit(1)).alias("Lines"),
+    )
+    c = customers.select(
+        F.col("customer_id").alias("CustomerID"),
+        F.col("customer_name").alias("CustomerName"),
+        F.col("customer_segment").alias("CustomerSegment"),
+        F.col("city").alias("City"),
+        F.col("country").alias("Country"),
+    )
+    joined = left_join_dimension(summed, c, "__fact_customer_id", "CustomerID")
+    return joined.select(*CUSTOMER_ATTRIBUTES, *keys, "GrossSales", "Profit", "Lines")
+
+
+def sales_lines_by_customer(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Fact lines joined to products, with the fact's customer id and the non-customer wide columns."""
+    j = left_join_dimension(_wide_facts(facts), _wide_products(products), "__fact_product_id", "ProductID")
+    return j.withColumns(
+        {**calendar_columns("SaleDate"), "GrossSales": line_gross().cast(TOTAL), "Profit": line_profit().cast(TOTAL)}
+    )
+
+
 def restricted_sales_view(wide: DataFrame) -> DataFrame:
     """The wide table without product cost or anything that reveals it.
 
