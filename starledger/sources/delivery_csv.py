@@ -144,7 +144,10 @@ def check_lines(lines: DataFrame, rules: list[FieldRule]) -> DataFrame:
     fields, violations, valid.
     """
     keep = [c for c in ("file_name", "received_at", "line_no", "line") if c in lines.columns]
-    d = data_lines(lines).select(*keep, split_fields("line").alias("__f"))
+    # The fields come out of a one-element explode (a generator) rather than a
+    # projection, so that a later filter on ``valid`` cannot be pushed below it
+    # with the split expression copied into each of its many uses.
+    d = data_lines(lines).select(*keep, F.explode(F.array(split_fields("line"))).alias("__f"))
     raw = {r.name: F.get(F.col("__f"), i) for i, r in enumerate(rules)}
     right_count = F.size("__f") == len(rules)
     field_breaks = F.array_sort(
