@@ -10,10 +10,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Full English month names, January first, and weekday names, Sunday first
+# (the numbering of Spark's ``dayofweek``).  A lookup by number is cheaper per
+# row than formatting the date.
+MONTH_NAMES = [
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+]
+DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+
+
 def _c(x: str | Column) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def _names(names: list[str]) -> Column:
+    return F.array(*[F.lit(n) for n in names])
+
+
 def calendar_columns(date: str | Column) -> dict[str, Column]:
     """SaleYear, SaleQuarter, QuarterLabel ('Q3 2024'), MonthName, MonthNum, DayOfWeek."""
     d = _c(date)
@@ -21,9 +35,9 @@ def calendar_columns(date: str | Column) -> dict[str, Column]:
         "SaleYear": F.year(d),
         "SaleQuarter": F.quarter(d),
         "QuarterLabel": F.concat(F.lit("Q"), F.quarter(d).cast("string"), F.lit(" "), F.year(d).cast("string")),
-        "MonthName": F.date_format(d, "MMMM"),
+        "MonthName": F.element_at(_names(MONTH_NAMES), F.month(d)),
         "MonthNum": F.month(d),
-        "DayOfWeek": F.date_format(d, "EEEE"),
+        "DayOfWeek": F.element_at(_names(DAY_NAMES), F.dayofweek(d)),
     }
 
 

@@ -210,12 +210,19 @@ def customer_sales_ranking(facts: DataFrame, products: DataFrame, k: int = 100)
 def collated_region_sales(facts: DataFrame) -> DataFrame:
     """Gross sales per class of region names equal ignoring case, accents and trailing spaces.
 
-    Each class is shown by its smallest member in code-point order.
+    Each class is shown by its smallest member in code-point order.  Rows are
+    first summed per exact region value (a hash aggregate with partial
+    aggregation), so the collation key is computed, and the sort-based
+    collated grouping runs, only over the few distinct spellings.
     """
-    return facts.groupBy(collation_key("region").alias("__class")).agg(
-        F.min("region").alias("Region"),
+    exact = facts.groupBy("region").agg(
         money_sum(line_gross("quantity", "unit_price")).alias("GrossSales"),
         F.count(F.lit(1)).alias("Transactions"),
+    )
+    return exact.groupBy(collation_key("region").alias("__class")).agg(
+        F.min("region").alias("Region"),
+        F.sum("GrossSales").cast(TOTAL).alias("GrossSales"),
+        F.sum("Transactions").alias("Transactions"),
     ).drop("__class")
 
 
