@@ -11,6 +11,7 @@ tables put them under the session's shared work folder (see
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -390,7 +391,7 @@ def table_statistics(spark: SparkSession, base: str) -> DataFrame:
     """Column statistics of the three star tables; also stored in the catalog for planning."""
     tables = {"transaction_facts": read_facts(spark, base), "product_catalog": read_products(spark, base),
               "customer_profiles": read_customers(spark, base)}
-    suffix = abs(hash(base)) % 10**8
+    suffix = zlib.crc32(base.encode("utf-8"))
     for name in tables:
         writers.analyze_table(spark, table_path(base, name), f"{name}_{suffix}")
     return warehouse.table_statistics(tables)

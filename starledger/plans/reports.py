@@ -26,9 +26,6 @@ from starledger.operators.ranking import top_k, top_k_per_group
 from starledger.plans.model import join_products
 from starledger.schema import TOTAL
 
-_FACT_MEASURES = dict(quantity="quantity", price="unit_price")
-
-
 def _fact_gross():
     return gross_sales_sum("quantity", "unit_price")
 
