@@ -156,7 +156,7 @@ def kpi_delta(spark: SparkSession, base: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Every panel of the unfiltered dashboard, quarterly trend, top 10."""
-    return dashboard.dashboard_refresh(_wide(spark, base), granularity="Quarter", top_n=10)
+    return dashboard.dashboard_refresh_star(*read_star(spark, base), granularity="Quarter", top_n=10)
 
 
 def country_margin(spark: SparkSession, base: str) -> DataFrame:

@@ -281,18 +281,50 @@ def _as_panel_rows(name: str, df: DataFrame, period: str | None, dims: Sequence[
 def dashboard_refresh(wide: DataFrame, granularity: str | None = "Month", top_n: int = 10, **filters) -> DataFrame:
     """All panels of one dashboard state as one long table, one row per panel row.
 
-    Filters apply once, to the wide rows.  The additive panels (trend, growth,
-    region, channel, category, segment) re-aggregate one small pre-aggregate
-    per (month, region, channel, category, segment), whose shuffle Spark runs
-    once and reuses.  Distinct-order counts do not add up across groups, so
-    the KPI and sparkline rows come from one grouping-set aggregate (per month
-    and overall), and the top-N ranking from one aggregate per product.
+    Filters apply once, to the wide rows, before any panel aggregates.
     """
     w = dashboard_filters(wide, **filters)
+    return _panels(w, w, granularity, top_n)
+
+
+def dashboard_refresh_star(
+    facts: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    granularity: str | None = "Month",
+    top_n: int = 10,
+    **filters,
+) -> DataFrame:
+    """``dashboard_refresh`` over the star tables, joining customers only where needed.
+
+    Without a segment filter, only the segment panel shows a customer
+    attribute: every other panel reads the customer-free wide rows (see
+    ``model.sales_lines``) and the segment panel reads sales pre-aggregated per
+    customer (see ``model.customer_sales``), both under the same filters, so
+    no step joins every fact row to the customer dimension.
+    """
+    from starledger.plans import model
+
+    if filters.get("segments") is not None:
+        return dashboard_refresh(model.sales_enriched(facts, products, customers), granularity, top_n, **filters)
+    rest = {k: v for k, v in filters.items() if k != "segments"}
+    w = dashboard_filters(model.sales_lines(facts, products, customers), **rest)
+    by_customer = model.customer_sales(facts, products, customers, line_filter=lambda lines: dashboard_filters(lines, **rest))
+    return _panels(w, by_customer, granularity, top_n)
+
+
+def _panels(w: DataFrame, segment_rows: DataFrame, granularity: str | None, top_n: int) -> DataFrame:
+    """The panel rows from filtered wide rows ``w`` and rows carrying CustomerSegment.
+
+    The additive panels (trend, growth, region, channel, category)
+    re-aggregate one small pre-aggregate per (month, region, channel,
+    category), whose shuffle Spark runs once and reuses.  Distinct-order
+    counts do not add up across groups, so the KPI and sparkline rows come
+    from one grouping-set aggregate (per month and overall), and the top-N
+    ranking from one aggregate per product.
+    """
     month = F.trunc("SaleDate", "month")
-    fine = w.groupBy(
-        month.alias("__month"), "Region", "SalesChannel", "ProductCategory", "CustomerSegment"
-    ).agg(_gross(), _profit())
+    fine = w.groupBy(month.alias("__month"), "Region", "SalesChannel", "ProductCategory").agg(_gross(), _profit())
 
     def sums(*keys):
         return fine.groupBy(*keys).agg(
@@ -321,12 +353,7 @@ def dashboard_refresh(wide: DataFrame, granularity: str | None = "Month", top_n:
     by_period = sums(period)
     by_year = sums(F.trunc("__month", "year").alias("Period"))
     with_margin = [F.col("GrossSales"), margin_pct().alias("MarginPct")]
-    seg = sums("CustomerSegment").select(
-        "CustomerSegment",
-        "GrossSales",
-        pct_of("GrossSales", F.sum("GrossSales").over(Window.partitionBy())).alias("SharePct"),
-        margin_pct().alias("MarginPct"),
-    )
+    seg = segment_share(segment_rows)
     top = within_rank(w.groupBy("ProductID").agg(_gross()), top_n, "GrossSales", "Rank")
     parts = [
         _as_panel_rows("kpi_summary", kpis.where("__gid = 1"), None, []),

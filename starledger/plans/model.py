@@ -10,6 +10,8 @@ start from ``join_products`` instead of the wide table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,7 +149,11 @@ def sales_lines(facts: DataFrame, products: DataFrame, customers: DataFrame) ->
 
 
 def customer_sales(
-    facts: DataFrame, products: DataFrame, customers: DataFrame, keys: list[str] | tuple[str, ...] = ()
+    facts: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    keys: list[str] | tuple[str, ...] = (),
+    line_filter: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """GrossSales, Profit and Lines summed per customer row (and per ``keys``), for customer panels.
 
@@ -158,9 +164,13 @@ def customer_sales(
     then sees one row per customer (and key values) instead of one per fact
     line, and a hot customer is collapsed by the partial aggregate before any
     shuffle.  ``keys`` are wide-table columns that do not come from the
-    customer (e.g. SaleYear, SaleQuarter, Region).
+    customer (e.g. SaleYear, SaleQuarter, Region).  ``line_filter`` restricts
+    the fact lines first, on any wide-table column that is not a customer
+    attribute.
     """
     lines = sales_lines_by_customer(facts, products)
+    if line_filter is not None:
+        lines = line_filter(lines)
     summed = lines.groupBy("__fact_customer_id", *keys).agg(
         F.sum("GrossSales").cast(TOTAL).alias("GrossSales"),
         F.sum("Profit").cast(TOTAL).alias("Profit"),

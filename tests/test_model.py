@@ -61,3 +61,15 @@ def test_shred_json_array_general_form(spark):
     )
     rows = sorted(tuple(r) for r in customer_json.shred_json_array(df, "doc", {"A": "a", "B": "b"}).collect())
     assert rows == [(1, 0, "x", "2"), (1, 1, None, None)]
+
+
+@pytest.mark.parametrize("filters", [{}, {"regions": ["Europe", "Asia"], "years": [2024]},
+                                     {"segments": ["Regular"], "categories": ["Electronics"]}])
+def test_star_dashboard_refresh_equals_wide_refresh(spark, data_root, filters):
+    from starledger.plans import dashboard
+
+    facts, products, customers = read_star(spark, os.path.join(data_root, "odd"))
+    wide = model.sales_enriched(facts, products, customers)
+    expected = dashboard.dashboard_refresh(wide, "Quarter", 10, **filters)
+    got = dashboard.dashboard_refresh_star(facts, products, customers, "Quarter", 10, **filters)
+    assert normalize([tuple(r) for r in got.collect()]) == normalize([tuple(r) for r in expected.collect()])
