@@ -83,10 +83,12 @@ def orphan_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gross_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Gross sales per region and sales channel."""
     return dashboard.gross_sales(_lines(spark, base), ["Region", "SalesChannel"])
 
 
 def profit(spark: SparkSession, base: str) -> DataFrame:
+    """Profit per sale year and product category, summed per line."""
     return dashboard.profit(_lines(spark, base), ["SaleYear", "ProductCategory"])
 
 
@@ -96,10 +98,12 @@ def _customer_sales(spark: SparkSession, base: str, keys: tuple[str, ...] = ())
 
 
 def profit_margin_pct(spark: SparkSession, base: str) -> DataFrame:
+    """Margin percent per customer segment (ratio of sums)."""
     return dashboard.profit_margin_pct(_customer_sales(spark, base), ["CustomerSegment"])
 
 
 def avg_order_value(spark: SparkSession, base: str) -> DataFrame:
+    """Gross sales per distinct transaction, per sales channel."""
     return dashboard.avg_order_value(_lines(spark, base), ["SalesChannel"])
 
 
@@ -115,42 +119,52 @@ def dashboard_filters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The four headline KPIs: gross sales, profit, margin, average order value."""
     return dashboard.kpi_summary(_lines(spark, base))
 
 
 def kpi_sparklines(spark: SparkSession, base: str) -> DataFrame:
+    """The four KPIs per month."""
     return dashboard.kpi_sparklines(_lines(spark, base), "Month")
 
 
 def sales_trend(spark: SparkSession, base: str, granularity: str | None = "Quarter") -> DataFrame:
+    """Gross sales, profit and margin per quarter (or year or month)."""
     return dashboard.sales_trend(_lines(spark, base), granularity)
 
 
 def sales_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Gross sales per region, stacked by sales channel."""
     return dashboard.sales_by_region(_lines(spark, base), "SalesChannel")
 
 
 def sales_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Gross sales and margin per sales channel."""
     return dashboard.sales_by_channel(_lines(spark, base))
 
 
 def category_treemap(spark: SparkSession, base: str) -> DataFrame:
+    """Gross sales and margin per product category."""
     return dashboard.category_treemap(_lines(spark, base))
 
 
 def segment_share(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer segment's share of gross sales, with its margin."""
     return dashboard.segment_share(_customer_sales(spark, base))
 
 
 def yoy_growth_pct(spark: SparkSession, base: str, granularity: str | None = "Year") -> DataFrame:
+    """Growth of gross sales against the previous year with sales."""
     return dashboard.yoy_growth_pct(_lines(spark, base), granularity)
 
 
 def in_top_n(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """Products ranked within the top n by gross sales, ties included."""
     return dashboard.in_top_n(_lines(spark, base), n)
 
 
 def kpi_delta(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly gross sales growth and its direction."""
     return dashboard.kpi_delta(_lines(spark, base))
 
 
@@ -160,22 +174,27 @@ def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def country_margin(spark: SparkSession, base: str) -> DataFrame:
+    """Gross sales, profit, margin and active customers per country."""
     return dashboard.country_margin(_customer_sales(spark, base))
 
 
 def weekday_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Gross sales, lines and average order value per weekday."""
     return dashboard.weekday_sales(_lines(spark, base))
 
 
 def segment_quarter_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Quarterly gross sales and margin per customer segment."""
     return dashboard.segment_quarter_trend(_customer_sales(spark, base, ("SaleYear", "SaleQuarter")))
 
 
 def channel_region_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Year-over-year gross sales growth per region and channel."""
     return dashboard.channel_region_growth(_lines(spark, base))
 
 
 def subcategory_drilldown(spark: SparkSession, base: str) -> DataFrame:
+    """Gross sales, margin and products per category and subcategory."""
     return dashboard.subcategory_drilldown(_lines(spark, base))
 
 
@@ -183,50 +202,62 @@ def subcategory_drilldown(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transaction_profile(spark: SparkSession, base: str) -> DataFrame:
+    """One-row fact profile: rows, date range, exact distinct counts."""
     return reports.transaction_profile(read_facts(spark, base))
 
 
 def product_profile(spark: SparkSession, base: str) -> DataFrame:
+    """One-row product master profile."""
     return reports.product_profile(read_products(spark, base))
 
 
 def category_costs(spark: SparkSession, base: str) -> DataFrame:
+    """Product count and cost range per category."""
     return reports.category_costs(read_products(spark, base))
 
 
 def customer_profile(spark: SparkSession, base: str) -> DataFrame:
+    """One-row customer dimension profile."""
     return reports.customer_profile(read_customers(spark, base))
 
 
 def segment_countries(spark: SparkSession, base: str) -> DataFrame:
+    """Customers and sorted countries per segment."""
     return reports.segment_countries(read_customers(spark, base))
 
 
 def region_profit_report(spark: SparkSession, base: str) -> DataFrame:
+    """Regions by profit with a GRAND TOTAL row."""
     return reports.region_profit_report(read_facts(spark, base), read_products(spark, base))
 
 
 def region_profit_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Profit per region plus a total row."""
     return reports.region_profit_rollup(read_facts(spark, base), read_products(spark, base))
 
 
 def top_products(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k best-selling products on the fact's own product id."""
     return reports.top_products(read_facts(spark, base), read_products(spark, base), k)
 
 
 def top_products_by_region(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The k best-selling products within each region."""
     return reports.top_products_by_region(read_facts(spark, base), k)
 
 
 def customer_sales_ranking(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """The top k customers by gross sales."""
     return reports.customer_sales_ranking(read_facts(spark, base), read_products(spark, base), k)
 
 
 def collated_region_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Gross sales per region, names compared ignoring case, accents, trailing spaces."""
     return reports.collated_region_sales(read_facts(spark, base))
 
 
 def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Late-loaded rows and longest delay per sale month."""
     return reports.late_arrival_profile(read_facts(spark, base))
 
 
@@ -234,6 +265,7 @@ def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Row count of each star table next to the expected count."""
     facts, products, customers = read_star(spark, base)
     return quality.row_counts(
         {"transaction_facts": facts, "product_catalog": products, "customer_profiles": customers}
@@ -241,30 +273,37 @@ def row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def date_range_check(spark: SparkSession, base: str) -> DataFrame:
+    """Sale-date coverage of the fact table."""
     return quality.date_range_check(read_facts(spark, base))
 
 
 def quarter_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Fact rows per quarter, flagged outside the expected band."""
     return quality.quarter_distribution(read_facts(spark, base))
 
 
 def dimension_values(spark: SparkSession, base: str) -> DataFrame:
+    """Sorted distinct values of region, channel, segment and category."""
     return quality.dimension_values(*read_star(spark, base))
 
 
 def join_integrity(spark: SparkSession, base: str) -> DataFrame:
+    """Orphan counts for product and customer keys, PASS or FAIL."""
     return quality.join_integrity(*read_star(spark, base))
 
 
 def grand_total_proof(spark: SparkSession, base: str) -> DataFrame:
+    """Profit summed per row against the wrong formula from separate sums."""
     return quality.grand_total_proof(read_facts(spark, base), read_products(spark, base))
 
 
 def reconcile_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Region profits against the independently computed grand total."""
     return quality.reconcile_totals(read_facts(spark, base), read_products(spark, base), ["region"])
 
 
 def duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Key values held by more than one row in the star tables."""
     facts, products, customers = read_star(spark, base)
     return quality.duplicate_keys(
         {
@@ -276,6 +315,7 @@ def duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dimension_violations(spark: SparkSession, base: str) -> DataFrame:
+    """NOT NULL and length breaches in the dimension tables."""
     return quality.dimension_violations(read_products(spark, base), read_customers(spark, base))
 
 
@@ -413,3 +453,9 @@ def approx_transaction_profile(spark: SparkSession, base: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, base: str) -> DataFrame:
     """Products with a large share of gross sales, found without shuffling every product."""
     return approx.approx_top_products(read_facts(spark, base))
+
+
+def delivery_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected transaction delivery lines with file, line number, raw text and failing fields."""
+    lines = read_table(spark, base, "transaction_files")
+    return delivery_csv.quarantine_rows(delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS))
