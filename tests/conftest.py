@@ -19,7 +19,11 @@ def spark():
     session = build_session(
         "local[4]",
         "starledger-tests",
-        {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoints},
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": checkpoints,
+            "spark.sql.warehouse.dir": os.path.join(checkpoints, "warehouse"),
+        },
     )
     yield session
     session.stop()
