@@ -26,14 +26,30 @@ def left_join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key
     return facts.join(dim, facts[fact_key] == dim[dim_key], "left")
 
 
-def orphans(facts: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
-    """Fact rows whose key matches no dimension row (a left anti join).
+def orphan_keys(facts: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
+    """Fact key values (NULL included) that match no dimension row, with their fact row count ``__rows``.
 
-    A fact row with any match never appears, however many dimension rows match.
+    Fact rows are counted per key first (partial aggregation before the
+    shuffle), so only one row per key value meets the dimension's keys: the
+    check shuffles key counts, never the fact rows themselves.
     """
     dim_key = dim_key or key
-    keys = dim.select(F.col(dim_key).alias("__dim_key"))
-    return facts.join(keys, facts[key] == keys["__dim_key"], "left_anti")
+    per_key = facts.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    keys = dim.select(F.col(dim_key).alias("__dim_key")).distinct()
+    return per_key.join(keys, per_key[key] == keys["__dim_key"], "left_anti")
+
+
+def orphans(facts: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
+    """Fact rows whose key matches no dimension row.
+
+    A fact row with any match never appears, however many dimension rows
+    match.  The orphan key values are found at key level (``orphan_keys``)
+    and the rows pulled with a semi join that is broadcast when the orphan
+    keys are few, so the fact table is scanned twice but never shuffled.
+    """
+    ids = orphan_keys(facts, dim, key, dim_key).select(F.col(key).alias("__orphan_key"))
+    ids = broadcast_if_small(ids)
+    return facts.join(ids, facts[key].eqNullSafe(ids["__orphan_key"]), "left_semi")
 
 
 def has_match_flag(facts: DataFrame, dim: DataFrame, key: str, flag: str, dim_key: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starledger.functions.measures import line_profit, money_sum, round_half_up
-from starledger.operators.joins import has_match_flag
+from starledger.operators.joins import orphan_keys
 from starledger.plans.model import join_products
 from starledger.plans.reports import sorted_distinct_list
 from starledger.schema import CUSTOMER_LIMITS, PRODUCT_LIMITS, TOTAL
@@ -91,25 +91,20 @@ CUSTOMER_CHECK = "Transactions with no matching Customer"
 def join_integrity(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Orphan counts for product and customer keys, PASS at 0 and FAIL otherwise.
 
-    One scan of the facts: each row gets a has-match flag per dimension from a
-    join to that dimension's distinct keys.
+    Each count sums the fact rows of the key values that match no dimension
+    row; keys are counted before they meet the dimension, so the facts are
+    never shuffled for the check.
     """
-    flagged = has_match_flag(facts.select("product_id", "customer_id"), products, "product_id", "__has_product")
-    flagged = has_match_flag(flagged, customers, "customer_id", "__has_customer")
-    counts = flagged.agg(
-        F.count(F.when(~F.col("__has_product"), 1)).alias("p"),
-        F.count(F.when(~F.col("__has_customer"), 1)).alias("c"),
-    )
-    rows = counts.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(PRODUCT_CHECK).alias("Check_Name"), F.col("p").alias("Count"), F.lit("ProductID").alias("k")),
-                F.struct(F.lit(CUSTOMER_CHECK).alias("Check_Name"), F.col("c").alias("Count"), F.lit("CustomerID").alias("k")),
-            )
-        )
+
+    def orphan_rows(dim, key, check, key_label):
+        counted = orphan_keys(facts, dim, key).agg(F.coalesce(F.sum("__rows"), F.lit(0)).alias("Count"))
+        return counted.select(F.lit(check).alias("Check_Name"), "Count", F.lit(key_label).alias("k"))
+
+    rows = orphan_rows(products, "product_id", PRODUCT_CHECK, "ProductID").unionByName(
+        orphan_rows(customers, "customer_id", CUSTOMER_CHECK, "CustomerID")
     )
     result = F.when(F.col("Count") == 0, "PASS").otherwise(F.concat(F.lit("FAIL - check "), F.col("k"), F.lit(" values")))
-    return rows.select("Check_Name", "Count", result.alias("Result"))
+    return rows.select("Check_Name", F.col("Count").cast("bigint").alias("Count"), result.alias("Result"))
 
 
 def grand_total_proof(facts: DataFrame, products: DataFrame) -> DataFrame:
