@@ -204,6 +204,23 @@ def _limit_breaches(df: DataFrame, table: str, key: str, limits) -> DataFrame:
     return exploded.select(F.lit(table).alias("TableName"), "KeyValue", "b.ColumnName", "b.Length")
 
 
+def conform_rows(df: DataFrame, limits) -> DataFrame:
+    """``df`` with ``violations``: the sorted names of columns breaking their NOT NULL or length limit.
+
+    ``limits`` lists (column, max characters, NOT NULL), as declared for the
+    table (see ``starledger.schema``); a row without breaches gets an empty
+    array, so ``size(violations) = 0`` selects the conforming rows.
+    """
+    checks = []
+    for column, max_chars, not_null in limits:
+        value = F.col(column)
+        broken = F.coalesce(F.char_length(value) > max_chars, F.lit(False))
+        if not_null:
+            broken = value.isNull() | broken
+        checks.append(F.when(broken, F.lit(column)))
+    return df.withColumn("violations", F.array_sort(F.array_compact(F.array(*checks))))
+
+
 def dimension_violations(products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every breach of the declared NOT NULL and length limits in the dimension tables.
 

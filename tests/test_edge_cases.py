@@ -235,3 +235,12 @@ def test_wide_table_invariants(spark, sf0001):
     bad = wide.where(F.col("GrossSales") != F.col("Profit") + F.col("TotalCost")).count()
     assert bad == 0
     assert wide.columns[0] == "TransactionID" and len(wide.columns) == 25
+
+
+def test_conform_rows_flags_each_breaking_column(spark):
+    from starledger.schema import PRODUCT_LIMITS
+
+    prods = products_df(spark, [product("P1"), product("P" * 11, category="c" * 51), product(None)])
+    rows = {r["product_name"] + (r["product_id"] or "-"): r["violations"]
+            for r in quality.conform_rows(prods, PRODUCT_LIMITS).collect()}
+    assert rows == {"NameP1": [], "Name" + "P" * 11: ["product_category", "product_id"], "Name-": ["product_id"]}
