@@ -378,24 +378,24 @@ def merge_transaction_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Facts with delivered transactions upserted, written as a new table and read back."""
     merged = warehouse.merge_transaction_deliveries(read_facts(spark, base), read_table(spark, base, "transaction_files"))
     root = new_work_path(spark, "merged_facts")
-    writers.publish_snapshot(merged, root)
-    return writers.read_snapshot(spark, root).select(*merged.columns)
+    version = writers.publish_snapshot(merged, root)
+    return writers.read_snapshot(spark, root, version).select(*merged.columns)
 
 
 def upsert_customer_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Customer dimension with JSON deliveries applied, written and read back."""
     merged = warehouse.upsert_customer_deliveries(read_customers(spark, base), read_table(spark, base, "customer_json_files"))
     root = new_work_path(spark, "merged_customers")
-    writers.publish_snapshot(merged, root)
-    return writers.read_snapshot(spark, root).select(*merged.columns)
+    version = writers.publish_snapshot(merged, root)
+    return writers.read_snapshot(spark, root, version).select(*merged.columns)
 
 
 def upsert_product_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Product catalog with CSV deliveries applied, written and read back."""
     merged = warehouse.upsert_product_deliveries(read_products(spark, base), read_table(spark, base, "product_files"))
     root = new_work_path(spark, "merged_products")
-    writers.publish_snapshot(merged, root)
-    return writers.read_snapshot(spark, root).select(*merged.columns)
+    version = writers.publish_snapshot(merged, root)
+    return writers.read_snapshot(spark, root, version).select(*merged.columns)
 
 
 # ---- stored tables ---------------------------------------------------------

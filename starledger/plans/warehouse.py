@@ -123,8 +123,8 @@ def _extract_layout(wide: DataFrame) -> DataFrame:
 
 def refresh_sales_extract(wide: DataFrame, root: str) -> DataFrame:
     """Snapshot the wide table partitioned by SaleYear as a new published version; returns it read back."""
-    writers.publish_snapshot(_extract_layout(wide), root, ["SaleYear"])
-    return writers.read_snapshot(wide.sparkSession, root).select(*wide.columns)
+    version = writers.publish_snapshot(_extract_layout(wide), root, ["SaleYear"])
+    return writers.read_snapshot(wide.sparkSession, root, version).select(*wide.columns)
 
 
 def years_loaded_since(facts: DataFrame, since: dt.datetime) -> list[int]:

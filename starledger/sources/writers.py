@@ -99,9 +99,9 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return row["v"] if row else None
 
 
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The current snapshot under ``root``."""
-    version = current_version(spark, root)
+def read_snapshot(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
+    """The snapshot ``version`` under ``root``; by default the current one."""
+    version = version or current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
     return spark.read.parquet(f"{root}/data/version={version}")
