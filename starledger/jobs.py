@@ -329,6 +329,12 @@ def delivery_file_audit(spark: SparkSession, base: str) -> DataFrame:
     return delivery_csv.delivery_file_audit(read_table(spark, base, "transaction_files"))
 
 
+def delivery_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected transaction delivery lines with file, line number, raw text and failing fields."""
+    lines = read_table(spark, base, "transaction_files")
+    return delivery_csv.quarantine_rows(delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS))
+
+
 def load_customer_json(spark: SparkSession, base: str) -> DataFrame:
     """Typed customer rows shredded from the staged JSON deliveries, written and read back.
 
@@ -426,8 +432,11 @@ def incremental_extract_refresh(
 
 def table_statistics(spark: SparkSession, base: str) -> DataFrame:
     """Column statistics of the three star tables; also stored in the catalog for planning."""
-    tables = {"transaction_facts": read_facts(spark, base), "product_catalog": read_products(spark, base),
-              "customer_profiles": read_customers(spark, base)}
+    tables = {
+        "transaction_facts": read_facts(spark, base),
+        "product_catalog": read_products(spark, base),
+        "customer_profiles": read_customers(spark, base),
+    }
     suffix = zlib.crc32(base.encode("utf-8"))
     for name in tables:
         writers.analyze_table(spark, table_path(base, name), f"{name}_{suffix}")
@@ -450,9 +459,3 @@ def approx_transaction_profile(spark: SparkSession, base: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, base: str) -> DataFrame:
     """Products with a large share of gross sales, found without shuffling every product."""
     return approx.approx_top_products(read_facts(spark, base))
-
-
-def delivery_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Rejected transaction delivery lines with file, line number, raw text and failing fields."""
-    lines = read_table(spark, base, "transaction_files")
-    return delivery_csv.quarantine_rows(delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS))
