@@ -70,8 +70,8 @@ def _land_csv(pdf: pd.DataFrame, folder) -> None:
     for name, lines in pdf.sort_values("line_no").groupby("file_name"):
         path = folder / name
         path.write_text("\n".join(lines["line"]), encoding="utf-8", newline="")
-        ts = pd.Timestamp(lines["received_at"].iloc[0]).timestamp()
-        os.utime(path, (ts, ts))
+        ns = pd.Timestamp(lines["received_at"].iloc[0]).value
+        os.utime(path, ns=(ns, ns))
 
 
 def test_delivery_ingest_equals_batch_load_across_restarts(spark, sf001, tmp_path):
@@ -101,8 +101,8 @@ def test_customer_stream_equals_batch_upsert(spark, sf001, tmp_path):
     for _, f in files.sort_values(["received_at", "file_name"]).iterrows():
         path = landing / f["file_name"]
         path.write_text(f["body"], encoding="utf-8", newline="")
-        ts = pd.Timestamp(f["received_at"]).timestamp()
-        os.utime(path, (ts, ts))
+        ns = pd.Timestamp(f["received_at"]).value
+        os.utime(path, ns=(ns, ns))
         deliveries.ingest_customer_files(spark, str(landing), checkpoint, target)
     got = deliveries.current_customers(spark, read_customers(spark, sf001), target)
     expected = warehouse.upsert_customer_deliveries(
