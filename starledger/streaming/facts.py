@@ -25,11 +25,13 @@ from starledger.functions.measures import line_gross, line_profit, money_sum
 from starledger.operators.joins import has_match_flag
 from starledger.schema import TRANSACTION_FACTS
 from starledger.sources import writers
+from starledger.streaming.deliveries import ALL_FILE_AGES
 
 
 def read_fact_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The fact table as a stream of Parquet files landing under ``source``."""
-    reader = spark.readStream.schema(TRANSACTION_FACTS)
+    # Every landed file counts, however old its timestamp.
+    reader = spark.readStream.schema(TRANSACTION_FACTS).option("maxFileAge", ALL_FILE_AGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)

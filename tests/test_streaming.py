@@ -111,3 +111,20 @@ def test_customer_stream_equals_batch_upsert(spark, sf001, tmp_path):
     assert _multiset(got) == _multiset(expected)
     unreadable = spark.read.parquet(f"{target}/unreadable").count()
     assert unreadable == 1
+
+
+def test_late_file_with_old_timestamp_is_still_ingested(spark, tmp_path):
+    landing, checkpoint, target = tmp_path / "landing", str(tmp_path / "checkpoint"), str(tmp_path / "ingest")
+    landing.mkdir()
+    header = "TransactionID,ProductID,CustomerID,SaleDate,Quantity,UnitPrice,Region,SalesChannel"
+    new = landing / "new.csv"
+    new.write_text(header + "\n1,P1,C1,2025-01-01,1,1.00,Asia,Online", encoding="utf-8")
+    ns = pd.Timestamp("2025-06-01").value
+    os.utime(new, ns=(ns, ns))
+    deliveries.ingest_transaction_files(spark, str(landing), checkpoint, target)
+    old = landing / "late.csv"
+    old.write_text(header + "\n2,P1,C1,2023-01-01,1,1.00,Asia,Online", encoding="utf-8")
+    ns = pd.Timestamp("2023-01-01").value
+    os.utime(old, ns=(ns, ns))
+    deliveries.ingest_transaction_files(spark, str(landing), checkpoint, target)
+    assert sorted(r["transaction_id"] for r in deliveries.ingested_transactions(spark, target).collect()) == [1, 2]
