@@ -163,3 +163,61 @@ def test_export_customers_csv_round_trip(spark, sf001, tmp_path):
     assert _multiset(back) == _multiset(both)
     header = next(p for p in (tmp_path / "csv").glob("part-*.csv")).read_text(encoding="utf-8").splitlines()[0]
     assert header == "customer_id,customer_name,customer_segment,city,country"
+
+
+def test_build_warehouse_reports_and_publishes_only_clean_tables(spark, tmp_path):
+    landing = tmp_path / "landing"
+    for sub in ("transactions", "products", "customers"):
+        (landing / sub).mkdir(parents=True)
+    tx_header = "TransactionID,ProductID,CustomerID,SaleDate,Quantity,UnitPrice,Region,SalesChannel"
+    (landing / "transactions" / "t1.csv").write_text(
+        "\n".join([tx_header, "1,P1,C1,2024-01-01,1,1.00,Asia,Online", "2,P1,C1,2024-01-02,x,1.00,Asia,Online", ""]),
+        encoding="utf-8",
+    )
+    (landing / "transactions" / "t2.csv").write_text(
+        "\n".join([tx_header, "1,P1,C1,2024-01-01,2,1.00,Asia,Online", "3,P2,C2,2024-01-03,1,2.00,Europe,Partner"]),
+        encoding="utf-8",
+    )
+    (landing / "products" / "p.csv").write_text(
+        "\n".join(["ProductID,ProductName,ProductCategory,ProductSubcategory,CostPrice", "P1,One,Cat,Sub,0.50",
+                   "P2,Two,Cat,Sub,\\N", "P3-TOO-LONG-ID,Three,Cat,Sub,1.00"]),
+        encoding="utf-8",
+    )
+    # Made-up customer deliveries for the test: one over-long key, one scalar element, one cut-off file.
+    (landing / "customers" / "c1.json").write_text(
+        '[{"CustomerID":"C1","CustomerSegment":"New"},{"CustomerID":"C0000000000002"},7]', encoding="utf-8"
+    )
+    (landing / "customers" / "c2.json").write_text('[{"CustomerID":"C3"', encoding="utf-8")
+    target = str(tmp_path / "warehouse")
+    report = {r["table_name"]: tuple(r)[1:] for r in warehouse.build_warehouse(spark, str(landing), target).collect()}
+    assert report == {
+        "sales_transactions": (4, 3, 1, 1, "FAIL"),
+        "product_master": (3, 2, 1, 0, "PASS"),
+        "customer_demographics": (2, 1, 1, 0, "PASS"),
+    }
+    assert not (tmp_path / "warehouse" / "sales_transactions").exists()
+    products = writers.read_snapshot(spark, f"{target}/product_master")
+    assert sorted(r["product_id"] for r in products.collect()) == ["P1", "P2"]
+    quarantined = spark.read.parquet(f"{target}/sales_transactions_quarantine").collect()
+    assert [(r["file_name"], r["line_no"], r["violations"]) for r in quarantined] == [("t1.csv", 3, ["quantity"])]
+
+
+@pytest.mark.parametrize("table", ["transaction_facts", "product_catalog", "customer_profiles"])
+def test_column_statistics_match_duckdb(spark, data_root, table):
+    import duckdb
+
+    from starledger.plans import quality
+
+    base = os.path.join(data_root, "odd")
+    df = read_table(spark, base, table)
+    got = {r["column_name"]: tuple(r)[2:] for r in quality.column_statistics(df, table).collect()}
+    con = duckdb.connect()
+    path = os.path.join(base, f"{table}.parquet")
+    for f in df.schema.fields:
+        is_text = f.dataType.typeName() == "string"
+        length = f"max(length(\"{f.name}\"))" if is_text else "NULL"
+        row = con.execute(
+            f'SELECT count(*), count(*) - count("{f.name}"), count(DISTINCT "{f.name}"), {length} '
+            f"FROM read_parquet('{path}')"
+        ).fetchone()
+        assert got[f.name] == tuple(row), f.name
