@@ -234,30 +234,60 @@ def dimension_violations(products: DataFrame, customers: DataFrame) -> DataFrame
 def column_statistics(df: DataFrame, table: str) -> DataFrame:
     """Per column: row_count, null_count, distinct_count (exact) and max_length for strings.
 
-    One aggregate per table; the per-column results are unpivoted with
-    ``inline`` so the table is scanned once.
+    Plain counts and lengths come from one aggregate and the exact distinct
+    counts from another: mixing both kinds in one aggregate makes Spark expand
+    every row for the plain aggregates as well, which costs more than a
+    second pass.  Each aggregate's one row is unpivoted with ``inline`` and
+    the per-column rows are merged by column name.
     """
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n_{f.name}"))
-        aggs.append(F.count_distinct(c).alias(f"d_{f.name}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.max(F.char_length(c)).cast("int").alias(f"l_{f.name}"))
-    g = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"n_{f.name}").alias("null_count"),
-                F.col(f"d_{f.name}").alias("distinct_count"),
-                (F.col(f"l_{f.name}") if isinstance(f.dataType, T.StringType) else F.lit(None).cast("int")).alias(
-                    "max_length"
-                ),
+    fields = df.schema.fields
+
+    def is_text(f) -> bool:
+        return isinstance(f.dataType, T.StringType)
+
+    plain_aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
+    for f in fields:
+        plain_aggs.append(F.count(F.when(F.col(f.name).isNull(), 1)).alias(f"n_{f.name}"))
+        if is_text(f):
+            plain_aggs.append(F.max(F.char_length(f.name)).cast("int").alias(f"l_{f.name}"))
+    plain = df.agg(*plain_aggs).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f.name).alias("column_name"),
+                        F.col("__rows").alias("row_count"),
+                        F.col(f"n_{f.name}").alias("null_count"),
+                        F.lit(None).cast("bigint").alias("distinct_count"),
+                        (F.col(f"l_{f.name}") if is_text(f) else F.lit(None).cast("int")).alias("max_length"),
+                    )
+                    for f in fields
+                ]
             )
-            for f in df.schema.fields
-        ]
+        )
+    )
+    distinct = df.agg(*[F.count_distinct(f.name).alias(f"d_{f.name}") for f in fields]).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f.name).alias("column_name"),
+                        F.lit(None).cast("bigint").alias("row_count"),
+                        F.lit(None).cast("bigint").alias("null_count"),
+                        F.col(f"d_{f.name}").alias("distinct_count"),
+                        F.lit(None).cast("int").alias("max_length"),
+                    )
+                    for f in fields
+                ]
+            )
+        )
+    )
+    merged = plain.unionByName(distinct).groupBy("column_name").agg(
+        F.max("row_count").alias("row_count"),
+        F.max("null_count").alias("null_count"),
+        F.max("distinct_count").alias("distinct_count"),
+        F.max("max_length").alias("max_length"),
     )
-    return g.select(F.lit(table).alias("table_name"), F.col("__rows").alias("row_count"), F.inline(rows)).select(
-        "table_name", "column_name", "row_count", "null_count", "distinct_count", "max_length"
+    return merged.select(
+        F.lit(table).alias("table_name"), "column_name", "row_count", "null_count", "distinct_count", "max_length"
     )
