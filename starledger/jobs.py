@@ -378,9 +378,15 @@ def current_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_transaction_deliveries(spark: SparkSession, base: str) -> DataFrame:
-    """Facts with delivered transactions upserted, written as a new table and read back."""
-    merged = warehouse.merge_transaction_deliveries(read_facts(spark, base), read_table(spark, base, "transaction_files"))
+    """Facts with delivered transactions upserted, written as a new table and read back.
+
+    Invalid delivery lines are written to a quarantine table next to it.
+    """
+    lines = read_table(spark, base, "transaction_files")
+    merged = warehouse.merge_transaction_deliveries(read_facts(spark, base), lines)
     root = new_work_path(spark, "merged_facts")
+    quarantine = delivery_csv.quarantine_rows(delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS))
+    writers.replace_table(quarantine, f"{root}/quarantine")
     version = writers.publish_snapshot(merged, root)
     return writers.read_snapshot(spark, root, version).select(*merged.columns)
 
