@@ -18,11 +18,7 @@ from pyspark.sql import functions as F
 from starledger.operators.latest import latest_per_key
 from starledger.plans import model, quality, reports
 from starledger.sources import customer_json, delivery_csv, writers
-from starledger.schema import TRANSACTION_FACTS
-
-FACT_COLUMNS = [f.name for f in TRANSACTION_FACTS.fields]
-CUSTOMER_COLUMNS = ["customer_id", "customer_name", "customer_segment", "city", "country"]
-PRODUCT_COLUMNS = ["product_id", "product_name", "product_category", "product_subcategory", "cost_price"]
+from starledger.schema import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS
 
 
 def current_transactions(facts: DataFrame) -> DataFrame:

@@ -67,6 +67,10 @@ CUSTOMER_JSON_FILES = T.StructType(
     ]
 )
 
+FACT_COLUMNS = [f.name for f in TRANSACTION_FACTS.fields]
+PRODUCT_COLUMNS = [f.name for f in PRODUCT_CATALOG.fields]
+CUSTOMER_COLUMNS = [f.name for f in CUSTOMER_PROFILES.fields]
+
 TABLES: dict[str, T.StructType] = {
     "transaction_facts": TRANSACTION_FACTS,
     "transaction_files": DELIVERY_LINES,
