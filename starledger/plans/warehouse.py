@@ -1,10 +1,11 @@
 """Warehouse jobs: current rows, delivery merges, stored tables and the full build.
 
-Merges are written as one grouped "latest row per key" aggregate over the
-current table and the deliveries together: each delivered row carries its
-ordering values (received time, file, line), and the greatest wins.  That is
-the set-based form of applying deliveries one by one, and it runs as a single
-shuffle on the key with partial aggregation, whatever the number of files.
+Merges are written as one "latest row per key" window over the current
+table and the deliveries together: each delivered row carries its ordering
+values (received time, file, line), and the greatest wins.  That is the
+set-based form of applying deliveries one by one, and it runs as a single
+shuffle on the key, with a per-task group limit before it, whatever the
+number of files.
 """
 
 from __future__ import annotations
