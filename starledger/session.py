@@ -56,8 +56,7 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     root = tempfile.mkdtemp(prefix="starledger-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
