@@ -380,13 +380,19 @@ def current_transactions(spark: SparkSession, base: str) -> DataFrame:
 def merge_transaction_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Facts with delivered transactions upserted, written as a new table and read back.
 
-    Invalid delivery lines are written to a quarantine table next to it.
+    Invalid delivery lines are kept in the stored split of the parsed
+    deliveries (``status=quarantined``), written before the merge.
     """
     lines = read_table(spark, base, "transaction_files")
-    merged = warehouse.merge_transaction_deliveries(read_facts(spark, base), lines)
     root = new_work_path(spark, "merged_facts")
-    quarantine = delivery_csv.quarantine_rows(delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS))
-    writers.replace_table(quarantine, f"{root}/quarantine")
+    # Parse the deliveries once: the stored split is both the quarantine
+    # table (status=quarantined) and the input of the merge.
+    checked = delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS)
+    status = F.when(F.col("valid"), "loaded").otherwise("quarantined")
+    split = new_work_path(spark, "delivery_split")
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(split)
+    stored = spark.read.parquet(split)
+    merged = warehouse.merge_transaction_deliveries(read_facts(spark, base), lines, checked=stored)
     version = writers.publish_snapshot(merged, root)
     return writers.read_snapshot(spark, root, version).select(*merged.columns)
 

@@ -53,13 +53,17 @@ def _merge(
     return latest.select(*columns)
 
 
-def delivered_transactions(lines: DataFrame, skip_resent: bool = True) -> DataFrame:
+def delivered_transactions(lines: DataFrame, skip_resent: bool = True, checked: DataFrame | None = None) -> DataFrame:
     """Valid delivered transaction rows dated by their file: loaded_at = received_at, source_file = file name.
 
     With ``skip_resent`` a file that re-sends an earlier file's exact content
     is not applied again, so a re-send cannot undo a later correction.
+    ``checked`` may pass the lines already parsed by ``check_lines`` (for
+    example read back from a stored quarantine split) to avoid parsing twice.
     """
-    checked = delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS).where("valid")
+    if checked is None:
+        checked = delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS)
+    checked = checked.where("valid")
     if skip_resent:
         checked = checked.join(delivery_csv.resent_files(lines), "file_name", "left_anti")
     return checked.select(
@@ -71,13 +75,13 @@ def delivered_transactions(lines: DataFrame, skip_resent: bool = True) -> DataFr
     )
 
 
-def merge_transaction_deliveries(facts: DataFrame, lines: DataFrame) -> DataFrame:
+def merge_transaction_deliveries(facts: DataFrame, lines: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Upsert delivered transactions into the current facts by transaction id, latest delivery winning.
 
     The start is each id's most recently loaded fact row; any delivered row
     replaces it, later deliveries (received_at, file_name, line_no) winning.
     """
-    delivered = delivered_transactions(lines)
+    delivered = delivered_transactions(lines, checked=checked)
     return _merge(
         facts, delivered, "transaction_id", FACT_COLUMNS, ["loaded_at", "file_name", "line_no"], {"loaded_at": "loaded_at"}
     )
