@@ -20,10 +20,11 @@ from starledger.plans.model import join_products
 from starledger.plans.reports import sorted_distinct_list
 from starledger.schema import CUSTOMER_LIMITS, PRODUCT_LIMITS, TOTAL
 
-# Row counts the reference load expects for its three tables.
+# Default expected row counts of the three tables: the figures of the standard
+# 5,000-transaction load.  Pass the figures of the load being checked.
 DEFAULT_EXPECTED_COUNTS = {"transaction_facts": 5000, "product_catalog": 20, "customer_profiles": 120}
 
-# The sale-date coverage the reference load expects.
+# Default expected sale-date coverage of a load.
 DEFAULT_EXPECTED_RANGE = "2020-01-01 to 2025-12-31"
 
 QUARTER_OK = "OK"
