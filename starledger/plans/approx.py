@@ -61,7 +61,10 @@ def _local_heavy(threshold: float):
             return
         total = float(sums.sum())
         positive = float(sums[sums > 0].sum())
-        heavy = sums[sums >= threshold * positive] if positive > 0 else sums.iloc[0:0]
+        if threshold <= 0:
+            heavy = sums
+        else:
+            heavy = sums[sums >= threshold * positive] if positive > 0 else sums.iloc[0:0]
         out = pd.DataFrame({"product_id": heavy.index.astype(object), "local_sales": heavy.values, "is_total": False})
         totals = pd.DataFrame({"product_id": [None], "local_sales": [total], "is_total": [True]})
         yield pd.concat([out, totals], ignore_index=True)
@@ -70,23 +73,40 @@ def _local_heavy(threshold: float):
 
 
 def approx_top_products(
-    facts: DataFrame, report_share_pct: float = 1.0, task_threshold_pct: float = 0.25
+    facts: DataFrame,
+    report_share_pct: float = 1.0,
+    task_threshold_pct: float = 0.25,
+    heavy_share_pct: float = 2.0,
 ) -> DataFrame:
     """Products whose gross sales share is at least ``report_share_pct`` (exact sums for them).
 
-    Every product with a share of at least ``task_threshold_pct`` somewhere is
-    a candidate, so with the defaults every product at 2% or more is
-    reported, none under 0.5% is, and each figure is the exact gross sales.
+    Every product with a share of at least ``heavy_share_pct`` is a candidate
+    somewhere: if its sales were below the task threshold (a fraction of the
+    task's positive sales) in every task, its total would be below that
+    fraction of all positive sales.  Returned lines (negative quantities) make
+    positive sales exceed the net total, so one aggregate first measures both
+    totals and the task threshold is lowered to ``heavy_share_pct * net /
+    positive`` when that is smaller; with a net total that is not positive,
+    every product is a candidate.  With the defaults every product at 2% or
+    more is reported, none under 0.5% is, and each figure is exact.
     """
-    lines = facts.select("product_id", (F.col("quantity") * F.col("unit_price")).cast("double").alias("gross"))
-    local = lines.mapInPandas(_local_heavy(task_threshold_pct / 100.0), _CANDIDATE_SCHEMA)
+    gross = F.col("quantity") * F.col("unit_price")
+    totals = facts.agg(
+        F.sum(gross).cast("double").alias("net"), F.sum(F.when(gross > 0, gross)).cast("double").alias("positive")
+    ).first()
+    net, positive = (totals["net"] or 0.0), (totals["positive"] or 0.0)
+    threshold = task_threshold_pct / 100.0
+    if positive > 0:
+        threshold = min(threshold, heavy_share_pct / 100.0 * net / positive) if net > 0 else 0.0
+    lines = facts.select("product_id", gross.cast("double").alias("gross"))
+    local = lines.mapInPandas(_local_heavy(max(threshold, 0.0)), _CANDIDATE_SCHEMA)
     candidates = local.where(~F.col("is_total")).select("product_id", F.lit(True).alias("__candidate")).distinct()
     # One exact pass: candidates keep their own group, every other product
     # falls into one "other" group, so the groups still sum to the exact total.
     flagged = facts.join(candidates, "product_id", "left")
     group = F.when(F.col("__candidate"), F.col("product_id"))
     sums = flagged.groupBy(group.alias("ProductID"), F.col("__candidate").isNotNull().alias("__is_candidate")).agg(
-        F.sum(F.col("quantity") * F.col("unit_price")).alias("__gross")
+        F.sum(gross).alias("__gross")
     )
     total = F.sum("__gross").over(Window.partitionBy())
     share = F.lit(100.0) * F.col("__gross").cast("double") / total.cast("double")

@@ -63,3 +63,19 @@ def test_heavy_product_spread_thinly_is_still_found(spark):
     facts = facts_df(spark, rows).repartition(8)
     got = {r["ProductID"] for r in approx.approx_top_products(facts).collect()}
     assert got == {"H"}
+
+
+def test_heavy_product_found_when_returns_are_large(spark):
+    # Made-up sales for the test: returns cancel 95% of the light products' sales, so
+    # product H (about 3% of the net total) is under 0.25% of positive sales everywhere.
+    rows = []
+    for i in range(400):
+        rows.append(fact(i, product=f"L{i}", qty=10, price="10.00"))
+        rows.append(fact(1000 + i, product=f"L{i}", qty=-19, price="5.00"))
+    for i in range(6):
+        rows.append(fact(5000 + i, product="H", qty=10, price="1.00"))
+    facts = facts_df(spark, rows).repartition(8)
+    got = {r["ProductID"]: r for r in approx.approx_top_products(facts).collect()}
+    net = 400 * 5 + 60
+    assert set(got) == {"H"}
+    assert abs(got["H"]["SharePct"] - 100 * 60 / net) < 1e-9
