@@ -73,3 +73,23 @@ def test_star_dashboard_refresh_equals_wide_refresh(spark, data_root, filters):
     expected = dashboard.dashboard_refresh(wide, "Quarter", 10, **filters)
     got = dashboard.dashboard_refresh_star(facts, products, customers, "Quarter", 10, **filters)
     assert normalize([tuple(r) for r in got.collect()]) == normalize([tuple(r) for r in expected.collect()])
+
+
+def test_dashboard_panels_match_their_standalone_functions(spark, sf0001):
+    from starledger.plans import dashboard
+
+    wide = model.sales_enriched(*read_star(spark, sf0001))
+    panels = dashboard.dashboard_panels(wide, granularity="Quarter", top_n=5, regions=["Europe"])
+    state = dashboard.dashboard_filters(wide, regions=["Europe"])
+    assert set(panels) == {
+        "kpi_summary", "kpi_sparklines", "kpi_delta", "sales_trend", "sales_by_region", "sales_by_channel",
+        "category_treemap", "segment_share", "yoy_growth_pct", "in_top_n",
+    }
+    expected = {
+        "sales_trend": dashboard.sales_trend(state, "Quarter"),
+        "in_top_n": dashboard.in_top_n(state, 5),
+        "segment_share": dashboard.segment_share(state),
+        "kpi_summary": dashboard.kpi_summary(state),
+    }
+    for name, df in expected.items():
+        assert normalize([tuple(r) for r in panels[name].collect()]) == normalize([tuple(r) for r in df.collect()])
