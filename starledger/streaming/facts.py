@@ -60,8 +60,28 @@ def region_channel_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def load_day_integrity(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per UTC load date: fact lines and how many have an unknown product or customer."""
+def stored_keys(dim: DataFrame, key: str, target: str) -> DataFrame:
+    """The dimension's distinct non-NULL keys, written once to ``target`` and read back.
+
+    A stream-static join re-evaluates its static side on every micro-batch;
+    joining against this stored one-column table costs a small scan per batch
+    instead of an aggregate over the whole dimension.
+    """
+    dim.select(F.col(key)).where(F.col(key).isNotNull()).distinct().write.mode("overwrite").parquet(target)
+    return dim.sparkSession.read.parquet(target)
+
+
+def load_day_integrity(
+    facts: DataFrame, products: DataFrame, customers: DataFrame, keys_folder: str | None = None
+) -> DataFrame:
+    """Per UTC load date: fact lines and how many have an unknown product or customer.
+
+    With ``keys_folder`` the dimensions' keys are stored there once (see
+    ``stored_keys``) and each micro-batch joins against the stored keys.
+    """
+    if keys_folder is not None:
+        products = stored_keys(products, "product_id", f"{keys_folder}/product_keys")
+        customers = stored_keys(customers, "customer_id", f"{keys_folder}/customer_keys")
     f = facts.select(
         F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int")).alias("LoadDate"),
         "product_id",

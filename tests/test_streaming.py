@@ -58,7 +58,8 @@ def test_stream_region_channel_totals_equals_batch(spark, sf0001, tmp_path):
 
 def test_stream_join_integrity_totals_match_orphan_counts(spark, sf0001, tmp_path):
     facts, products, customers = read_facts(spark, sf0001), read_products(spark, sf0001), read_customers(spark, sf0001)
-    got = _stream_facts(spark, facts, tmp_path, lambda s: fact_streams.load_day_integrity(s, products, customers))
+    keys = str(tmp_path / "keys")
+    got = _stream_facts(spark, facts, tmp_path, lambda s: fact_streams.load_day_integrity(s, products, customers, keys))
     totals = got.agg(F.sum("Lines"), F.sum("OrphanProducts"), F.sum("OrphanCustomers")).first()
     orphans_p = facts.join(products, "product_id", "left_anti").count()
     orphans_c = facts.join(customers, "customer_id", "left_anti").count()
