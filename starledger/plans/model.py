@@ -96,6 +96,16 @@ def star_join(facts: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     return left_join_dimension(j, c, "__fact_customer_id", "CustomerID")
 
 
+def _derived_columns() -> dict:
+    """Calendar columns and exact line metrics computed from the wide-table columns."""
+    return {
+        **calendar_columns("SaleDate"),
+        "GrossSales": line_gross().cast(TOTAL),
+        "TotalCost": line_cost().cast(TOTAL),
+        "Profit": line_profit().cast(TOTAL),
+    }
+
+
 def sales_enriched(facts: DataFrame, products: DataFrame, customers: DataFrame, ordered: bool = False) -> DataFrame:
     """The 25-column wide sales table, one row per joined fact row.
 
@@ -105,12 +115,7 @@ def sales_enriched(facts: DataFrame, products: DataFrame, customers: DataFrame,
     unless a reader needs the order).
     """
     j = star_join(facts, products, customers)
-    derived = {
-        **calendar_columns("SaleDate"),
-        "GrossSales": line_gross().cast(TOTAL),
-        "TotalCost": line_cost().cast(TOTAL),
-        "Profit": line_profit().cast(TOTAL),
-    }
+    derived = _derived_columns()
     wide = j.withColumns(derived).select(*WIDE_COLUMNS)
     return wide.orderBy("SaleDate", "TransactionID") if ordered else wide
 
@@ -139,12 +144,7 @@ def sales_lines(facts: DataFrame, products: DataFrame, customers: DataFrame) ->
     j = left_join_dimension(j, repeated, "__fact_customer_id", "__customer_key")
     copies = F.array_repeat(F.lit(True), F.coalesce(F.col("__matches"), F.lit(1)).cast("int"))
     j = j.withColumn("__copy", F.explode(copies))
-    derived = {
-        **calendar_columns("SaleDate"),
-        "GrossSales": line_gross().cast(TOTAL),
-        "TotalCost": line_cost().cast(TOTAL),
-        "Profit": line_profit().cast(TOTAL),
-    }
+    derived = _derived_columns()
     return j.withColumns(derived).select(*[c for c in WIDE_COLUMNS if c not in CUSTOMER_ATTRIBUTES])
 
 
