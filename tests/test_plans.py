@@ -92,3 +92,14 @@ def test_wide_table_reads_only_needed_columns(spark, sf0001):
     fact_scan = scans(jobs.gross_sales(spark, sf0001))["transaction_facts.parquet"][0]
     for unused in ("transaction_id", "source_file", "loaded_at", "sale_date"):
         assert unused not in fact_scan
+
+
+@pytest.mark.parametrize("name", ["orphan_products", "orphan_customers"])
+def test_orphan_rows_come_from_a_broadcast_semi_join(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    top = out.getvalue().split("== Physical Plan ==")[1]
+    semi = next(line for line in top.splitlines() if "LeftSemi" in line)
+    assert "BroadcastHashJoin" in semi
