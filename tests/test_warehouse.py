@@ -221,3 +221,12 @@ def test_column_statistics_match_duckdb(spark, data_root, table):
             f"FROM read_parquet('{path}')"
         ).fetchone()
         assert got[f.name] == tuple(row), f.name
+
+
+def test_publish_refuses_a_root_its_input_reads(spark, sf0001, tmp_path):
+    root = str(tmp_path / "snap")
+    writers.publish_snapshot(read_facts(spark, sf0001), root)
+    current = writers.read_snapshot(spark, root)
+    with pytest.raises(ValueError):
+        writers.publish_snapshot(current, root)
+    assert writers.current_version(spark, root) is not None
