@@ -6,17 +6,22 @@ from the wanted recall at the threshold.  Candidates are verified on their full
 sets of n-grams, so a reported link is always right.
 
 Equal texts form a class, and only one text of each class is compared, so a
-text with a million copies costs as much as one without.  A pair that agrees in
-many bands is emitted in the first of them only.
+text with a million copies costs as much as one without.  Pairs are never
+written out.  Texts tied together by equal bands are brought to one place, in
+blocks of bounded size if there are many, and compared there; what leaves is
+one row for each text, with its number of links and the smallest text that they
+lead to.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +36,9 @@ RECALL = 0.9999
 UNLIKE, UNLIKE_RATE = 0.3, 0.1
 CACHED_WORDS = 1_000_000
 TEXTS_AT_ONCE = 256
+# Texts compared with each other at once, and n-grams in one step of it.
+BLOCK = 512
+COLUMNS = 4096
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[int, int]:
@@ -105,90 +113,136 @@ def signature_bands(text: Column, n: int, bands: int, rows: int, seed: int = 0)
     return sign(text)
 
 
+def _text_key() -> Column:
+    """What equal texts share; null for a text without words."""
+    return F.when(F.col("text").rlike(r"\S"), F.unhex(F.md5("text")))
+
+
 def ngram_set(text: Column, n: int) -> Column:
-    """The distinct n-gram hashes of a text."""
+    """The distinct n-gram hashes of a text, packed as unsigned 64-bit integers."""
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def grams(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         shingler = Shingler(n)
         for texts in batches:
-            yield pd.Series([np.unique(shingler.hashes(t or "")).view(np.int64) for t in texts], dtype=object)
+            yield pd.Series([np.unique(shingler.hashes(t or "")).tobytes() for t in texts], dtype=object)
 
     return grams(text)
 
 
-def _text_key() -> Column:
-    """What equal texts share; null for a text without words."""
-    return F.when(F.col("text").rlike(r"\S"), F.unhex(F.md5("text")))
-
+def _candidate_groups(classes: DataFrame) -> DataFrame:
+    """``node, component``: classes connected by equal bands, directly or through others.
 
-def _candidate_pairs(classes: DataFrame) -> DataFrame:
-    """``a, b`` with a < b: keys of classes that agree in some band, each pair once."""
+    Each member of a bucket is tied to the bucket's smallest key, so a bucket
+    gives as many edges as it has members.
+    """
     banded = classes.select("key", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    busy = banded.join(shared, "band").join(classes.select("key", "bands"), "key")
-    left, right = busy.toDF("a", "band", "a_bands"), busy.toDF("b", "band", "b_bands")
-    first = F.get(F.array_intersect("a_bands", "b_bands"), F.lit(0)) == F.col("band")
-    return left.join(right, "band").where((F.col("a") < F.col("b")) & first).select("a", "b")
+    shared = banded.groupBy("band").agg(F.min("key").alias("least"), F.count("*").alias("n")).where("n > 1")
+    edges = banded.join(shared.select("band", "least"), "band").where("key != least")
+    return connected_components(edges.select("key", "least").distinct())
 
 
-def similar_pairs(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
-    """(rows, links): each row's class of equal texts, and the similar pairs of classes.
+def _cells(groups: DataFrame) -> DataFrame:
+    """``node, component, first, second, block`` for each pair of blocks that a member takes part in.
 
-    ``rows`` has ``doc_id, key`` for each row of ``docs``; ``key`` is null
-    for a text without words.  ``links`` has ``a, b, jaccard`` with a < b.
+    A group of up to ``BLOCK`` members is one block.  A larger one is cut into
+    blocks by key, and every two blocks meet in a cell of their own, so no task
+    holds more than two blocks and every pair of members meets once.
     """
-    spark, path = docs.sparkSession, new_work_path(docs.sparkSession, "ngram-join")
-    bands, rows = choose_bands(similarity, recall)
-    key = _text_key()
-    docs.select("doc_id", key.alias("key"), signature_bands(F.col("text"), n, bands, rows).alias("bands")).write.mode(
-        "overwrite"
-    ).parquet(f"{path}/signed")
-    signed = spark.read.parquet(f"{path}/signed")
-
-    classes = signed.where(F.col("key").isNotNull()).groupBy("key").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
-    _candidate_pairs(classes).write.mode("overwrite").parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
-
-    # Only the texts that have a candidate are read again, one of each class.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(classes.select("key", "doc_id"), "key")
-    wanted.write.mode("overwrite").parquet(f"{path}/wanted")
-    wanted = spark.read.parquet(f"{path}/wanted").toDF("key", "of")
-    texts = docs.select("doc_id", key.alias("text_key"), "text").join(
-        wanted, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key"))
-    )
-    texts.select("key", ngram_set(F.col("text"), n).alias("grams")).dropDuplicates(["key"]).write.mode("overwrite").parquet(
-        f"{path}/grams"
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return placed.withColumn("other", other).select(
+        "node", "component", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block"
     )
-    grams = spark.read.parquet(f"{path}/grams")
-    both = F.size(F.array_intersect("a_grams", "b_grams"))
-    jaccard = both / (F.size("a_grams") + F.size("b_grams") - both)
-    links = (
-        pairs.join(grams.toDF("a", "a_grams"), "a")
-        .join(grams.toDF("b", "b_grams"), "b")
-        .select("a", "b", jaccard.alias("jaccard"))
-        .where(F.col("jaccard") >= similarity)
-    )
-    links.write.mode("overwrite").parquet(f"{path}/links")
-    return signed.select("doc_id", "key"), spark.read.parquet(f"{path}/links")
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two sets share, from a 0/1 matrix of the elements that several sets hold."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times[column] > 1
+    owners, column = owners[common], (np.cumsum(times > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    owners, column = owners[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [low, low + COLUMNS])
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owners[a:b], column[a:b] - low] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _verified(members: list[dict], similarity: float) -> Iterator[tuple[bytes, bytes, int]]:
+    """(key, smallest key reached by links, linked rows) of each member of a cell that has a link there."""
+    grams = [np.frombuffer(m["grams"], np.uint64) for m in members]
+    sizes, copies = np.array([len(g) for g in grams]), np.array([m["copies"] for m in members])
+    shared, blocks = overlaps(grams), np.array([m["block"] for m in members])
+    near = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-9
+    # Where two blocks meet, pairs within either are left to that block's own cell.
+    near &= (blocks[:, None] != blocks) | (members[0]["first"] == members[0]["second"])
+    np.fill_diagonal(near, False)
+    rank = np.argsort(np.argsort([m["key"] for m in members]))
+    reached, before = rank.copy(), None
+    while before is None or (before != reached).any():
+        before = reached
+        reached = np.minimum(reached, np.where(near, reached, len(members)).min(1))
+    by_rank = np.argsort(rank)
+    for i in np.flatnonzero(near.any(1)):
+        yield members[i]["key"], members[by_rank[reached[i]]]["key"], int(copies[near[i]].sum())
+
+
+def _verify_cells(rows: DataFrame, similarity: float) -> DataFrame:
+    """``key, root, linked`` from the members of every cell, sorted so that a cell's rows follow each other."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (row for batch in batches for row in batch.to_pylist())
+        for _, cell in groupby(members, key=lambda m: (m["component"], m["first"], m["second"])):
+            held = list({m["key"]: m for m in cell}.values())  # rows may repeat an id and its text
+            if len(held) > 1 and (found := list(_verified(held, similarity))):
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found, strict=True)], ["key", "root", "linked"])
+
+    cell = ["component", "first", "second"]
+    return rows.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(verify, "key binary, root binary, linked long")
 
 
 def _grouped_rows(docs: DataFrame, n: int, similarity: float, recall: float) -> DataFrame:
     """``doc_id, key, group, class_id, links`` for each row; key and group are null for a text without words."""
-    rows, links = similar_pairs(docs, n, similarity, recall)
-    copies = rows.where(F.col("key").isNotNull()).groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least"))
-    both_ways = links.select("a", "b").union(links.select("b", "a"))
-    linked = both_ways.join(copies.select(F.col("key").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("linked"))
-    groups = connected_components(links.select("a", "b"))
-    least = groups.join(copies.toDF("node", "copies", "least"), "node").groupBy("component").agg(F.min("least").alias("class_id"))
-    grouped = groups.join(least, "component").join(linked, F.col("node") == F.col("a"))
-    classes = copies.join(grouped, F.col("key") == F.col("node"), "left").select(
+    spark, path = docs.sparkSession, new_work_path(docs.sparkSession, "ngram-join")
+
+    def stored(name: str, frame: DataFrame) -> DataFrame:
+        frame.write.mode("overwrite").parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    signature = signature_bands(F.col("text"), n, *choose_bands(similarity, recall))
+    signed = stored("signed", docs.select("doc_id", _text_key().alias("key"), signature.alias("bands")))
+    one = [F.first("bands").alias("bands"), F.count("*").alias("copies"), F.min("doc_id").alias("least")]
+    classes = stored("classes", signed.where(F.col("key").isNotNull()).groupBy("key").agg(*one))
+
+    # Only texts that have a candidate are read again, one of each class.
+    cells = _cells(_candidate_groups(classes)).withColumnRenamed("node", "key")
+    wanted = stored("wanted", cells.groupBy("key").agg(F.collect_list(F.struct("component", "first", "second", "block")).alias("cells")))
+    wanted = stored("held", wanted.join(classes.select("key", "copies", "least"), "key"))
+    texts = docs.select("doc_id", _text_key().alias("text_key"), "text").join(
+        wanted, F.col("doc_id").eqNullSafe(F.col("least")) & (F.col("text_key") == F.col("key"))
+    )
+    grams = texts.select("key", "copies", "cells", ngram_set(F.col("text"), n).alias("grams"))
+    members = grams.select("key", "copies", "grams", F.explode("cells").alias("cell")).select("key", "copies", "grams", "cell.*")
+    links = stored("links", _verify_cells(members, similarity))
+
+    linked = links.groupBy("key").agg(F.sum("linked").alias("linked"))
+    groups = connected_components(links.select("key", "root"))
+    named = groups.join(classes.select(F.col("key").alias("node"), "least"), "node")
+    names = named.groupBy("component").agg(F.min("least").alias("class_id"))
+    grouped = groups.join(names, "component").join(linked.withColumnRenamed("key", "node"), "node")
+    known = classes.join(grouped, F.col("key") == F.col("node"), "left").select(
         F.col("key").alias("of"),
         F.coalesce("component", "key").alias("group"),
         F.coalesce("class_id", "least").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("links"),
     )
-    return rows.join(classes, F.col("key") == F.col("of"), "left").select(
+    return signed.select("doc_id", "key").join(known, F.col("key") == F.col("of"), "left").select(
         "doc_id", "key", "group", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
     )
 

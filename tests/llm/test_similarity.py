@@ -51,8 +51,9 @@ def brute(rows: list[tuple]) -> dict[int, tuple[int, int]]:
     return {i: (label[i], len(near[i])) for i in range(len(rows))}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_classes_and_links_equal_brute_force(spark, seed):
+@pytest.mark.parametrize(("seed", "block"), [(1, 512), (2, 512), (3, 2)])
+def test_classes_and_links_equal_brute_force(spark, monkeypatch, seed, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     rows = corpus(seed)
     found = ngram_join.similarity_classes(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     assert {r["doc_id"]: (r["class_id"], r["links"]) for r in found} == brute(rows)
