@@ -15,7 +15,6 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,7 +27,7 @@ from starledger.session import new_work_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 700_000
 WORDS_AT_ONCE = 2000
 TEXTS_AT_ONCE = 1000
 
@@ -56,6 +55,11 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks.view("<u4").ravel()
 
 
+def id_type(tokenizer: Tokenizer) -> str:
+    """The smallest unsigned type, of two or four bytes, that holds every id."""
+    return "<u2" if max(tokenizer.get_vocab().values(), default=0) < 1 << 16 else "<u4"
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
@@ -71,11 +75,12 @@ class WordEncoder:
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         # The byte-level alphabet writes a space as the letter U+0120.
         self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.words: dict[str, list[int]] = {}
+        self.id_type = id_type(self.tokenizer)
+        self.words: dict[str, bytes] = {}
         self.uneven: set[str] = set()
 
-    def whole(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
 
     def learn(self, words: set[str]) -> None:
         """Encode new words joined by spaces, and cut the ids where a token starts with a space."""
@@ -84,19 +89,21 @@ class WordEncoder:
         for at in range(0, len(even), WORDS_AT_ONCE):
             part = even[at : at + WORDS_AT_ONCE]
             ids = self.whole(" " + " ".join(part))
-            cuts = [*np.flatnonzero(self.starts_word[ids]).tolist(), len(ids)]
-            self.words.update(zip(part, (ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
+            cuts = [*(np.flatnonzero(self.starts_word[ids]) * ids.itemsize).tolist(), ids.nbytes]
+            packed = ids.tobytes()
+            self.words.update(zip(part, (packed[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The packed ids of each text."""
         if len(self.words) > CACHED_WORDS:
             self.words, self.uneven = {}, set()
         split = [t.split(" ") for t in texts]
         self.learn(set().union(*split).difference(self.words))
         for text, words in zip(texts, split, strict=True):
             if self.uneven and not self.uneven.isdisjoint(words):
-                yield self.whole(text)
+                yield self.whole(text).tobytes()
             else:
-                yield self.whole(words[0]) + list(chain.from_iterable(map(self.words.__getitem__, words[1:])))
+                yield self.whole(words[0]).tobytes() + b"".join(map(self.words.__getitem__, words[1:]))
 
 
 @functools.lru_cache(maxsize=1)
@@ -111,7 +118,7 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
 
 
 def token_ids(text: Column, tokenizer: str, end_id: int = END_ID) -> Column:
-    """Ids of a text column followed by ``end_id``, as packed little-endian unsigned 32-bit integers.
+    """Ids of a text column followed by ``end_id``, packed in the tokenizer's ``id_type``.
 
     A null or empty text has the end id alone.
     """
@@ -121,23 +128,27 @@ def token_ids(text: Column, tokenizer: str, end_id: int = END_ID) -> Column:
         words = encoder(tokenizer)
         for texts in batches:
             parts = (texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
-            ids = (ids for part in parts for ids in words.encode([t or "" for t in part]))
-            yield pd.Series([np.array([*i, end_id], "<u4").tobytes() for i in ids], dtype=object)
+            end = np.array([end_id], words.id_type).tobytes()
+            yield pd.Series([ids + end for part in parts for ids in words.encode([t or "" for t in part])], dtype=object)
 
     return encode(text)
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each id occurs in this task's rows."""
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column(0):
-            found = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
-            if len(found) > len(total):
-                total, found = found, total
-            total[: len(found)] += found
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+def count_ids(packed: DataFrame, kind: str) -> DataFrame:
+    """``id, n`` for each id in a column of packed ids; a task sends on one row for each id it has met."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch.column(0):
+                found = np.bincount(np.frombuffer(ids.as_py(), kind))
+                if len(found) > len(total):
+                    total, found = found, total
+                total[: len(found)] += found
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+
+    return packed.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
@@ -151,16 +162,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
     docs.select("doc_id", token_ids(F.col("text"), tokenizer).alias("ids")).write.mode("overwrite").option(
         "compression", "zstd"
     ).parquet(path)
-    table = spark.read.parquet(path)
-    counts = table.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    by_rank = [r["id"] for r in counts.orderBy(F.desc("n"), "id").collect()]
+    table, kind = spark.read.parquet(path), id_type(Tokenizer.from_str(tokenizer))
+    by_rank = [r["id"] for r in count_ids(table.select("ids"), kind).orderBy(F.desc("n"), "id").collect()]
     spark.createDataFrame([(by_rank,)], "ids array<long>").coalesce(1).write.parquet(f"{folder}/codebook")
     ranks = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
 
     @F.pandas_udf("n int, control binary, data binary")
     def coded(packed: pd.Series) -> pd.DataFrame:
-        rows = (ranks[np.frombuffer(ids, "<u4")] for ids in packed)
+        rows = (ranks[np.frombuffer(ids, kind)] for ids in packed)
         return pd.DataFrame([(len(r), *pack(r)) for r in rows], columns=["n", "control", "data"])
 
     rows = table.select("doc_id", coded("ids").alias("coded")).select("doc_id", "coded.*")
