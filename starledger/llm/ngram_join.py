@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.components import connected_components
+from starledger.operators.joins import broadcast_if_small
 from starledger.session import new_work_path
 
 WORDS = 5
@@ -39,6 +40,8 @@ TEXTS_AT_ONCE = 256
 # Texts compared with each other at once, and n-grams in one step of it.
 BLOCK = 512
 COLUMNS = 4096
+# Up to so many texts to read again are broadcast, at about a hundred bytes each; more are joined by a shuffle.
+BROADCAST_ROWS = 250_000
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[int, int]:
@@ -225,7 +228,7 @@ def _grouped_rows(docs: DataFrame, n: int, similarity: float, recall: float) ->
     wanted = stored("wanted", cells.groupBy("key").agg(F.collect_list(F.struct("component", "first", "second", "block")).alias("cells")))
     wanted = stored("held", wanted.join(classes.select("key", "copies", "least"), "key"))
     texts = docs.select("doc_id", _text_key().alias("text_key"), "text").join(
-        wanted, F.col("doc_id").eqNullSafe(F.col("least")) & (F.col("text_key") == F.col("key"))
+        broadcast_if_small(wanted, BROADCAST_ROWS), F.col("doc_id").eqNullSafe(F.col("least")) & (F.col("text_key") == F.col("key"))
     )
     grams = texts.select("key", "copies", "cells", ngram_set(F.col("text"), n).alias("grams"))
     members = grams.select("key", "copies", "grams", F.explode("cells").alias("cell")).select("key", "copies", "grams", "cell.*")

@@ -175,7 +175,18 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
 
     rows = table.select("doc_id", coded("ids").alias("coded")).select("doc_id", "coded.*")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.withColumn("position", F.monotonically_increasing_id()).write.parquet(f"{folder}/tokens")
+    numbered = ordered.mapInArrow(_count_ahead, "doc_id long, n int, control binary, data binary, ahead long")
+    numbered.withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/tokens")
+
+
+def _count_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``ahead``: the number of ids of the rows before each in its part."""
+    total = 0
+    for batch in batches:
+        ends = total + np.cumsum(batch.column("n").to_numpy().astype(np.int64))
+        starts = np.concatenate([[total], ends])
+        total = int(starts[-1])
+        yield batch.append_column("ahead", pa.array(starts[:-1], pa.int64()))
 
 
 def read_codebook(spark: SparkSession, folder: str) -> np.ndarray:
@@ -196,21 +207,18 @@ def stored_ids(coded: DataFrame, codebook: np.ndarray) -> Column:
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of each stored document; ``start`` counts the ids of all before it.
 
-    Positions hold the number of the file's part in their upper bits.  Ids are
-    added up within each part and over the parts, of which there are few.
+    Each row is stored with the number of ids before it in its part of the
+    table, so only the parts' totals, of which there are few, are added up here.
     """
     tokens = spark.read.parquet(f"{folder}/tokens")
-    part = F.shiftright("position", 33)
-    sums = tokens.groupBy(part.alias("part")).agg(F.sum("n").alias("ids"))
+    sums = tokens.groupBy("part").agg(F.sum("n").alias("ids"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(F.col("part").alias("of"), F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("part").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    starts = tokens.select("position", F.col("n").cast("long").alias("n"), part.alias("part"))
-    starts = starts.withColumn("ahead", F.coalesce(F.sum("n").over(within), F.lit(0)))
-    starts = starts.join(F.broadcast(offsets), F.col("part") == F.col("of"))
-    starts = starts.select("position", (F.col("offset") + F.col("ahead")).alias("start"), F.col("n").alias("n_tokens"))
     ids = stored_ids(tokens, read_codebook(spark, folder))
-    return tokens.select("position", "doc_id", ids.alias("ids")).join(starts, "position").select("doc_id", "start", "n_tokens", "ids")
+    stored = tokens.select("doc_id", "part", "ahead", F.col("n").cast("long").alias("n_tokens"), ids.alias("ids"))
+    return stored.join(F.broadcast(offsets), F.col("part") == F.col("of")).select(
+        "doc_id", (F.col("offset") + F.col("ahead")).alias("start"), "n_tokens", "ids"
+    )
 
 
 def default_tokenizer_path() -> str:
