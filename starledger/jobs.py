@@ -335,6 +335,18 @@ def delivery_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return delivery_csv.quarantine_rows(delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS))
 
 
+def product_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected product master lines with file, line number, text without its carriage return, and failing fields."""
+    lines = read_table(spark, base, "product_files")
+    rejected = delivery_csv.quarantine_rows(delivery_csv.check_lines(lines, delivery_csv.PRODUCT_FIELDS))
+    return rejected.withColumn("line", delivery_csv.strip_cr("line"))
+
+
+def current_customers(spark: SparkSession, base: str) -> DataFrame:
+    """The customer dimension with one row per customer id."""
+    return warehouse.current_customers(read_customers(spark, base))
+
+
 def load_customer_json(spark: SparkSession, base: str) -> DataFrame:
     """Typed customer rows shredded from the staged JSON deliveries, written and read back.
 

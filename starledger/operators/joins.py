@@ -65,14 +65,14 @@ def has_match_flag(facts: DataFrame, dim: DataFrame, key: str, flag: str, dim_ke
 
 
 # Largest number of rows a computed side may have to be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
-    The size is checked by counting the rows (one pass over a side that is
-    small relative to the facts); beyond the bound the join stays a shuffle
+    Meant for narrow sides such as key lists, whose rows take tens of bytes.
+    The rows are counted where they are, so only counts travel; beyond the bound the join stays a shuffle
     join, whose skewed partitions adaptive execution splits.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -3,22 +3,13 @@
 * ``approx_transaction_profile`` replaces exact distinct counts (a shuffle of
   every distinct value) with mergeable HyperLogLog sketches: each task keeps a
   fixed-size sketch per column and only the sketches are merged.
-* ``approx_top_products`` finds the products carrying a large share of gross
-  sales without shuffling every product key.  Each task reports only the
-  products whose share of that task's own sales reaches a threshold, plus the
-  task's total; a product whose overall share reaches the threshold must pass
-  it in at least one task (its share cannot be below the threshold
-  everywhere), so the reported set contains every heavy product.  The
-  candidates' sales are then summed exactly in a second pass restricted to
-  them, and products at or above the report share are returned.
+* ``approx_top_products`` lists the products that carry a large share of gross
+  sales, from one partial sum for each product and task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # HyperLogLog sketch size (log2 of the number of registers): relative error
@@ -48,70 +39,18 @@ def approx_transaction_profile(facts: DataFrame) -> DataFrame:
     )
 
 
-_CANDIDATE_SCHEMA = "product_id string, local_sales double, is_total boolean"
-
-
-def _local_heavy(threshold: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: pd.Series | None = None
-        for pdf in batches:
-            part = pdf.groupby("product_id", dropna=False)["gross"].sum()
-            sums = part if sums is None else sums.add(part, fill_value=0.0)
-        if sums is None:
-            return
-        total = float(sums.sum())
-        positive = float(sums[sums > 0].sum())
-        if threshold <= 0:
-            heavy = sums
-        else:
-            heavy = sums[sums >= threshold * positive] if positive > 0 else sums.iloc[0:0]
-        out = pd.DataFrame({"product_id": heavy.index.astype(object), "local_sales": heavy.values, "is_total": False})
-        totals = pd.DataFrame({"product_id": [None], "local_sales": [total], "is_total": [True]})
-        yield pd.concat([out, totals], ignore_index=True)
-
-    return run
+def approx_top_products(facts: DataFrame, report_share_pct: float = 1.0) -> DataFrame:
+    """Products whose share of gross sales is at least ``report_share_pct``, with exact sums.
 
-
-def approx_top_products(
-    facts: DataFrame,
-    report_share_pct: float = 1.0,
-    task_threshold_pct: float = 0.25,
-    heavy_share_pct: float = 2.0,
-) -> DataFrame:
-    """Products whose gross sales share is at least ``report_share_pct`` (exact sums for them).
-
-    Every product with a share of at least ``heavy_share_pct`` is a candidate
-    somewhere: if its sales were below the task threshold (a fraction of the
-    task's positive sales) in every task, its total would be below that
-    fraction of all positive sales.  Returned lines (negative quantities) make
-    positive sales exceed the net total, so one aggregate first measures both
-    totals and the task threshold is lowered to ``heavy_share_pct * net /
-    positive`` when that is smaller; with a net total that is not positive,
-    every product is a candidate.  With the defaults every product at 2% or
-    more is reported, none under 0.5% is, and each figure is exact.
+    Every task sends on one partial sum for each product it has met, so a hot
+    product costs no more than another and the result needs no bound on its
+    error.
     """
-    gross = F.col("quantity") * F.col("unit_price")
-    totals = facts.agg(
-        F.sum(gross).cast("double").alias("net"), F.sum(F.when(gross > 0, gross)).cast("double").alias("positive")
-    ).first()
-    net, positive = (totals["net"] or 0.0), (totals["positive"] or 0.0)
-    threshold = task_threshold_pct / 100.0
-    if positive > 0:
-        threshold = min(threshold, heavy_share_pct / 100.0 * net / positive) if net > 0 else 0.0
-    lines = facts.select("product_id", gross.cast("double").alias("gross"))
-    local = lines.mapInPandas(_local_heavy(max(threshold, 0.0)), _CANDIDATE_SCHEMA)
-    candidates = local.where(~F.col("is_total")).select("product_id", F.lit(True).alias("__candidate")).distinct()
-    # One exact pass: candidates keep their own group, every other product
-    # falls into one "other" group, so the groups still sum to the exact total.
-    flagged = facts.join(candidates, "product_id", "left")
-    group = F.when(F.col("__candidate"), F.col("product_id"))
-    sums = flagged.groupBy(group.alias("ProductID"), F.col("__candidate").isNotNull().alias("__is_candidate")).agg(
-        F.sum(gross).alias("__gross")
-    )
-    total = F.sum("__gross").over(Window.partitionBy())
-    share = F.lit(100.0) * F.col("__gross").cast("double") / total.cast("double")
+    sums = facts.groupBy(F.col("product_id").alias("ProductID")).agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("__gross"))
+    total = sums.agg(F.sum("__gross").alias("__total"))
+    share = F.lit(100.0) * F.col("__gross").cast("double") / F.nullif(F.col("__total").cast("double"), F.lit(0.0))
     return (
-        sums.select("ProductID", "__is_candidate", "__gross", share.alias("SharePct"))
-        .where(F.col("__is_candidate") & (F.col("SharePct") >= report_share_pct))
-        .select("ProductID", F.col("__gross").cast("double").alias("GrossSales"), "SharePct")
+        sums.crossJoin(F.broadcast(total))
+        .select("ProductID", F.col("__gross").cast("double").alias("GrossSales"), share.alias("SharePct"))
+        .where(F.col("SharePct") >= report_share_pct)
     )

@@ -132,13 +132,14 @@ def region_profit_report(facts: DataFrame, products: DataFrame) -> DataFrame:
 def region_profit_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Profit per exact region (IsTotal false) plus one total row (Region NULL, IsTotal true).
 
-    ``grouping()`` tells the total row from a real NULL region.
+    The total adds up the regions' sums, and is there for an empty fact table too.
     """
-    joined = join_products(facts, products)
-    rolled = joined.rollup("region").agg(_fact_profit().alias("Profit"), F.grouping("region").alias("__g"))
-    return rolled.select(
+    regions = join_products(facts, products).groupBy("region").agg(_fact_profit().alias("Profit"))
+    total = regions.agg(F.sum("Profit").cast(TOTAL).alias("Profit")).select(F.lit(None).cast("string").alias("region"), "Profit")
+    rows = regions.withColumn("IsTotal", F.lit(False)).unionByName(total.withColumn("IsTotal", F.lit(True)))
+    return rows.select(
         F.col("region").alias("Region"),
-        (F.col("__g") == 1).alias("IsTotal"),
+        "IsTotal",
         round_half_up("Profit", 2).cast(TOTAL).alias("Profit"),
     )
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.latest import latest_per_key
@@ -27,6 +27,16 @@ def current_transactions(facts: DataFrame) -> DataFrame:
     return latest_per_key(facts, "transaction_id", ["loaded_at"])
 
 
+def current_customers(customers: DataFrame) -> DataFrame:
+    """One row per customer id: the first whole row by name, segment, city and country, NULL last.
+
+    Joined to the facts it never multiplies a sale.
+    """
+    order = [F.col(c).asc_nulls_last() for c in CUSTOMER_COLUMNS if c != "customer_id"]
+    first = F.row_number().over(Window.partitionBy("customer_id").orderBy(*order))
+    return customers.select(*CUSTOMER_COLUMNS, first.alias("__n")).where("__n = 1").drop("__n")
+
+
 def _merge(
     current: DataFrame,
     delivered: DataFrame,
@@ -114,6 +124,15 @@ def optimize_fact_layout(facts: DataFrame, target: str) -> DataFrame:
     return out.select(*FACT_COLUMNS, "sale_year")
 
 
+def facts_between(stored: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows of a table laid out by ``optimize_fact_layout`` with ``first <= sale_date <= last``.
+
+    The range is also stated in years, so only the matching folders are read.
+    """
+    years = F.col("sale_year").between(first.year, last.year)
+    return stored.where(years & F.col("sale_date").between(F.lit(first), F.lit(last)))
+
+
 def _extract_layout(wide: DataFrame) -> DataFrame:
     # Rebalancing on SaleYear lets adaptive execution size the write tasks: a
     # year folder gets a bounded number of files instead of one per input task,
@@ -125,7 +144,7 @@ def _extract_layout(wide: DataFrame) -> DataFrame:
 def refresh_sales_extract(wide: DataFrame, root: str) -> DataFrame:
     """Snapshot the wide table partitioned by SaleYear as a new published version; returns it read back."""
     version = writers.publish_snapshot(_extract_layout(wide), root, ["SaleYear"])
-    return writers.read_snapshot(wide.sparkSession, root, version).select(*wide.columns)
+    return writers.read_snapshot(wide.sparkSession, root, version, wide.schema).select(*wide.columns)
 
 
 def years_loaded_since(facts: DataFrame, since: dt.datetime) -> list[int]:
@@ -215,9 +234,9 @@ def build_warehouse(spark: SparkSession, landing: str, target: str) -> DataFrame
     stage = f"{target}/stage/customer_demographics"
     cu_shredded.write.mode("overwrite").parquet(stage)
     shredded = spark.read.parquet(stage)
-    usable = shredded.where(customer_json._usable_key())
-    loaded = usable.select(*CUSTOMER_COLUMNS, "file_name", "element_index")
-    rejected = shredded.join(usable.select("file_name", "element_index"), ["file_name", "element_index"], "left_anti")
+    usable = F.coalesce(customer_json._usable_key(), F.lit(False))
+    loaded = shredded.where(usable).select(*CUSTOMER_COLUMNS, "file_name", "element_index")
+    rejected = shredded.where(~usable)
     quarantine = rejected.select("file_name", "element_index", F.col("__key_json").alias("raw_key")).unionByName(
         customer_json.unreadable_files(cu_files).select(
             "file_name", F.lit(None).cast("int").alias("element_index"), F.col("reason").alias("raw_key")

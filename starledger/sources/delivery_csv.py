@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 
 from starledger.schema import MONEY
 
-# One field after its separating comma: a quoted run ending at a comma or the
-# line end, or any run without commas.  Lines get a leading comma so that every
-# match consumes its separator and an empty first field is not skipped.
-_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# One field after its separating comma: plain text and quoted runs, which may
+# hold commas; a quote that is never closed is plain text.  Lines get a leading
+# comma so that every match consumes its separator and an empty first field is
+# not skipped.  The loops are possessive, so a field's length has no limit.
+_FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|")*+)'
+_ENCLOSED = r'\A"[^"]*+(?:""[^"]*+)*+"\z'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL_2 = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 _DATE_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
@@ -48,7 +50,7 @@ def split_fields(line: str | Column) -> Column:
 
 
 def _decode_field(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.char_length(f) >= 2)
+    quoted = f.startswith('"') & f.rlike(_ENCLOSED)
     inner = F.regexp_replace(F.substring(f, F.lit(2), F.char_length(f) - F.lit(2)), '""', '"')
     return F.when(f == F.lit(NULL_MARKER), F.lit(None).cast("string")).when(quoted, inner).otherwise(f)
 
@@ -190,8 +192,8 @@ def load_product_lines(lines: DataFrame) -> DataFrame:
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """Per file: received_at and a fingerprint of its whole line sequence (trailing CRs dropped).
 
-    The fingerprint is the line count plus two independent 64-bit hashes of
-    (line number, text) summed exactly, computed by partial aggregation, so
+    The fingerprint is the line count plus two 64-bit hashes of the
+    line number and text, in either order, summed exactly, computed by partial aggregation, so
     no file's lines are ever gathered into one row.
     """
     text = strip_cr("line")
@@ -199,7 +201,7 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
         F.first("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("__n"),
         F.sum(F.xxhash64(F.col("line_no"), text).cast("decimal(38,0)")).alias("__h0"),
-        F.sum(F.hash(text, F.col("line_no")).cast("decimal(38,0)")).alias("__h1"),
+        F.sum(F.xxhash64(text, F.col("line_no")).cast("decimal(38,0)")).alias("__h1"),
     )
 
 

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _plain(path: str) -> str:
@@ -46,7 +47,7 @@ def replace_table(df: DataFrame, target: str, partition_by: Sequence[str] = ())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return df.sparkSession.read.parquet(target).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
 def optimize_layout(
@@ -70,7 +71,7 @@ def optimize_layout(
     order = [partition_by, *sort_by]
     laid = df.repartitionByRange(*order).sortWithinPartitions(*order)
     laid.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy(partition_by).parquet(target)
-    return df.sparkSession.read.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 def _new_version() -> str:
@@ -99,12 +100,19 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return row["v"] if row else None
 
 
-def read_snapshot(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
-    """The snapshot ``version`` under ``root``; by default the current one."""
+def read_snapshot(
+    spark: SparkSession, root: str, version: str | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """The snapshot ``version`` under ``root``; by default the current one.
+
+    A snapshot without rows may hold no file to take a schema from, so a caller
+    that can meet one passes its ``schema``.
+    """
     version = version or current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{root}/data/version={version}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{root}/data/version={version}")
 
 
 def refresh_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> None:
@@ -121,7 +129,14 @@ def refresh_partitions(df: DataFrame, target: str, partition_by: Sequence[str])
 
 # CSV export convention: header row, NULL as \N, fields with commas, quotes or
 # line breaks quoted with doubled inner quotes.
-CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "quote": '"', "escape": '"'}
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "\\N",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_csv(df: DataFrame, target: str) -> None:

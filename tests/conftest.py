@@ -20,6 +20,7 @@ def spark():
         "local[4]",
         "starledger-tests",
         {
+            "spark.driver.memory": "5g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": checkpoints,
             "spark.sql.warehouse.dir": os.path.join(checkpoints, "warehouse"),

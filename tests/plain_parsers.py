@@ -14,6 +14,14 @@ from decimal import Decimal, InvalidOperation
 NULL = object()
 
 
+def _field_end(line: str, i: int) -> int:
+    """Where the field at ``i`` ends: the next comma outside closed quotes."""
+    while i < len(line) and line[i] != ",":
+        close = line.find('"', i + 1) if line[i] == '"' else -1
+        i = close + 1 if close >= 0 else i + 1
+    return i
+
+
 def split_line(line: str) -> list:
     """Fields of one CSV line; quoted fields lose their quotes, unquoted \\N is NULL."""
     if line.endswith("\r"):
@@ -37,13 +45,11 @@ def split_line(line: str) -> list:
                 fields.append("".join(buf))
                 i = j
             else:
-                k = line.find(",", i)
-                k = n if k < 0 else k
+                k = _field_end(line, i)
                 fields.append(line[i:k])
                 i = k
         else:
-            k = line.find(",", i)
-            k = n if k < 0 else k
+            k = _field_end(line, i)
             raw = line[i:k]
             fields.append(None if raw == "\\N" else raw)
             i = k

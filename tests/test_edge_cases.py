@@ -77,6 +77,11 @@ def test_null_region_is_not_the_total_row(spark):
     assert sorted((r["Region"] or "-", r["IsTotal"]) for r in rollup) == [("-", False), ("-", True), ("Asia", False)]
 
 
+def test_rollup_of_empty_facts_is_the_total_row(spark):
+    rollup = reports.region_profit_rollup(facts_df(spark, []), products_df(spark, [product()])).collect()
+    assert [(r["Region"], r["IsTotal"]) for r in rollup] == [(None, True)]
+
+
 def test_empty_fact_gives_one_total_row(spark):
     rows = reports.region_profit_report(facts_df(spark, []), products_df(spark, [product()])).collect()
     assert len(rows) == 1
