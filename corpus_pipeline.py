@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm import bpe, mixing, ngram_join, secret_scan, toxicity
+from starledger.llm.batches import bound_batches
 from starledger.session import new_work_path
 from starledger.sources.tables import table_path
 
@@ -26,17 +27,20 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the toxicity grammar doesn't reject."""
+    bound_batches(spark)
     model = toxicity.fit_toxicity_model(docs, spark.read.parquet(table_path(base, "labels")))
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < toxicity.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of similar texts."""
+    bound_batches(spark)
     return ngram_join.one_of_each_class(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
+    bound_batches(spark)
     return _with_text(docs, secret_scan.redact(F.col("text"), secret_scan.secret_spans(F.col("text"))))
 
 
@@ -48,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """``doc_id, source, n_tokens, ids``: token ids as packed little-endian unsigned 32-bit integers."""
+    bound_batches(spark)
     ranks = bpe.read_ranks(spark, bpe.default_ranks_path())
     coded = docs.select("doc_id", "source", bpe.bpe_encode(F.col("text"), ranks).alias("ids"))
     return coded.select("doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")

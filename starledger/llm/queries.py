@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm import bpe, language, mixing, ngram_join, onebit, pii, secret_scan, toxicity, vafile, vbyte
+from starledger.llm.batches import bound_batches
 from starledger.llm.sampling import held_out
 from starledger.llm.spans import count_of, joined, of_kinds
 from starledger.session import new_work_path
@@ -20,6 +21,7 @@ from starledger.sources.tables import table_path
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(table_path(base, name))
 
 
