@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # HyperLogLog sketch size (log2 of the number of registers): relative error
@@ -47,10 +47,9 @@ def approx_top_products(facts: DataFrame, report_share_pct: float = 1.0) -> Data
     error.
     """
     sums = facts.groupBy(F.col("product_id").alias("ProductID")).agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("__gross"))
-    total = sums.agg(F.sum("__gross").alias("__total"))
-    share = F.lit(100.0) * F.col("__gross").cast("double") / F.nullif(F.col("__total").cast("double"), F.lit(0.0))
+    total = F.sum("__gross").over(Window.partitionBy()).cast("double")
+    share = F.lit(100.0) * F.col("__gross").cast("double") / F.nullif(total, F.lit(0.0))
     return (
-        sums.crossJoin(F.broadcast(total))
-        .select("ProductID", F.col("__gross").cast("double").alias("GrossSales"), share.alias("SharePct"))
+        sums.select("ProductID", F.col("__gross").cast("double").alias("GrossSales"), share.alias("SharePct"))
         .where(F.col("SharePct") >= report_share_pct)
     )
