@@ -147,7 +147,11 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
 
 
-def learn_lexicon(toxic: list[set[str]], clean: list[set[str]]) -> dict[str, float]:
+def _text_stems(text: str) -> set[str]:
+    return {s for w in set(WORD.findall(text.lower())) for s in stems(w)}
+
+
+def learn_lexicon(toxic: list[str], clean: list[str]) -> dict[str, float]:
     """Insult stems, taken greedily by how many toxic documents each newly explains.
 
     A document counts as explained once two of its stems are listed, so words
@@ -155,12 +159,15 @@ def learn_lexicon(toxic: list[set[str]], clean: list[set[str]]) -> dict[str, flo
     half a percent of them.
     """
     support = max(2.0, 0.005 * len(toxic))
-    in_toxic, in_clean = Counter(s for d in toxic for s in d), Counter(s for d in clean for s in d)
+    # Only counts are kept of all texts; most stems occur in one toxic text and go at once.
+    in_toxic = Counter(s for text in toxic for s in _text_stems(text))
+    in_toxic = {s: n for s, n in in_toxic.items() if n >= support}
+    in_clean = Counter(s for text in clean for s in _text_stems(text) & in_toxic.keys())
     rate = len(toxic) / max(1, len(clean))
-    purity = {s: n / (n + in_clean[s] * rate + 0.5 * rate) for s, n in in_toxic.items() if n >= support}
+    purity = {s: n / (n + in_clean[s] * rate + 0.5 * rate) for s, n in in_toxic.items()}
     holders: dict[str, list[int]] = {s: [] for s, p in purity.items() if p > 0.9}
-    for i, document in enumerate(toxic):
-        for s in document & holders.keys():
+    for i, text in enumerate(toxic):
+        for s in _text_stems(text) & holders.keys():
             holders[s].append(i)
     lacking, chosen = [2] * len(toxic), {}
     worth = lambda s: sum(lacking[i] > 0 for i in holders[s]) * purity[s] ** PURITY_POWER
@@ -200,8 +207,7 @@ def fit_logistic(totals: list[float], labels: list[int], steps: int = 50, ridge:
 
 def train(examples: list[tuple[str, int]]) -> ToxicityModel:
     """A model from (text, 0 or 1) pairs; without both labels it scores everything low."""
-    documents = [({s for w in set(WORD.findall(t.lower())) for s in stems(w)}, y) for t, y in examples]
-    model = ToxicityModel(learn_lexicon([d for d, y in documents if y], [d for d, y in documents if not y]))
+    model = ToxicityModel(learn_lexicon([t for t, y in examples if y], [t for t, y in examples if not y]))
     if len({y for _, y in examples}) == 2:
         model.slope, model.offset = fit_logistic([model.total(t) for t, _ in examples], [y for _, y in examples])
     return model
