@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.components import connected_components
+from starledger.llm.prefilter import likely_in
 from starledger.session import new_work_path
 
 WORDS = 5
@@ -224,7 +225,8 @@ def _grouped_rows(docs: DataFrame, n: int, similarity: float, recall: float) ->
     cells = _cells(_candidate_groups(classes)).withColumnRenamed("node", "key")
     wanted = stored("wanted", cells.groupBy("key").agg(F.collect_list(F.struct("component", "first", "second", "block")).alias("cells")))
     wanted = stored("held", wanted.join(classes.select("key", "copies", "least"), "key"))
-    texts = docs.select("doc_id", _text_key().alias("text_key"), "text").join(
+    likely = likely_in(docs.select("doc_id", "text"), wanted.select(F.col("least").alias("doc_id")), "doc_id")
+    texts = likely.select("doc_id", _text_key().alias("text_key"), "text").join(
         wanted, F.col("doc_id").eqNullSafe(F.col("least")) & (F.col("text_key") == F.col("key"))
     )
     grams = texts.select("key", "copies", "cells", ngram_set(F.col("text"), n).alias("grams"))
