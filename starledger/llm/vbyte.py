@@ -28,7 +28,7 @@ from starledger.session import new_work_path
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 CACHED_WORDS = 700_000
-WORDS_AT_ONCE = 2000
+WORDS_AT_ONCE = 200
 TEXTS_AT_ONCE = 1000
 
 # Data bytes of each of the four ranks that a control byte describes.
@@ -80,7 +80,8 @@ class WordEncoder:
         self.uneven: set[str] = set()
 
     def whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
+        # The batch form leaves out the characters' offsets, which nobody reads here.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
 
     def learn(self, words: set[str]) -> None:
         """Encode new words joined by spaces, and cut the ids where a token starts with a space."""
@@ -108,7 +109,11 @@ class WordEncoder:
 
 @functools.lru_cache(maxsize=1)
 def encoder(tokenizer: str) -> WordEncoder:
-    """One encoder in each Python process, so that words stay known from task to task."""
+    """One encoder in each Python process, so that words stay known from task to task.
+
+    Spark runs one process for each core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(tokenizer)
 
 
@@ -156,7 +161,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
 
     Texts are encoded once, into a table in the work folder that the count of
     ids and the final coding both read.  The codebook is as large as the
-    vocabulary.
+    vocabulary.  Each row also holds ``ahead``, the number of ids of the rows
+    before it in its part.
     """
     spark, path = docs.sparkSession, new_work_path(docs.sparkSession, "token-ids")
     docs.select("doc_id", token_ids(F.col("text"), tokenizer).alias("ids")).write.mode("overwrite").option(
@@ -168,25 +174,22 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
     ranks = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
 
-    @F.pandas_udf("n int, control binary, data binary")
-    def coded(packed: pd.Series) -> pd.DataFrame:
-        rows = (ranks[np.frombuffer(ids, kind)] for ids in packed)
-        return pd.DataFrame([(len(r), *pack(r)) for r in rows], columns=["n", "control", "data"])
-
-    rows = table.select("doc_id", coded("ids").alias("coded")).select("doc_id", "coded.*")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    numbered = ordered.mapInArrow(_count_ahead, "doc_id long, n int, control binary, data binary, ahead long")
-    numbered.withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/tokens")
-
-
-def _count_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``ahead``: the number of ids of the rows before each in its part."""
-    total = 0
-    for batch in batches:
-        ends = total + np.cumsum(batch.column("n").to_numpy().astype(np.int64))
-        starts = np.concatenate([[total], ends])
-        total = int(starts[-1])
-        yield batch.append_column("ahead", pa.array(starts[:-1], pa.int64()))
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ahead = 0
+        for batch in batches:
+            n, control, data, before = [], [], [], []
+            for packed in batch.column("ids"):
+                coded = ranks[np.frombuffer(packed.as_buffer(), kind)]
+                for column, value in zip((n, control, data, before), (len(coded), *pack(coded), ahead), strict=True):
+                    column.append(value)
+                ahead += len(coded)
+            columns = [pa.array(n, pa.int32()), pa.array(control, pa.binary()), pa.array(data, pa.binary()), pa.array(before, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n", "control", "data", "ahead"])
+
+    # Coding comes after the sort, so that finding the ranges of doc_id codes nothing.
+    ordered = table.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    coded = ordered.mapInArrow(code, "doc_id long, n int, control binary, data binary, ahead long")
+    coded.withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/tokens")
 
 
 def read_codebook(spark: SparkSession, folder: str) -> np.ndarray:
