@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from starledger.operators.joins import orphans
 from starledger.plans import approx, dashboard, model, quality, reports, warehouse
-from starledger.schema import WIDE_COLUMNS
 from starledger.session import new_work_path
 from starledger.sources import customer_json, delivery_csv, writers
 from starledger.sources.tables import read_customers, read_facts, read_products, read_star, read_table, table_path
@@ -451,7 +450,7 @@ def incremental_extract_refresh(
     target = new_work_path(spark, "incremental_extract")
     warehouse.build_initial_extract(facts, products, customers, target, since)
     warehouse.incremental_extract_refresh(facts, products, customers, target, since)
-    return warehouse.read_extract(spark, target, WIDE_COLUMNS)
+    return writers.read_partitions(spark, target, model.sales_enriched(facts, products, customers).schema)
 
 
 def table_statistics(spark: SparkSession, base: str) -> DataFrame:

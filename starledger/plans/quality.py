@@ -27,6 +27,9 @@ DEFAULT_EXPECTED_COUNTS = {"transaction_facts": 5000, "product_catalog": 20, "cu
 # Default expected sale-date coverage of a load.
 DEFAULT_EXPECTED_RANGE = "2020-01-01 to 2025-12-31"
 
+# Default fewest and most rows of a quarter in that load.
+DEFAULT_QUARTER_BAND = (190, 230)
+
 QUARTER_OK = "OK"
 QUARTER_CHECK = "CHECK - outside expected range"
 
@@ -61,7 +64,9 @@ def date_range_check(facts: DataFrame, expected: str = DEFAULT_EXPECTED_RANGE) -
     )
 
 
-def quarter_distribution(facts: DataFrame, lo: int = 190, hi: int = 230) -> DataFrame:
+def quarter_distribution(
+    facts: DataFrame, lo: int = DEFAULT_QUARTER_BAND[0], hi: int = DEFAULT_QUARTER_BAND[1]
+) -> DataFrame:
     """Rows per (year, quarter) with rows; 'OK' inside the inclusive band [lo, hi]."""
     g = facts.groupBy(F.year("sale_date").alias("SaleYear"), F.quarter("sale_date").alias("SaleQuarter")).agg(
         F.count(F.lit(1)).alias("Rows")
@@ -143,6 +148,8 @@ def reconcile_totals(facts: DataFrame, products: DataFrame, by: Sequence[str] =
     side (each row feeds both), so there is one scan and no join.
     """
     by = list(by)
+    if not by:
+        raise ValueError("name at least one column to group by")
     j = join_products(facts, products)
     g = j.groupingSets([by, []], *by).agg(
         money_sum(line_profit("quantity", "unit_price", "cost_price")).alias("p"), F.grouping_id().alias("gid")

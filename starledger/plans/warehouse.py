@@ -169,14 +169,14 @@ def incremental_extract_refresh(
 ) -> list[int]:
     """Rebuild only the SaleYear partitions of the extract at ``target`` that got rows loaded since ``since``.
 
-    Returns the rebuilt years.  Other partitions' files are not touched; each
-    rebuilt partition is replaced whole when the write commits.
+    Returns the rebuilt years.  Other partitions' files are not touched, and
+    readers see all rebuilt years change at once.
     """
     years = years_loaded_since(facts, since)
     if years:
         changed = facts.where(_year_filter(years, "sale_date"))
         wide = model.sales_enriched(changed, products, customers)
-        writers.refresh_partitions(_extract_layout(wide), target, ["SaleYear"])
+        writers.publish_partitions(_extract_layout(wide), target, "SaleYear")
     return years
 
 
@@ -186,11 +186,7 @@ def build_initial_extract(
     """An extract over the fact rows loaded before ``before``, stored by SaleYear."""
     early = facts.where(F.col("loaded_at") < F.lit(before))
     wide = model.sales_enriched(early, products, customers)
-    _extract_layout(wide).write.mode("overwrite").partitionBy("SaleYear").parquet(target)
-
-
-def read_extract(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(target).select(*columns)
+    writers.publish_partitions(_extract_layout(wide), target, "SaleYear")
 
 
 def table_statistics(tables: dict[str, DataFrame]) -> DataFrame:
@@ -264,9 +260,20 @@ def _publish_checked(spark: SparkSession, name: str, rows_read: int, loaded: Dat
 REPORT_SCHEMA = "section string, item string, value string, expected string, result string"
 
 
-def validation_report(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def validation_report(
+    facts: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    expected_counts: dict[str, int] | None = None,
+    expected_range: str = quality.DEFAULT_EXPECTED_RANGE,
+    quarter_band: tuple[int, int] = quality.DEFAULT_QUARTER_BAND,
+) -> DataFrame:
     """The whole post-load checklist gathered into one long table.
 
+    Pass the figures of the load being checked: rows by table name, first and
+    last sale date as ``2020-01-01 to 2025-12-31``, and the fewest and most rows
+    that a quarter may have.
+
     Sections: counts, date range, quarters, domains, orphans, grand total,
     regions and top ten; each row carries the measured value, what was
     expected where the check has an expectation, and PASS, FAIL or INFO.
@@ -274,7 +281,7 @@ def validation_report(facts: DataFrame, products: DataFrame, customers: DataFram
     s = F.col
 
     counts = quality.row_counts(
-        {"transaction_facts": facts, "product_catalog": products, "customer_profiles": customers}
+        {"transaction_facts": facts, "product_catalog": products, "customer_profiles": customers}, expected_counts
     ).select(
         F.lit("counts").alias("section"),
         s("TableName").alias("item"),
@@ -284,7 +291,7 @@ def validation_report(facts: DataFrame, products: DataFrame, customers: DataFram
         .otherwise("FAIL")
         .alias("result"),
     )
-    dates = quality.date_range_check(facts).select(
+    dates = quality.date_range_check(facts, expected_range).select(
         F.lit("date range").alias("section"),
         F.lit("sale_date").alias("item"),
         F.concat_ws(" to ", s("EarliestDate").cast("string"), s("LatestDate").cast("string")).alias("value"),
@@ -297,11 +304,11 @@ def validation_report(facts: DataFrame, products: DataFrame, customers: DataFram
         .otherwise("FAIL")
         .alias("result"),
     )
-    quarters = quality.quarter_distribution(facts).select(
+    quarters = quality.quarter_distribution(facts, *quarter_band).select(
         F.lit("quarters").alias("section"),
         F.concat(s("SaleYear").cast("string"), F.lit(" Q"), s("SaleQuarter").cast("string")).alias("item"),
         s("Rows").cast("string").alias("value"),
-        F.lit("190-230").alias("expected"),
+        F.lit("{}-{}".format(*quarter_band)).alias("expected"),
         F.when(s("Status") == quality.QUARTER_OK, "PASS").otherwise("FAIL").alias("result"),
     )
     domains = quality.dimension_values(facts, products, customers).select(

@@ -9,9 +9,11 @@ can observe while it runs:
   then appends that version to a small log; ``read_snapshot`` reads the
   latest logged version.  A reader therefore sees the old snapshot or the new
   one, never a half-written one, and re-publishing is always safe.
-* ``refresh_partitions`` replaces only the partitions present in the new
-  rows (dynamic partition overwrite); others keep their files untouched, and
-  each replaced partition appears complete when the job commits.
+* ``publish_partitions`` does the same for single partitions: the log names the
+  current version of each, so a refresh writes only the partitions it has rows
+  for, and ``read_partitions`` sees all of them change at once.
+
+Files of earlier versions stay, so a reader that has started can finish.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,15 +81,21 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_snapshot(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version under ``root`` and log it as current; returns the version."""
-    if reads_from(df, root):
-        raise ValueError(f"refusing to publish into {root}: the same job reads it")
+def _write_version(df: DataFrame, root: str, partition_by: Sequence[str]) -> str:
+    """Write ``df`` to a new version folder under ``root``, which no reader looks at yet."""
     version = _new_version()
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/data/version={version}")
+    return version
+
+
+def publish_snapshot(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new version under ``root`` and log it as current; returns the version."""
+    if reads_from(df, root):
+        raise ValueError(f"refusing to publish into {root}: the same job reads it")
+    version = _write_version(df, root, partition_by)
     spark = df.sparkSession
     log = spark.createDataFrame([(version,)], "version string").withColumn("published_at", F.current_timestamp())
     log.coalesce(1).write.mode("append").parquet(f"{root}/log")
@@ -115,20 +123,38 @@ def read_snapshot(
     return reader.parquet(f"{root}/data/version={version}")
 
 
-def refresh_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of ``target`` that ``df`` has rows for."""
-    if reads_from(df, target):
-        raise ValueError(f"refusing to overwrite {target}: the same job reads it")
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(target)
-    )
+# The folder name that Spark gives to a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def publish_partitions(df: DataFrame, root: str, column: str) -> None:
+    """Make the rows of ``df`` the current content of each value of ``column`` that they hold.
+
+    Other values keep their files.  ``column`` holds numbers or NULL, and few
+    distinct ones, such as years.
+    """
+    version = _write_version(df, root, [column])
+    written = df.sparkSession.read.schema(df.schema).parquet(f"{root}/data/version={version}")
+    value = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+    log = written.select(F.lit(version).alias("version"), F.concat(F.lit(f"{column}="), value).alias("folder"))
+    # One file, so that all new partitions appear at once.
+    log.distinct().coalesce(1).write.mode("append").parquet(f"{root}/log")
+
+
+def read_partitions(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The current content of every partition published under ``root``."""
+    log = spark.read.schema("version string, folder string").parquet(f"{root}/log")
+    current = log.groupBy("folder").agg(F.max("version").alias("version")).collect()
+    paths = [f"{root}/data/version={r['version']}/{r['folder']}" for r in current]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).option("basePath", f"{root}/data").parquet(*paths)
+    return stored.select(*schema.names)
 
 
 # CSV export convention: header row, NULL as \N, fields with commas, quotes or
-# line breaks quoted with doubled inner quotes.
+# line breaks quoted with doubled inner quotes.  A text that is itself \N, with
+# any number of backslashes, is written with one more, which reading takes off.
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
@@ -141,13 +167,22 @@ CSV_OPTIONS = {
 
 def export_csv(df: DataFrame, target: str) -> None:
     """Write ``df`` as one CSV file set with a header row."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+    texts = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+
+    def marked(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        if name not in texts:
+            return value
+        return F.when(value.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), value)).otherwise(value).alias(name)
+
+    df.select(*map(marked, df.columns)).write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
 
 
 def read_exported_csv(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
     """Read a CSV file set written by ``export_csv`` back as strings."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(target)
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(target)
+    return rows.select(*[F.regexp_replace(f"`{c}`", r"^\\(\\+N)\z", "$1").alias(c) for c in columns])
 
 
 def analyze_table(spark: SparkSession, path: str, name: str) -> None:

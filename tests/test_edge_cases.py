@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import period_start
-from starledger.plans import dashboard, model, quality, reports
+from starledger.plans import dashboard, model, quality, reports, warehouse
 
 from .rows import customer, customers_df, fact, facts_df, product, products_df
 
@@ -249,3 +249,33 @@ def test_conform_rows_flags_each_breaking_column(spark):
     rows = {r["product_name"] + (r["product_id"] or "-"): r["violations"]
             for r in quality.conform_rows(prods, PRODUCT_LIMITS).collect()}
     assert rows == {"NameP1": [], "Name" + "P" * 11: ["product_category", "product_id"], "Name-": ["product_id"]}
+
+
+def test_checklist_measures_a_load_against_its_own_figures(spark):
+    day = dt.date(2024, 9, 4)
+    facts = [fact(1, qty=2), fact(2, date=dt.date(2024, 12, 31), region="Europe"), fact(3, "PX", date=day, price="5.00")]
+    tables = facts_df(spark, facts), products_df(spark, [product()]), customers_df(spark, [customer()])
+    report = warehouse.validation_report(
+        *tables,
+        expected_counts={"transaction_facts": 3, "product_catalog": 2, "customer_profiles": 1},
+        expected_range="2024-09-04 to 2024-12-31",
+        quarter_band=(2, 5),
+    )
+    got = {(r["section"], r["item"]): (r["value"], r["expected"], r["result"]) for r in report.collect()}
+    assert got["counts", "transaction_facts"] == ("3", "Expected: 3", "PASS")
+    assert got["counts", "product_catalog"] == ("1", "Expected: 2", "FAIL")
+    assert got["date range", "sale_date"] == ("2024-09-04 to 2024-12-31", "Expected: 2024-09-04 to 2024-12-31", "PASS")
+    assert got["quarters", "2024 Q3"] == ("2", "2-5", "PASS")
+    assert got["quarters", "2024 Q4"] == ("1", "2-5", "FAIL")
+    assert got["domains", "Regions"][0] == "Asia | Europe"
+    assert got["orphans", "Transactions with no matching Product"] == ("1", "0", "FAIL")
+    assert got["orphans", "Transactions with no matching Customer"] == ("0", "0", "PASS")
+    # Per row: 2 * (10 - 4) + (10 - 4) + 5 = 23; from separate sums: (25 - 8) * 4 = 68.
+    assert got["grand total", "profit summed per row vs separate sums"][0] == "23.00 vs 68.00"
+    assert got["regions", "Asia"][0].startswith("17.00 / 25.00 / ")
+    assert got["top ten", "P1"][0] == "30.00"
+
+
+def test_totals_need_a_column_to_group_by(spark):
+    with pytest.raises(ValueError):
+        quality.reconcile_totals(facts_df(spark, [fact(1)]), products_df(spark, [product()]), [])

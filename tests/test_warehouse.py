@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.plans import model, warehouse
-from starledger.schema import WIDE_COLUMNS
 from starledger.sources import customer_json, delivery_csv, writers
 from starledger.sources.tables import read_customers, read_facts, read_products, read_star, read_table
 
@@ -138,13 +137,39 @@ def test_snapshot_publish_and_incremental_refresh_equal_full_rebuild(spark, sf00
     since = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     target = str(tmp_path / "incremental")
     warehouse.build_initial_extract(facts, products, customers, target, since)
-    before = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "incremental").iterdir() if p.is_dir()}
+    before = writers.read_partitions(spark, target, wide.schema)
+    early = facts.where(F.col("loaded_at") < F.lit(since))
     years = warehouse.incremental_extract_refresh(facts, products, customers, target, since)
-    after = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "incremental").iterdir() if p.is_dir()}
-    for part, names in before.items():
-        if int(part.split("=")[1]) not in years:
-            assert after[part] == names, part
-    assert _multiset(warehouse.read_extract(spark, target, WIDE_COLUMNS)) == _multiset(wide)
+    after = writers.read_partitions(spark, target, wide.schema)
+    assert _multiset(after) == _multiset(wide)
+    # A reader that started before the refresh still gets the whole earlier extract.
+    assert _multiset(before) == _multiset(model.sales_enriched(early, products, customers))
+    kept = {f for f in before.inputFiles() if int(f.split("SaleYear=")[1].split("/")[0]) not in years}
+    assert kept == set(before.inputFiles()) & set(after.inputFiles())
+
+
+def test_rows_written_but_not_published_stay_unseen(spark, tmp_path):
+    root = str(tmp_path / "years")
+    rows = spark.createDataFrame([(1, 2023), (2, 2024), (3, None)], "id int, year int")
+    writers.publish_partitions(rows, root, "year")
+    later = spark.createDataFrame([(4, 2024)], rows.schema)
+    writers._write_version(later, root, ["year"])
+    assert _multiset(writers.read_partitions(spark, root, rows.schema)) == _multiset(rows)
+    writers.publish_partitions(later, root, "year")
+    got = writers.read_partitions(spark, root, rows.schema).collect()
+    assert sorted(r["id"] for r in got) == [1, 3, 4]
+
+
+def test_an_extract_without_rows(spark, tmp_path):
+    rows = spark.createDataFrame([], "id int, year int")
+    writers.publish_partitions(rows, str(tmp_path / "years"), "year")
+    assert writers.read_partitions(spark, str(tmp_path / "years"), rows.schema).count() == 0
+
+
+def test_a_text_like_the_null_mark_survives_the_csv_export(spark, tmp_path):
+    rows = spark.createDataFrame([("1", "\\N"), ("2", None), ("3", "\\\\N"), ("4", "a\\N"), ("5", "N")], "id string, city string")
+    writers.export_csv(rows, str(tmp_path / "csv"))
+    assert _multiset(writers.read_exported_csv(spark, str(tmp_path / "csv"), rows.columns)) == _multiset(rows)
 
 
 def test_export_customers_csv_round_trip(spark, sf001, tmp_path):
