@@ -3,9 +3,9 @@
 Addresses, phone and card numbers with a fixed form are found by regular
 expressions.  They are also the seeds of a bootstrap: the words in front of
 them are candidate patterns, other number-like words behind the same patterns
-are candidate instances, and a pattern and its instances vouch for each other
-over a few rounds.  Patterns that end with a high score then reveal
-identifiers that no expression describes.
+are candidate instances, whatever their form, and a pattern and its instances
+vouch for each other over a few rounds.  Patterns that end with a high score
+then reveal identifiers that no expression describes.
 
 Everything is a DataFrame operation.  Spark has no function for the positions
 of all matches, so each expression is run as "shortest gap, then match": the
@@ -42,8 +42,14 @@ PATTERNS = {
 }
 # A cheap test that a text can hold a kind at all.
 HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]"}
-# Words that may identify somebody: six characters or more, beginning with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9])[0-9][0-9A-Za-z@.()-]{5,}+"
+# What may identify somebody: digits in three or more groups, or a word with a digit or an @ in it, each
+# with or without an area code in front.  The word's first digit is looked for in its first 64 characters.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9])(?:\([0-9]{1,5}+\)\x20?(?=[0-9]))?"
+    r"(?:(?:[A-Z]{2})?[0-9]{2,5}+(?:[\x20-][0-9]{2,5}+(?![A-Za-z0-9])){2,}+"
+    r"|(?=[A-Za-z._%+()-]{0,64}+[0-9@])[A-Za-z0-9]++(?:[@._%+()-]++[A-Za-z0-9]++)*+)"
+)
+SHORTEST = 6
 SMALL_PART = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
 
@@ -104,40 +110,58 @@ def pattern_spans(text: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """Number-like words with the two words before them and their shape, digits as 9 and letters as a."""
-
-    def item(run: Column, start: Column, end: Column) -> Column:
-        words = F.regexp_extract(F.lower(F.substring(run["gap"], -60, 60)), r"(\S+)\s+(\S+)\s*$", 0)
-        shape = F.regexp_replace(F.regexp_replace(run["match"], "[0-9]", "9"), "[A-Za-z]", "a")
-        pattern = F.concat_ws(" ", F.regexp_replace(F.trim(words), r"\s+", " "), shape)
-        return F.when(
-            words != "",
-            F.struct(start.alias("start"), end.alias("end"), pattern.alias("pattern"), F.xxhash64(run["match"]).alias("instance")),
-        )
+    """Number-like words of ``SHORTEST`` characters or more, with the two words before them.
+
+    Words are runs of letters in lower case, read from the text since the last
+    number-like word.
+    """
+    runs = F.transform(
+        _runs(text, CANDIDATE),
+        lambda run: F.struct(
+            F.length(run["gap"]).alias("gap"),
+            F.length(run["match"]).alias("size"),
+            F.trim(F.regexp_replace(F.lower(run["gap"]), r"[^\p{L}\p{M}]+", " ")).alias("words"),
+            F.xxhash64(F.regexp_replace(F.lower(run["match"]), "[^0-9a-z]", "")).alias("instance"),
+        ),
+    )
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{PLACED}>").alias("kept"))
 
-    found = _placed(_runs(text, CANDIDATE), item, PLACED)
+    def step(acc: Column, run: Column) -> Column:
+        start = acc["at"] + run["gap"]
+        end = start + run["size"]
+        words = F.substring_index(run["words"], " ", -2)
+        one = F.struct(start.alias("start"), end.alias("end"), words.alias("pattern"), run["instance"].alias("instance"))
+        kept = F.when((run["size"] < SHORTEST) | ~words.contains(" "), acc["kept"]).otherwise(F.array_append(acc["kept"], one))
+        return F.struct(end.alias("at"), kept.alias("kept"))
+
+    found = F.aggregate(runs, begin, step, lambda acc: acc["kept"])
     return F.when(text.rlike(CANDIDATE), found).otherwise(F.array().cast(f"array<{PLACED}>"))
 
 
-def score_patterns(edges: DataFrame, rounds: int = 3) -> DataFrame:
-    """Scores of ``pattern`` from rows of ``pattern, instance, seed``, one for each pair.
+def trusted_patterns(edges: DataFrame, min_score: float, min_seeds: int, rounds: int = 3) -> DataFrame:
+    """The trusted ``pattern`` values among rows of ``pattern, instance, seed``, one for each pair.
 
     A seed instance is certain.  Another is as likely as its best pattern.  A
     pattern scores the mean of its instances, smoothed towards 0, so it needs
-    several to score high.  ``seeds`` counts its distinct seeds.
+    several to score high.  It is trusted from ``min_score`` on if at least
+    ``min_seeds`` of its instances are confirmed: seeds, or found behind another
+    trusted pattern too.
     """
-    scored = edges.withColumn("belief", F.col("seed").cast("double"))
-    for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(
-            (F.sum("belief") / (F.count("*") + 1)).alias("score"), F.sum(F.col("seed").cast("long")).alias("seeds")
-        )
-        beliefs = (
-            edges.join(patterns, "pattern").groupBy("instance").agg(F.max("score").alias("best"))
+    spark, path = edges.sparkSession, new_work_path(edges.sparkSession, "patterns")
+    scored = edges.select("pattern", F.col("seed").cast("double").alias("belief"), F.col("seed").alias("confirmed"))
+    for step in range(rounds + 1):
+        score, confirmed = F.sum("belief") / (F.count("*") + 1), F.sum(F.col("confirmed").cast("long"))
+        trusted = ((score >= min_score) & (confirmed >= min_seeds)).cast("long")
+        scored.groupBy("pattern").agg(score.alias("score"), trusted.alias("trusted")).write.parquet(f"{path}/{step}")
+        patterns = spark.read.parquet(f"{path}/{step}")
+        known = edges.join(patterns, "pattern")
+        beliefs = known.groupBy("instance").agg(F.max("score").alias("best"), F.sum("trusted").alias("vouching"))
+        scored = known.join(beliefs, "instance").select(
+            "pattern",
+            F.when(F.col("seed"), 1.0).otherwise(F.col("best")).alias("belief"),
+            (F.col("seed") | (F.col("vouching") > F.col("trusted"))).alias("confirmed"),
         )
-        scored = edges.join(beliefs, "instance").withColumn("belief", F.when(F.col("seed"), 1.0).otherwise(F.col("best")))
-    return scored.groupBy("pattern").agg(
-        (F.sum("belief") / (F.count("*") + 1)).alias("score"), F.sum(F.col("seed").cast("long")).alias("seeds")
-    )
+    return patterns.where("trusted = 1").select("pattern")
 
 
 def personal_data(docs: DataFrame, min_score: float = 0.8, min_seeds: int = 5, rounds: int = 3) -> DataFrame:
@@ -160,12 +184,10 @@ def personal_data(docs: DataFrame, min_score: float = 0.8, min_seeds: int = 5, r
     seen = found.select("row", "found", F.explode("candidates").alias("c")).select("row", "c.*", overlap.alias("seed"))
     edges = seen.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
     edges.write.mode("overwrite").parquet(f"{path}/edges")
-    trusted = score_patterns(spark.read.parquet(f"{path}/edges"), rounds).where(
-        (F.col("score") >= min_score) & (F.col("seeds") >= min_seeds)
-    )
+    trusted = trusted_patterns(spark.read.parquet(f"{path}/edges"), min_score, min_seeds, rounds)
     revealed = (
         seen.where(~F.col("seed"))
-        .join(trusted.select("pattern"), "pattern")
+        .join(trusted, "pattern")
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("rank"), "end")).alias("revealed"))
     )
