@@ -112,8 +112,9 @@ def pattern_spans(text: Column) -> Column:
 def _candidates(text: Column) -> Column:
     """Number-like words of ``SHORTEST`` characters or more, with the two words before them.
 
-    Words are runs of letters in lower case, read from the text since the last
-    number-like word.
+    Words are runs of letters in lower case.  Numbers and punctuation between
+    them are passed over, so all numbers of a list stand behind the words that
+    introduce it.  ``^`` stands for the start of the text.
     """
     runs = F.transform(
         _runs(text, CANDIDATE),
@@ -124,15 +125,15 @@ def _candidates(text: Column) -> Column:
             F.xxhash64(F.regexp_replace(F.lower(run["match"]), "[^0-9a-z]", "")).alias("instance"),
         ),
     )
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{PLACED}>").alias("kept"))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("^").alias("words"), F.array().cast(f"array<{PLACED}>").alias("kept"))
 
     def step(acc: Column, run: Column) -> Column:
         start = acc["at"] + run["gap"]
         end = start + run["size"]
-        words = F.substring_index(run["words"], " ", -2)
+        words = F.substring_index(F.trim(F.concat_ws(" ", acc["words"], run["words"])), " ", -2)
         one = F.struct(start.alias("start"), end.alias("end"), words.alias("pattern"), run["instance"].alias("instance"))
-        kept = F.when((run["size"] < SHORTEST) | ~words.contains(" "), acc["kept"]).otherwise(F.array_append(acc["kept"], one))
-        return F.struct(end.alias("at"), kept.alias("kept"))
+        kept = F.when(run["size"] < SHORTEST, acc["kept"]).otherwise(F.array_append(acc["kept"], one))
+        return F.struct(end.alias("at"), words.alias("words"), kept.alias("kept"))
 
     found = F.aggregate(runs, begin, step, lambda acc: acc["kept"])
     return F.when(text.rlike(CANDIDATE), found).otherwise(F.array().cast(f"array<{PLACED}>"))
