@@ -1,7 +1,8 @@
 """Searching a table of vectors with a stated set of queries, block against block.
 
-Vectors are packed into blocks of bounded size where they are read.  Every
-block of queries is paired with every candidate block's number and joined with
+Vectors are packed into blocks of bounded size and one vector length where they
+are read.  Every block of queries is paired with the number of every candidate
+block of the same length and joined with
 the block by that number, so no task or broadcast holds more than one block of
 each, however large either side grows.  A search function returns the best
 candidates of one block for each query; a ranking over those gives the result.
@@ -10,9 +11,11 @@ candidates of one block for each query; a ranking over those gives the result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,28 +28,35 @@ QUERIES = 1024
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, embedding`` of rows that can be searched.
 
-    Left out are null ids, null or empty vectors, those with null or non-finite
-    components, and those whose length isn't the table's commonest.
+    Left out are null ids, null or empty vectors, and those with null or
+    non-finite components.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select("vec_id", "embedding")
-    common = rows.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    return rows.where(F.size("embedding") == (common["d"] if common else 0))
+    return vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select("vec_id", "embedding")
 
 
 def pack_blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """``ids, values`` with up to ``rows`` vectors each, packed as int64 and float64, without a shuffle."""
+    """``ids, values`` with up to ``rows`` vectors of one length each, packed as int64 and float64, without a shuffle.
+
+    A task holds fewer than ``4 * rows`` vectors between batches, of however many lengths.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in [*batches, None]:
-            if batch is not None and batch.num_rows:
-                values = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype("<f8")
-                kept.append((batch.column(0).to_numpy(zero_copy_only=False), values.reshape(batch.num_rows, -1)))
-            held = sum(len(ids) for ids, _ in kept)
-            if kept and (batch is None or held >= rows):
-                ids, values = (np.concatenate(part) for part in zip(*kept, strict=True))
-                full = held if batch is None else held - held % rows
+        kept: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                lengths = pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False)
+                for length in np.unique(lengths).tolist():
+                    part = batch.filter(pa.array(lengths == length))
+                    values = part.column(1).flatten().to_numpy(zero_copy_only=False).astype("<f8")
+                    kept.setdefault(length, []).append((part.column(0).to_numpy(zero_copy_only=False), values.reshape(-1, length)))
+            sizes = {length: sum(len(ids) for ids, _ in parts) for length, parts in kept.items()}
+            everything = batch is None or sum(held % rows for held in sizes.values()) >= 4 * rows
+            for length, held in sizes.items():
+                if not everything and held < rows:
+                    continue
+                ids, values = (np.concatenate(part) for part in zip(*kept.pop(length), strict=True))
+                full = held if everything else held - held % rows
                 cuts = range(0, full, rows)
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -54,7 +64,8 @@ def pack_blocks(vectors: DataFrame, rows: int) -> DataFrame:
                         "values": [values[a : min(a + rows, full)].tobytes() for a in cuts],
                     }
                 )
-                kept = [(ids[full:], values[full:])] if full < held else []
+                if full < held:
+                    kept[length] = [(ids[full:], values[full:])]
 
     return vectors.mapInArrow(pack, "ids binary, values binary")
 
@@ -72,15 +83,20 @@ def block_search(index: DataFrame, queries: DataFrame, search: Search, k: int, s
 
     ``index`` has one row for each block of candidates.  ``search`` gets such a
     row and one block of queries, and yields each query's id with the ids and
-    scores of its best candidates there.  Of queries that share an id one is asked.
+    scores of its best candidates there.  Queries meet candidates of their own
+    length.  Of queries that share an id one is asked.
     """
+    dimensions = F.expr("length(values) div length(ids)")
     spark, path = index.sparkSession, new_work_path(index.sparkSession, "vector-index")
-    numbered = index.withColumn("block", F.monotonically_increasing_id())
+    numbered = index.withColumn("block", F.monotonically_increasing_id()).withColumn("dimensions", dimensions)
     numbered.write.mode("overwrite").parquet(f"{path}/index")
     index = spark.read.parquet(f"{path}/index")
     asked = pack_blocks(queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), QUERIES)
-    everywhere = asked.toDF("query_ids", "query_values").crossJoin(index.select(F.col("block").alias("at")))
-    pairs = everywhere.join(index, F.col("at") == F.col("block"))
+    asked = asked.select(F.col("ids").alias("query_ids"), F.col("values").alias("query_values"), dimensions.alias("asked_dimensions"))
+    # As a range: an equality would send all pairs of one length to one task.
+    alike = F.col("asked_dimensions").between(F.col("at_dimensions"), F.col("at_dimensions"))
+    everywhere = asked.join(index.select(F.col("block").alias("at"), F.col("dimensions").alias("at_dimensions")), alike)
+    pairs = everywhere.drop("asked_dimensions", "at_dimensions").join(index.drop("dimensions"), F.col("at") == F.col("block"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

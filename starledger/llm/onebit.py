@@ -48,7 +48,7 @@ def estimate(queries: np.ndarray, bits: np.ndarray, length: np.ndarray, align: n
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query ``k`` vectors of large inner product.
 
-    Both tables have ``vec_id`` and ``embedding``.  Every vector is indexed and
+    Both tables have ``vec_id`` and ``embedding``; vectors of equal length are compared.  Every vector is indexed and
     none is trained on.  Scores are exact; a true neighbour is missed only where
     its estimate errs by more than its bound.  Vectors that are null, zero or
     hold null or non-finite components take no part.

@@ -72,7 +72,7 @@ def index_vectors(vectors: DataFrame, rows: int = CANDIDATES) -> DataFrame:
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` largest inner products over all other vectors.
 
-    Both tables have ``vec_id`` and ``embedding``.  Scores are doubles; integer
+    Both tables have ``vec_id`` and ``embedding``; vectors of equal length are compared.  Scores are doubles; integer
     components give exact scores up to 2**53.  Vectors that are null, empty or
     hold null or non-finite components take no part.
     """

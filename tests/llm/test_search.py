@@ -65,6 +65,24 @@ def test_fewer_candidates_than_asked_for(spark):
     assert found(onebit.nearest(vectors, vectors, 5)) == {0: [(1, 4.0)], 1: [(0, 4.0)]}
 
 
+@pytest.mark.parametrize("search", [vafile.exact_top_k, onebit.nearest])
+def test_vectors_meet_those_of_their_own_length(spark, search):
+    rows = [(10 * d + i, [float(i + 1)] * d, "x") for d in range(1, 8) for i in range(2 + d % 2)]
+    vectors = spark.createDataFrame(rows, SCHEMA).repartition(2)
+    expected = {}
+    for q, query, _ in rows:
+        scores = [(i, sum(a * b for a, b in zip(query, v, strict=True))) for i, v, _ in rows if len(v) == len(query) and i != q]
+        expected[q] = sorted(scores, key=lambda s: -s[1])
+    assert found(search(vectors, vectors, 5)) == expected
+
+
+def test_blocks_stay_small_with_many_lengths(spark):
+    rows = [(i, [1.0] * (1 + i % 40), "x") for i in range(2000)]
+    blocks = grid.pack_blocks(grid.usable_vectors(spark.createDataFrame(rows, SCHEMA)), 3).collect()
+    assert sorted(i for b in blocks for i in grid.unpack_block(b["ids"], b["values"])[0].tolist()) == list(range(2000))
+    assert all(len(b["ids"]) <= 24 and len(b["values"]) % len(b["ids"]) == 0 for b in blocks)
+
+
 @pytest.mark.parametrize("search", [vafile.exact_top_k, onebit.nearest])
 def test_empty_tables(spark, search):
     empty = spark.createDataFrame([], SCHEMA)
