@@ -26,7 +26,7 @@ from starledger.llm.sampling import bounded_sample, held_out
 
 UNKNOWN = "und"
 HIDDEN = 12
-# Longer words are read in pieces of this many bytes, each from a fresh state.
+# Longer words are read in pieces of at most this many bytes, each from a fresh state.
 WORD_BYTES = 24
 WORDS_AT_ONCE = 8192
 CACHED_WORDS = 1_000_000
@@ -47,6 +47,18 @@ def _padded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grid, mask
 
 
+def pieces(word: bytes) -> list[bytes]:
+    """A UTF-8 word in pieces of at most ``WORD_BYTES`` bytes, cut between characters."""
+    found, at = [], 0
+    while len(word) - at > WORD_BYTES:
+        end = at + WORD_BYTES
+        while word[end] & 0xC0 == 0x80:
+            end -= 1
+        found.append(word[at:end])
+        at = end
+    return [*found, word[at:]]
+
+
 @dataclass
 class ByteReader:
     """One direction: update gate z, reset gate r and candidate n over a byte's input weights."""
@@ -151,10 +163,9 @@ class LanguageModel:
     def word_sums(self, words: list[bytes]) -> np.ndarray:
         """For each word, the probabilities summed over its positions."""
         sums = np.zeros((len(words), len(self.languages)), np.float32)
-        pieces = [(i, w[a : a + WORD_BYTES]) for i, w in enumerate(words) for a in range(0, len(w), WORD_BYTES)]
-        pieces.sort(key=lambda p: len(p[1]))
-        for at in range(0, len(pieces), WORDS_AT_ONCE):
-            part = pieces[at : at + WORDS_AT_ONCE]
+        parts = sorted(((i, piece) for i, w in enumerate(words) for piece in pieces(w)), key=lambda p: len(p[1]))
+        for at in range(0, len(parts), WORDS_AT_ONCE):
+            part = parts[at : at + WORDS_AT_ONCE]
             grid, mask = _padded([w for _, w in part])
             chance, _ = self.positions(grid, mask)
             np.add.at(sums, [i for i, _ in part], (chance * mask[:, :, None]).sum(1))
@@ -164,7 +175,8 @@ class LanguageModel:
 def train(examples: list[tuple[str, str]], steps: int = 500, batch: int = 512, rate: float = 0.02, seed: int = 0):
     """A model fitted to (text, language) pairs by Adam; None without examples."""
     languages = sorted({language for _, language in examples})
-    pairs = [(w[:WORD_BYTES], languages.index(lang)) for text, lang in examples for w in text.encode("utf-8").split()]
+    number = {language: k for k, language in enumerate(languages)}
+    pairs = [(piece, number[lang]) for text, lang in examples for w in text.encode("utf-8").split() for piece in pieces(w)]
     if not pairs:
         return None
     model = LanguageModel.random(languages, seed=seed)

@@ -35,6 +35,19 @@ def test_language_of_documents_left_out_of_the_fit(spark, sf001):
     assert result[3]["lang_pred"] in model.languages and 0 <= result[3]["score"] <= 1
 
 
+def test_scripts_without_spaces_are_learned_beyond_their_opening():
+    # Made-up passages: both languages open alike and differ only after that.
+    rng = np.random.default_rng(3)
+    letters = {"ja": "のにはをたがでてとしれさある", "zh": "的一是不了人我在有他这中大来"}
+    passage = lambda lang: "二〇二四年度報告" + "".join(rng.choice(list(letters[lang]), 60))
+    model = language.train([(passage(lang), lang) for lang in letters for _ in range(40)], steps=150)
+    unseen = [(passage(lang), lang) for lang in letters for _ in range(20)]
+    assert [lang for lang, _ in language.predict(model, [text for text, _ in unseen])] == [lang for _, lang in unseen]
+    word = "aé漢😀" * 30
+    cut = language.pieces(word.encode())
+    assert "".join(piece.decode() for piece in cut) == word and max(map(len, cut)) <= language.WORD_BYTES
+
+
 def test_no_labels_give_no_language(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     model = language.fit_language_model(docs)
