@@ -14,6 +14,7 @@ bounded sample of labelled rows.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,7 +32,7 @@ WORD_BYTES = 24
 WORDS_AT_ONCE = 8192
 CACHED_WORDS = 1_000_000
 SAMPLE_PER_LANGUAGE = 250
-SAMPLE_CHARS = 600
+PIECES_PER_TEXT = 120
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -195,17 +196,33 @@ def train(examples: list[tuple[str, str]], steps: int = 500, batch: int = 512, r
     return model
 
 
+def drawn_pieces(text: str, count: int, seed: int = 0) -> str:
+    """At most ``count`` pieces of words from all over a text, joined by spaces; the same ones each time."""
+    raw = text.encode("utf-8")
+    found = [piece for word in raw.split() for piece in pieces(word)]
+    if len(found) > count:
+        chosen = np.random.default_rng([seed, zlib.crc32(raw)]).choice(len(found), count, replace=False)
+        found = [found[i] for i in np.sort(chosen)]
+    return b" ".join(found).decode("utf-8")
+
+
 def fit_language_model(
-    docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, chars: int = SAMPLE_CHARS, seed: int = 0
+    docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, per_text: int = PIECES_PER_TEXT, seed: int = 0
 ) -> LanguageModel | None:
-    """Fit on at most ``per_language`` passages of ``chars`` characters for each language.
+    """Fit on at most ``per_language`` texts of each language, and ``per_text`` pieces from all over each.
 
     Rows kept out by ``held_out``, and rows without text or language, are never
     read for it.  None if no row is left.
     """
     usable = docs.where(~held_out(F.col("doc_id")) & F.col("text").isNotNull())
-    rows = bounded_sample(usable.select("doc_id", "lang", F.substring("text", 1, chars).alias("text")), "doc_id", "lang", per_language, seed)
-    return train([(r["text"], r["lang"]) for r in rows.orderBy("doc_id", "text").collect()], seed=seed)
+    rows = bounded_sample(usable.select("doc_id", "lang", "text"), "doc_id", "lang", per_language, seed)
+
+    @F.pandas_udf("string")
+    def drawn(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: drawn_pieces(text, per_text, seed))
+
+    learned = rows.select("doc_id", "lang", drawn("text").alias("text")).orderBy("doc_id", "text")
+    return train([(r["text"], r["lang"]) for r in learned.collect()], seed=seed)
 
 
 # Words read so far by the model named first, kept between the batches and tasks of one Python process.

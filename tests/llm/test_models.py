@@ -48,6 +48,17 @@ def test_scripts_without_spaces_are_learned_beyond_their_opening():
     assert "".join(piece.decode() for piece in cut) == word and max(map(len, cut)) <= language.WORD_BYTES
 
 
+def test_texts_are_learned_beyond_a_common_notice(spark):
+    # Made-up documents: an English notice of 700 characters opens every one.
+    rng = np.random.default_rng(4)
+    notice = ("This notice applies to all readers of the page. " * 15)[:700]
+    words = {"de": "und nicht werden zwischen über möglich".split(), "fi": "että hän kuitenkin tämä yksi mukaan".split()}
+    body = lambda lang: " ".join(rng.choice(words[lang], 200))
+    rows = [(i, f"{notice} {body(lang)}", lang) for i, lang in enumerate(["de", "fi"] * 40)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [lang for lang, _ in language.predict(model, [body("de"), body("fi")])] == ["de", "fi"]
+
+
 def test_no_labels_give_no_language(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     model = language.fit_language_model(docs)
