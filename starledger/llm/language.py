@@ -29,8 +29,9 @@ UNKNOWN = "und"
 HIDDEN = 12
 # Longer words are read in pieces of at most this many bytes, each from a fresh state.
 WORD_BYTES = 24
-WORDS_AT_ONCE = 8192
-CACHED_WORDS = 1_000_000
+# Probabilities held at once while reading words, and kept for words already read.
+READ_AT_ONCE = 800_000
+CACHED = 5_000_000
 SAMPLE_PER_LANGUAGE = 250
 PIECES_PER_TEXT = 120
 
@@ -165,8 +166,9 @@ class LanguageModel:
         """For each word, the probabilities summed over its positions."""
         sums = np.zeros((len(words), len(self.languages)), np.float32)
         parts = sorted(((i, piece) for i, w in enumerate(words) for piece in pieces(w)), key=lambda p: len(p[1]))
-        for at in range(0, len(parts), WORDS_AT_ONCE):
-            part = parts[at : at + WORDS_AT_ONCE]
+        together = max(1, READ_AT_ONCE // (WORD_BYTES * len(self.languages)))
+        for at in range(0, len(parts), together):
+            part = parts[at : at + together]
             grid, mask = _padded([w for _, w in part])
             chance, _ = self.positions(grid, mask)
             np.add.at(sums, [i for i, _ in part], (chance * mask[:, :, None]).sum(1))
@@ -231,7 +233,7 @@ _known: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
 
 def _word_table(model: LanguageModel, texts: list[bytes]) -> tuple[dict[bytes, int], np.ndarray]:
     """Row numbers of all words in ``texts`` in a table of summed probabilities and byte counts."""
-    if model.name not in _known or len(_known[model.name][0]) > CACHED_WORDS:
+    if model.name not in _known or len(_known[model.name][0]) * (len(model.languages) + 1) > CACHED:
         _known.clear()
         _known[model.name] = ({}, [np.zeros((0, len(model.languages) + 1), np.float32)])
     rows, table = _known[model.name]

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LABELS = 200
-
 
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that no model is fitted on; false for a null id."""
@@ -20,21 +18,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: str, label: str, per_label: int, seed: int = 0) -> DataFrame:
-    """At most ``per_label`` rows of each of the ``MAX_LABELS`` commonest labels, chosen by hashed key.
+    """At most ``per_label`` rows of each label, chosen by hashed key.
 
     Rows with a null label are left out.  An empty input gives an empty sample.
     """
-    counts = (
-        rows.where(F.col(label).isNotNull())
-        .groupBy(label)
-        .count()
-        .orderBy(F.desc("count"), F.col(label))
-        .limit(MAX_LABELS)
-        .collect()
-    )
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("_count"))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
-    thinned = F.lit(False)
-    for value, n in counts:
-        thinned = thinned | ((F.col(label) == value) & (draw < min(1.0, (2.0 * per_label + 20) / n)))
+    thinned = rows.join(F.broadcast(counts), label).where(draw < (2.0 * per_label + 20) / F.col("_count")).select(*rows.columns)
     rank = Window.partitionBy(label).orderBy(draw, F.col(key))
-    return rows.where(thinned).withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= per_label).drop("_rank")
+    return thinned.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= per_label).drop("_rank")

@@ -93,6 +93,12 @@ def test_model_without_labels_scores_low(spark):
     assert docs.select(toxicity.toxicity_score(F.col("text"), model)).first()[0] < 0.3
 
 
+def test_every_label_is_sampled(spark):
+    rows = spark.range(3000).withColumn("label", F.concat(F.lit("x-"), F.col("id") % 700))
+    sample = bounded_sample(rows, "id", "label", 2).groupBy("label").count().collect()
+    assert len(sample) == 700 and {r["count"] for r in sample} == {2}
+
+
 def test_samples_are_bounded_and_repeatable(spark):
     rows = spark.range(5000).withColumn("label", F.when(F.col("id") % 100 == 0, "rare").when(F.col("id") % 7 == 0, None).otherwise("common"))
     sample = {(r["id"], r["label"]) for r in bounded_sample(rows, "id", "label", 30).collect()}
