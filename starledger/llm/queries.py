@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm import bpe, language, mixing, ngram_join, onebit, pii, secret_scan, toxicity, vafile, vbyte
+from starledger.llm import bpe, language, mixing, ngram_join, onebit, packing, pii, secret_scan, toxicity, vafile, vbyte
 from starledger.llm.batches import bound_batches
 from starledger.llm.sampling import held_out
 from starledger.llm.spans import count_of, joined, of_kinds
@@ -79,12 +80,14 @@ def token_files(spark: SparkSession, base: str, tokenizer_path: str | None = Non
     return stored.select("doc_id", "start", "n_tokens", _crc32(F.col("ids")).alias("ids_crc32"))
 
 
-def _crc32(value: Column) -> Column:
+def _crc32(ids: Column, kind: str = "<u4") -> Column:
+    """CRC-32 of packed ids of type ``kind``, taken as little-endian unsigned 32-bit integers."""
+
     @F.pandas_udf("long")
     def crc(values: pd.Series) -> pd.Series:
-        return values.map(zlib.crc32).astype("int64")
+        return values.map(lambda packed: zlib.crc32(np.frombuffer(packed, kind).astype("<u4"))).astype("int64")
 
-    return crc(value)
+    return crc(ids)
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -112,3 +115,11 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """20 near neighbours of every twentieth vector."""
     vectors = _table(spark, base, "embeddings")
     return onebit.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def packed_documents(spark: SparkSession, base: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 4,096 tokens."""
+    tokenizer = vbyte.read_tokenizer(spark, tokenizer_path or packing.default_tokenizer_path())
+    packed = packing.pack_documents(_table(spark, base, "documents"), tokenizer)
+    crc = _crc32(F.col("ids"), packing.encoder(tokenizer).id_type).alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", crc, "sequence_id", "offset")
