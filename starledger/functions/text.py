@@ -30,12 +30,6 @@ def collation_key(value: str | Column) -> Column:
     return F.collate(guarded, "UNICODE_CI_AI")
 
 
-def fits(value: str | Column, max_chars: int) -> Column:
-    """NULL or at most ``max_chars`` characters."""
-    c = F.col(value) if isinstance(value, str) else value
-    return c.isNull() | (F.char_length(c) <= max_chars)
-
-
 def collate_keys(df, columns):
     """``df`` with each of ``columns`` compared ignoring case and accents from here on.
 

@@ -398,11 +398,9 @@ def merge_transaction_deliveries(spark: SparkSession, base: str) -> DataFrame:
     root = new_work_path(spark, "merged_facts")
     # Parse the deliveries once: the stored split is both the quarantine
     # table (status=quarantined) and the input of the merge.
-    checked = delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS)
-    status = F.when(F.col("valid"), "loaded").otherwise("quarantined")
     split = new_work_path(spark, "delivery_split")
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(split)
-    stored = spark.read.parquet(split)
+    delivery_csv.write_split(delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS), split)
+    stored = delivery_csv.read_split(spark, split, delivery_csv.TRANSACTION_FIELDS, "loaded")
     merged = warehouse.merge_transaction_deliveries(read_facts(spark, base), lines, checked=stored)
     version = writers.publish_snapshot(merged, root)
     return writers.read_snapshot(spark, root, version).select(*merged.columns)

@@ -238,8 +238,3 @@ def late_arrival_profile(facts: DataFrame, late_after_days: int = 7) -> DataFram
         F.max(delay).alias("MaxDelayDays"),
     )
     return per_month.withColumn("LateShare", F.col("LateRows").cast("double") / F.col("Rows").cast("double"))
-
-
-def profit_by(facts: DataFrame, products: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Profit of the fact-product join per group of fact columns."""
-    return join_products(facts, products).groupBy(*by).agg(_fact_profit().alias("Profit"))

@@ -252,6 +252,22 @@ def delivery_file_audit(lines: DataFrame, rules: list[FieldRule] = TRANSACTION_F
     )
 
 
+SQL_TYPES = {"bigint": "bigint", "int": "int", "date": "date", "money": "decimal(10,2)", "text": "string"}
+
+
+def write_split(checked: DataFrame, target: str) -> None:
+    """Store checked lines, replacing ``target``, in one folder for loaded rows and one for quarantined lines."""
+    status = F.when(F.col("valid"), "loaded").otherwise("quarantined")
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(target)
+
+
+def read_split(spark: SparkSession, target: str, rules: list[FieldRule], status: str) -> DataFrame:
+    """Checked lines of one ``status`` stored by ``write_split``; the schema is stated, as there may be no line at all."""
+    fields = ", ".join(f"{r.name} {SQL_TYPES[r.kind]}" for r in rules)
+    schema = f"file_name string, received_at timestamp, line_no int, line string, {fields}, violations array<string>, valid boolean, status string"
+    return spark.read.schema(schema).parquet(target).where(F.col("status") == status)
+
+
 def ingest_csv_deliveries(spark: SparkSession, landing: str, target: str, rules: list[FieldRule]) -> DataFrame:
     """Load every CSV delivery under ``landing`` into ``target``; returns the typed rows read back.
 
@@ -260,19 +276,15 @@ def ingest_csv_deliveries(spark: SparkSession, landing: str, target: str, rules:
     the invalid lines with file, line number and reasons (see
     ``read_quarantine``).  Re-running replaces the target.
     """
-    checked = check_lines(read_delivery_files(spark, landing), rules)
-    status = F.when(F.col("valid"), "loaded").otherwise("quarantined")
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(target)
+    write_split(check_lines(read_delivery_files(spark, landing), rules), target)
     return read_loaded(spark, target, rules)
 
 
 def read_loaded(spark: SparkSession, target: str, rules: list[FieldRule]) -> DataFrame:
     """Typed rows of a target written by ``ingest_csv_deliveries``."""
-    stored = spark.read.parquet(target).where(F.col("status") == "loaded")
-    return stored.select(*[r.name for r in rules], "file_name", "line_no")
+    return read_split(spark, target, rules, "loaded").select(*[r.name for r in rules], "file_name", "line_no")
 
 
-def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, target: str, rules: list[FieldRule] = TRANSACTION_FIELDS) -> DataFrame:
     """Quarantined lines of a target written by ``ingest_csv_deliveries``."""
-    stored = spark.read.parquet(target).where(F.col("status") == "quarantined")
-    return stored.select("file_name", "line_no", "line", "violations")
+    return read_split(spark, target, rules, "quarantined").select("file_name", "line_no", "line", "violations")
