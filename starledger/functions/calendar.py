@@ -56,3 +56,13 @@ def period_start(date: str | Column, granularity: str | None) -> Column:
     The unit is resolved in Python, so the plan holds one constant ``trunc``.
     """
     return F.trunc(_c(date), period_unit(granularity))
+
+
+def utc_date(moment: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(moment)) / 86_400).cast("int"))
+
+
+def utc_midnight(date: str | Column) -> Column:
+    """The moment at which ``date`` begins in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(_c(date)).cast("long") * 86_400)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import orphans
-from starledger.plans import approx, dashboard, model, quality, reports, warehouse
+from starledger.plans import approx, dashboard, history, model, quality, refresh, reports, warehouse
 from starledger.session import new_work_path
 from starledger.sources import customer_json, delivery_csv, writers
 from starledger.sources.tables import read_customers, read_facts, read_products, read_star, read_table, table_path
@@ -469,6 +469,73 @@ def validation_report(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.validation_report(*read_star(spark, base))
 
 
+# ---- releases ----------------------------------------------------------------
+
+
+def _star(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return dict(zip(refresh.STAR, read_star(spark, base), strict=True))
+
+
+def refresh_warehouse(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The wide sales table, one row per transaction, published with the star schema after all deliveries."""
+    deliveries = [read_table(spark, base, name) for name in ("transaction_files", "product_files", "customer_json_files")]
+    return refresh.refresh_warehouse(spark, root or new_work_path(spark, "warehouse"), _star(spark, base), *deliveries)
+
+
+def accept_load(spark: SparkSession, base: str, root: str | None = None, expected: dict | None = None) -> DataFrame:
+    """Checks that decide whether a load is published: expected and actual figures, PASS or FAIL."""
+    return refresh.publish_accepted(spark, root or new_work_path(spark, "accepted"), _star(spark, base), expected)
+
+
+def standardize_labels(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Facts with misspelt regions and channels corrected; customers with corrected segments are stored beside them."""
+    target = root or new_work_path(spark, "standard_labels")
+    return refresh.standardize_labels(spark, target, read_facts(spark, base), read_customers(spark, base))["transaction_facts"]
+
+
+def date_range_kpis(
+    spark: SparkSession,
+    base: str,
+    from_date: dt.date = dt.date(2023, 11, 15),
+    to_date: dt.date = dt.date(2024, 2, 12),
+    extract: str | None = None,
+) -> DataFrame:
+    """The four KPIs of a date range and of the equally long range before it, read from a stored extract.
+
+    ``extract`` names one published by ``refresh_sales_extract``; without it a new one is made.
+    """
+    wide = _wide(spark, base)
+    if extract is None:
+        extract = new_work_path(spark, "sales_extract")
+        warehouse.refresh_sales_extract(wide, extract)
+    first, _ = dashboard.previous_range(from_date, to_date)
+    return dashboard.date_range_kpis(warehouse.extract_between(spark, extract, wide.schema, first, to_date), from_date, to_date)
+
+
+# ---- sales over time ---------------------------------------------------------
+
+
+def profit_at_cost_in_force(spark: SparkSession, base: str) -> DataFrame:
+    """Profit per quarter at the cost on the sale date and at today's cost."""
+    return history.profit_at_cost_in_force(read_facts(spark, base), read_products(spark, base), read_table(spark, base, "product_files"))
+
+
+def sales_restatement(spark: SparkSession, base: str, close_days: int = 7) -> DataFrame:
+    """Sales per month as known at its close and as known now."""
+    return history.sales_restatement(read_facts(spark, base), close_days)
+
+
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Customers and sales per quarter of first purchase and quarters since."""
+    return history.customer_retention(read_facts(spark, base))
+
+
+def customer_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each customer with the time it was valid, written and read back."""
+    found = history.customer_history(read_customers(spark, base), read_table(spark, base, "customer_json_files"))
+    return writers.replace_table(found, new_work_path(spark, "customer_history"))
+
+
 # ---- approximate profiles --------------------------------------------------
 
 

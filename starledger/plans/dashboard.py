@@ -102,6 +102,35 @@ def kpi_summary(wide: DataFrame) -> DataFrame:
     )
 
 
+def previous_range(first: dt.date, last: dt.date) -> tuple[dt.date, dt.date]:
+    """The equally long date range that ends the day before ``first``."""
+    if last < first:
+        raise ValueError("the range must not end before it begins")
+    before = first - dt.timedelta(days=1)
+    return before - (last - first), before
+
+
+def date_range_kpis(wide: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The four KPIs of a sale date range and of the equally long range before it; NULL for a range without rows.
+
+    The two ranges touch, so one pass over the rows between them gives both.
+    """
+    ranges = [("current", first, last), ("previous", *previous_range(first, last))]
+    spans = wide.sparkSession.createDataFrame(ranges, "Span string, FromDate date, ToDate date")
+    span = F.when(F.col("SaleDate") >= F.lit(first), "current").otherwise("previous").alias("Span")
+    between = wide.where(F.col("SaleDate").between(F.lit(ranges[1][1]), F.lit(last)))
+    g = between.groupBy(span).agg(_gross(), _profit(), _orders())
+    return spans.join(g, "Span", "left").select(
+        "Span",
+        "FromDate",
+        "ToDate",
+        "GrossSales",
+        "Profit",
+        margin_pct().alias("MarginPct"),
+        per_count("GrossSales", "__orders").alias("AvgOrderValue"),
+    )
+
+
 def kpi_sparklines(wide: DataFrame, granularity: str | None = "Month") -> DataFrame:
     """The four KPIs per period (monthly by default)."""
     g = wide.groupBy(period_start("SaleDate", granularity).alias("Period")).agg(_gross(), _profit(), _orders())

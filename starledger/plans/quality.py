@@ -299,3 +299,82 @@ def column_statistics(df: DataFrame, table: str) -> DataFrame:
     return merged.select(
         F.lit(table).alias("table_name"), "column_name", "row_count", "null_count", "distinct_count", "max_length"
     )
+
+
+# What a load is expected to hold, by check: the figures of the standard
+# 5,000-transaction load.  Pass the figures of the load being checked.
+EXPECTED_LOAD = {
+    "transactions": 5000,
+    "products": 20,
+    "customers": 120,
+    "earliest_date": "2020-01-01",
+    "latest_date": "2025-12-31",
+    "quarters_in_band": 24,
+    "regions": 3,
+    "channels": 3,
+    "segments": 3,
+    "countries": 6,
+    "unmatched_products": 0,
+    "unmatched_customers": 0,
+    "repeated_keys": 0,
+}
+
+
+def load_checks(
+    facts: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    expected: dict[str, int | str] | None = None,
+    quarter_band: tuple[int, int] = DEFAULT_QUARTER_BAND,
+) -> DataFrame:
+    """One row per check of a load: CheckName, Expected, Actual (both as text) and Result, PASS when they are equal.
+
+    ``expected`` replaces single figures of ``EXPECTED_LOAD``.  The facts are
+    first counted by quarter, region and channel, and those few rows answer all
+    checks of counts, dates, quarters and labels.
+    """
+    wanted = {**EXPECTED_LOAD, **(expected or {})}
+    if unknown := set(wanted) - set(EXPECTED_LOAD):
+        raise ValueError(f"no such check: {', '.join(sorted(unknown))}")
+    quarter = F.trunc("sale_date", "quarter").alias("quarter")
+    counted = facts.groupBy(quarter, "region", "sales_channel").agg(
+        F.count(F.lit(1)).alias("n"), F.min("sale_date").alias("first"), F.max("sale_date").alias("last")
+    )
+    by_quarter = counted.groupBy("quarter").agg(F.sum("n").alias("n"))
+
+    def found(df: DataFrame, **figures: Column) -> DataFrame:
+        row = df.agg(*[value.cast("string").alias(name) for name, value in figures.items()])
+        pairs = [F.struct(F.lit(name).alias("CheckName"), F.col(name).alias("Actual")) for name in figures]
+        return row.select(F.inline(F.array(*pairs)))
+
+    def unmatched(dim: DataFrame, key: str) -> DataFrame:
+        return found(orphan_keys(facts, dim, key), **{f"unmatched_{key[:-3]}s": F.coalesce(F.sum("__rows"), F.lit(0))})
+
+    repeated = duplicate_keys(
+        {
+            "transaction_facts": (facts, "transaction_id"),
+            "product_catalog": (products, "product_id"),
+            "customer_profiles": (customers, "customer_id"),
+        }
+    )
+    parts = [
+        found(
+            counted,
+            transactions=F.coalesce(F.sum("n"), F.lit(0)),
+            earliest_date=F.min("first"),
+            latest_date=F.max("last"),
+            regions=F.count_distinct("region"),
+            channels=F.count_distinct("sales_channel"),
+        ),
+        found(by_quarter, quarters_in_band=F.count(F.when(F.col("n").between(*quarter_band), 1))),
+        found(products, products=F.count(F.lit(1))),
+        found(customers, customers=F.count(F.lit(1))),
+        found(customers, segments=F.count_distinct("customer_segment"), countries=F.count_distinct("country")),
+        unmatched(products, "product_id"),
+        unmatched(customers, "customer_id"),
+        found(repeated, repeated_keys=F.count(F.lit(1))),
+    ]
+    figures = F.create_map(*[F.lit(str(x)) for pair in wanted.items() for x in pair])
+    checks = reduce(DataFrame.unionByName, parts).withColumn("Expected", F.element_at(figures, F.col("CheckName")))
+    result = F.when(F.col("Expected").eqNullSafe(F.col("Actual")), "PASS").otherwise("FAIL").alias("Result")
+    return checks.select("CheckName", "Expected", "Actual", result)

@@ -365,3 +365,73 @@ SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS LoadDate, count(*) AS Lines,
        count(*) FILTER (WHERE customer_id NOT IN (SELECT customer_id FROM customer_profiles WHERE customer_id IS NOT NULL))
          AS OrphanCustomers
 FROM transaction_facts GROUP BY 1"""
+
+SALES_RESTATEMENT_SQL = """
+WITH f AS (SELECT *, CAST(date_trunc('month', sale_date) AS DATE) AS month, quantity * unit_price AS amount FROM transaction_facts),
+months AS (SELECT DISTINCT month AS closing FROM f),
+current_rows AS (
+  SELECT * FROM f QUALIFY row_number() OVER (
+    PARTITION BY transaction_id ORDER BY loaded_at DESC, sale_date DESC, amount DESC) = 1),
+known_rows AS (
+  SELECT * FROM months, f WHERE loaded_at < closing + INTERVAL 1 MONTH + INTERVAL 7 DAY
+  QUALIFY row_number() OVER (
+    PARTITION BY closing, transaction_id ORDER BY loaded_at DESC, sale_date DESC, amount DESC) = 1),
+reported AS (SELECT month, sum(amount) AS s FROM known_rows WHERE month = closing GROUP BY 1),
+current_sales AS (SELECT month, sum(amount) AS s FROM current_rows GROUP BY 1)
+SELECT coalesce(r.month, c.month) AS Period,
+       CAST(coalesce(r.s, 0) AS DECIMAL(38,2)) AS ReportedSales,
+       CAST(coalesce(c.s, 0) AS DECIMAL(38,2)) AS CurrentSales,
+       CAST(coalesce(c.s, 0) - coalesce(r.s, 0) AS DECIMAL(38,2)) AS Change
+FROM reported r FULL JOIN current_sales c ON r.month = c.month"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH f AS (SELECT *, CAST(date_trunc('quarter', sale_date) AS DATE) AS quarter FROM transaction_facts),
+c AS (SELECT customer_id, min(quarter) AS cohort FROM f GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS n FROM c GROUP BY 1)
+SELECT c.cohort AS CohortQuarter,
+       CAST(datediff('quarter', c.cohort, f.quarter) AS INTEGER) AS QuartersSince,
+       any_value(sizes.n) AS CohortCustomers,
+       count(DISTINCT f.customer_id) AS ActiveCustomers,
+       100.0 * CAST(count(DISTINCT f.customer_id) AS DOUBLE) / CAST(any_value(sizes.n) AS DOUBLE) AS RetentionPct,
+       CAST(sum(quantity * unit_price) AS DECIMAL(38,2)) AS GrossSales
+FROM f JOIN c ON f.customer_id = c.customer_id JOIN sizes ON sizes.cohort = c.cohort
+GROUP BY 1, 2"""
+
+# A label without white space and hyphens in lower case, looked up among the declared ones.
+_LABEL_KEY = r"lower(regexp_replace({0}, '[\s\x{{A0}}-]', '', 'g'))"
+STANDARD_LABELS_SQL = f"""
+SELECT transaction_id, product_id, customer_id, sale_date, quantity, unit_price,
+       CASE {_LABEL_KEY.format('region')} WHEN 'northamerica' THEN 'North America' WHEN 'europe' THEN 'Europe'
+         WHEN 'asia' THEN 'Asia' ELSE region END AS region,
+       CASE {_LABEL_KEY.format('sales_channel')} WHEN 'online' THEN 'Online' WHEN 'retailstore' THEN 'Retail Store'
+         WHEN 'partner' THEN 'Partner' ELSE sales_channel END AS sales_channel,
+       source_file, loaded_at
+FROM transaction_facts"""
+
+# The range from 2023-11-15 to 2024-02-12, and the 90 days before it.
+DATE_RANGE_KPIS_SQL = f"""WITH {_WIDE},
+spans(Span, FromDate, ToDate) AS (VALUES
+  ('current', DATE '2023-11-15', DATE '2024-02-12'), ('previous', DATE '2023-08-17', DATE '2023-11-14')),
+g AS (SELECT Span, {_SUMS}, count(DISTINCT TransactionID) AS orders
+      FROM spans JOIN wide ON SaleDate BETWEEN FromDate AND ToDate GROUP BY 1)
+SELECT s.Span, FromDate, ToDate, GrossSales, Profit, {_margin()} AS MarginPct, {_aov()} AS AvgOrderValue
+FROM spans s LEFT JOIN g ON s.Span = g.Span"""
+
+LOAD_CHECKS_SQL = f"""
+WITH integrity AS ({JOIN_INTEGRITY_SQL}), repeated AS ({DUPLICATE_KEYS_SQL}),
+quarters AS (SELECT count(*) AS n FROM transaction_facts GROUP BY year(sale_date), quarter(sale_date)),
+checks(CheckName, Expected, Actual) AS (
+  SELECT 'transactions', '5000', CAST(count(*) AS VARCHAR) FROM transaction_facts
+  UNION ALL SELECT 'products', '20', CAST(count(*) AS VARCHAR) FROM product_catalog
+  UNION ALL SELECT 'customers', '120', CAST(count(*) AS VARCHAR) FROM customer_profiles
+  UNION ALL SELECT 'earliest_date', '2020-01-01', CAST(min(sale_date) AS VARCHAR) FROM transaction_facts
+  UNION ALL SELECT 'latest_date', '2025-12-31', CAST(max(sale_date) AS VARCHAR) FROM transaction_facts
+  UNION ALL SELECT 'quarters_in_band', '24', CAST(count(*) AS VARCHAR) FROM quarters WHERE n BETWEEN 190 AND 230
+  UNION ALL SELECT 'regions', '3', CAST(count(DISTINCT region) AS VARCHAR) FROM transaction_facts
+  UNION ALL SELECT 'channels', '3', CAST(count(DISTINCT sales_channel) AS VARCHAR) FROM transaction_facts
+  UNION ALL SELECT 'segments', '3', CAST(count(DISTINCT customer_segment) AS VARCHAR) FROM customer_profiles
+  UNION ALL SELECT 'countries', '6', CAST(count(DISTINCT country) AS VARCHAR) FROM customer_profiles
+  UNION ALL SELECT 'unmatched_products', '0', CAST("Count" AS VARCHAR) FROM integrity WHERE Check_Name LIKE '%Product'
+  UNION ALL SELECT 'unmatched_customers', '0', CAST("Count" AS VARCHAR) FROM integrity WHERE Check_Name LIKE '%Customer'
+  UNION ALL SELECT 'repeated_keys', '0', CAST(count(*) AS VARCHAR) FROM repeated)
+SELECT *, CASE WHEN Expected IS NOT DISTINCT FROM Actual THEN 'PASS' ELSE 'FAIL' END AS Result FROM checks"""

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starledger.operators.latest import latest_per_key
 from starledger.plans import model, quality, reports
@@ -105,8 +106,12 @@ def upsert_customer_deliveries(customers: DataFrame, files: DataFrame) -> DataFr
 
 def upsert_product_deliveries(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Merge CSV product deliveries into the product catalog, the latest valid line winning."""
-    checked = delivery_csv.check_lines(lines, delivery_csv.PRODUCT_FIELDS).where("valid")
-    return _merge(products, checked, "product_id", PRODUCT_COLUMNS, ["received_at", "file_name", "line_no"])
+    return merge_checked_products(products, delivery_csv.check_lines(lines, delivery_csv.PRODUCT_FIELDS).where("valid"))
+
+
+def merge_checked_products(products: DataFrame, valid_lines: DataFrame) -> DataFrame:
+    """The same merge for lines that have been parsed and found valid."""
+    return _merge(products, valid_lines, "product_id", PRODUCT_COLUMNS, ["received_at", "file_name", "line_no"])
 
 
 # ---- stored tables -----------------------------------------------------------
@@ -133,7 +138,8 @@ def facts_between(stored: DataFrame, first: dt.date, last: dt.date) -> DataFrame
     return stored.where(years & F.col("sale_date").between(F.lit(first), F.lit(last)))
 
 
-def _extract_layout(wide: DataFrame) -> DataFrame:
+def extract_layout(wide: DataFrame) -> DataFrame:
+    """The wide table in the order in which an extract stores it."""
     # Rebalancing on SaleYear lets adaptive execution size the write tasks: a
     # year folder gets a bounded number of files instead of one per input task,
     # and a hot year is split across tasks instead of landing in one.  Rows are
@@ -143,10 +149,20 @@ def _extract_layout(wide: DataFrame) -> DataFrame:
 
 def refresh_sales_extract(wide: DataFrame, root: str) -> DataFrame:
     """Snapshot the wide table partitioned by SaleYear as a new published version; returns it read back."""
-    version = writers.publish_snapshot(_extract_layout(wide), root, ["SaleYear"])
+    version = writers.publish_snapshot(extract_layout(wide), root, ["SaleYear"])
     return writers.read_snapshot(wide.sparkSession, root, version, wide.schema).select(*wide.columns)
 
 
+def extract_between(spark: SparkSession, root: str, schema: StructType, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows of the extract published under ``root`` with ``first <= SaleDate <= last``.
+
+    The range is also stated in years, so only their folders are read.
+    """
+    stored = writers.read_snapshot(spark, root, schema=schema)
+    years = F.col("SaleYear").between(first.year, last.year)
+    return stored.where(years & F.col("SaleDate").between(F.lit(first), F.lit(last)))
+
+
 def years_loaded_since(facts: DataFrame, since: dt.datetime) -> list[int]:
     """Sale years that received rows loaded at or after ``since``.
 
@@ -176,7 +192,7 @@ def incremental_extract_refresh(
     if years:
         changed = facts.where(_year_filter(years, "sale_date"))
         wide = model.sales_enriched(changed, products, customers)
-        writers.publish_partitions(_extract_layout(wide), target, "SaleYear")
+        writers.publish_partitions(extract_layout(wide), target, "SaleYear")
     return years
 
 
@@ -186,7 +202,7 @@ def build_initial_extract(
     """An extract over the fact rows loaded before ``before``, stored by SaleYear."""
     early = facts.where(F.col("loaded_at") < F.lit(before))
     wide = model.sales_enriched(early, products, customers)
-    writers.publish_partitions(_extract_layout(wide), target, "SaleYear")
+    writers.publish_partitions(extract_layout(wide), target, "SaleYear")
 
 
 def table_statistics(tables: dict[str, DataFrame]) -> DataFrame:
@@ -230,15 +246,8 @@ def build_warehouse(spark: SparkSession, landing: str, target: str) -> DataFrame
     stage = f"{target}/stage/customer_demographics"
     cu_shredded.write.mode("overwrite").parquet(stage)
     shredded = spark.read.parquet(stage)
-    usable = F.coalesce(customer_json._usable_key(), F.lit(False))
-    loaded = shredded.where(usable).select(*CUSTOMER_COLUMNS, "file_name", "element_index")
-    rejected = shredded.where(~usable)
-    quarantine = rejected.select("file_name", "element_index", F.col("__key_json").alias("raw_key")).unionByName(
-        customer_json.unreadable_files(cu_files).select(
-            "file_name", F.lit(None).cast("int").alias("element_index"), F.col("reason").alias("raw_key")
-        )
-    )
-    writers.replace_table(quarantine, f"{target}/customer_demographics_quarantine")
+    loaded = shredded.where(customer_json._usable_key()).select(*CUSTOMER_COLUMNS, "file_name", "element_index")
+    writers.replace_table(customer_json.rejected_elements(shredded, cu_files), f"{target}/customer_demographics_quarantine")
     reports_out.append(_publish_checked(spark, "customer_demographics", shredded.count(), loaded, "customer_id", target))
     schema = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint, duplicate_keys bigint, result string"
     return spark.createDataFrame(reports_out, schema)

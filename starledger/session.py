@@ -8,7 +8,6 @@ Only a local session without that setting gets a fresh private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,8 +60,10 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared work folder for one run of ``name``."""
-    root = work_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Is there a file or folder at ``path``, on whatever file system it names?"""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)

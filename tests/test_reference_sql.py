@@ -62,6 +62,11 @@ CASES = [
     (jobs.reconcile_totals, sql.RECONCILE_TOTALS_BY_REGION_SQL, False),
     (jobs.duplicate_keys, sql.DUPLICATE_KEYS_SQL, False),
     (jobs.dimension_violations, sql.DIMENSION_VIOLATIONS_SQL, False),
+    (jobs.sales_restatement, sql.SALES_RESTATEMENT_SQL, False),
+    (jobs.customer_retention, sql.CUSTOMER_RETENTION_SQL, False),
+    (jobs.standardize_labels, sql.STANDARD_LABELS_SQL, False),
+    (jobs.date_range_kpis, sql.DATE_RANGE_KPIS_SQL, False),
+    (jobs.accept_load, sql.LOAD_CHECKS_SQL, False),
 ]
 
 
