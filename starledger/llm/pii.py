@@ -34,7 +34,7 @@ PATTERNS = {
     # [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+
     "email": rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     # [0-9]+(\.[0-9]+){3}
-    "ip": r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     # [0-9]([\x20-]?[0-9])+
     "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     # \+[0-9][\x20().0-9-]+[0-9]
@@ -50,6 +50,7 @@ CANDIDATE = (
     r"|(?=[A-Za-z._%+()-]{0,64}+[0-9@])[A-Za-z0-9]++(?:[@._%+()-]++[A-Za-z0-9]++)*+)"
 )
 SHORTEST = 6
+GROUP = 256
 SMALL_PART = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
 
@@ -82,17 +83,50 @@ def _runs(text: Column, pattern: str) -> Column:
     return F.arrays_zip(gaps.alias("gap"), matches.alias("match"))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` reads it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _folded(runs: Column, begin: Column, leap: Callable, step: Callable, state: str, item: str) -> Column:
+    """Go through runs from left to right and collect what they give, as an array of type ``item``.
+
+    ``step(state, run)`` gives the next state and an item, or null for none.
+    Growing an array copies it, so runs are taken in groups, each with an array
+    of its own; ``leap(state, group)`` gives the state behind a whole group.
+    """
+    empty = F.array().cast(f"array<{item}>")
+
+    def cut(runs: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.greatest(F.size(runs) - 1, F.lit(0)), F.lit(GROUP))
+        return F.transform(firsts, lambda at: F.slice(runs, at + 1, GROUP))
+
+    def pass_over(acc: Column, group: Column) -> Column:
+        return F.struct(leap(acc["state"], group).alias("state"), F.array_append(acc["met"], acc["state"]).alias("met"))
+
+    def add(acc: Column, run: Column) -> Column:
+        after, one = step(acc["state"], run)
+        return F.struct(after.alias("state"), F.when(one.isNull(), acc["kept"]).otherwise(F.array_append(acc["kept"], one)).alias("kept"))
+
+    def collect(groups: Column) -> Column:
+        start = F.struct(begin.alias("state"), F.array().cast(f"array<{state}>").alias("met"))
+        states = F.aggregate(groups, start, pass_over, lambda acc: acc["met"])
+        fold = lambda group, first: F.aggregate(group, F.struct(first.alias("state"), empty.alias("kept")), add, lambda acc: acc["kept"])
+        return F.flatten(F.zip_with(groups, states, fold))
+
+    return _let(_let(runs, cut), collect)
+
+
 def _placed(runs: Column, item: Callable[[Column, Column, Column], Column], kind: str) -> Column:
     """Turn runs into ``item(run, start, end)``, dropping nulls; ``kind`` is the item's type."""
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("kept"))
 
-    def step(acc: Column, run: Column) -> Column:
-        start = acc["at"] + F.length(run["gap"])
-        end = start + F.length(run["match"])
-        one = item(run, start, end)
-        return F.struct(end.alias("at"), F.when(one.isNull(), acc["kept"]).otherwise(F.array_append(acc["kept"], one)).alias("kept"))
+    def end(at: Column, run: Column) -> Column:
+        return at + F.length(run["gap"]) + F.length(run["match"])
 
-    return F.aggregate(runs, begin, step, lambda acc: acc["kept"])
+    def step(at: Column, run: Column) -> tuple[Column, Column]:
+        return end(at, run), item(run, at + F.length(run["gap"]), end(at, run))
+
+    return _folded(runs, F.lit(0), lambda at, group: F.aggregate(group, at, end), step, "int", kind)
 
 
 def pattern_spans(text: Column) -> Column:
@@ -125,17 +159,23 @@ def _candidates(text: Column) -> Column:
             F.xxhash64(F.regexp_replace(F.lower(run["match"]), "[^0-9a-z]", "")).alias("instance"),
         ),
     )
-    begin = F.struct(F.lit(0).alias("at"), F.lit("^").alias("words"), F.array().cast(f"array<{PLACED}>").alias("kept"))
 
-    def step(acc: Column, run: Column) -> Column:
-        start = acc["at"] + run["gap"]
-        end = start + run["size"]
-        words = F.substring_index(F.trim(F.concat_ws(" ", acc["words"], run["words"])), " ", -2)
-        one = F.struct(start.alias("start"), end.alias("end"), words.alias("pattern"), run["instance"].alias("instance"))
-        kept = F.when(run["size"] < SHORTEST, acc["kept"]).otherwise(F.array_append(acc["kept"], one))
-        return F.struct(end.alias("at"), words.alias("words"), kept.alias("kept"))
+    def state(acc: Column, size: Column, words: Column) -> Column:
+        last_two = F.substring_index(F.trim(F.concat_ws(" ", acc["words"], words)), " ", -2)
+        return F.struct((acc["at"] + size).alias("at"), last_two.alias("words"))
+
+    def leap(acc: Column, group: Column) -> Column:
+        size = F.aggregate(group, F.lit(0), lambda total, run: total + run["gap"] + run["size"])
+        words = F.filter(F.transform(group, lambda run: run["words"]), lambda words: words != "")
+        return state(acc, size, F.array_join(words, " "))
+
+    def step(acc: Column, run: Column) -> tuple[Column, Column]:
+        after, start = state(acc, run["gap"] + run["size"], run["words"]), acc["at"] + run["gap"]
+        one = F.struct(start.alias("start"), after["at"].alias("end"), after["words"].alias("pattern"), run["instance"].alias("instance"))
+        return after, F.when(run["size"] >= SHORTEST, one)
 
-    found = F.aggregate(runs, begin, step, lambda acc: acc["kept"])
+    begin = F.struct(F.lit(0).alias("at"), F.lit("^").alias("words"))
+    found = _folded(runs, begin, leap, step, "struct<at: int, words: string>", PLACED)
     return F.when(text.rlike(CANDIDATE), found).otherwise(F.array().cast(f"array<{PLACED}>"))
 
 

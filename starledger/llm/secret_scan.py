@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pandas as pd
@@ -96,8 +96,17 @@ def scan(text: str | None, words: ahocorasick.Automaton, runs: ahocorasick.Autom
                 used[kind] = match[1]
                 if match[2]:
                     found.append((at, KINDS.index(match[0]), match[1]))
-    points = (lambda i: i) if len(raw) == len(text) else (lambda i: len(raw[:i].decode("utf-8")))
-    return [{"kind": KINDS[k], "start": points(a), "end": points(b)} for a, k, b in sorted(found)]
+    points = code_points(raw, {at for start, _, end in found for at in (start, end)})
+    return [{"kind": KINDS[k], "start": points[a], "end": points[b]} for a, k, b in sorted(found)]
+
+
+def code_points(raw: bytes, places: set[int]) -> dict[int, int]:
+    """How many code points of UTF-8 text stand before each byte offset; the text is read once."""
+    points, before, at = {}, 0, 0
+    for place in sorted(places):
+        before, at = before + len(raw[at:place].decode()), place
+        points[place] = before
+    return points
 
 
 def secret_spans(text: Column) -> Column:
@@ -117,21 +126,26 @@ def secret_spans(text: Column) -> Column:
     return spans(text)
 
 
+def redacted(text: str, starts: Iterable[int], ends: Iterable[int], mark: str) -> str:
+    """``text`` with ``mark`` in place of each span; spans are ordered by start, and overlapping ones count as one."""
+    kept, at = [], 0
+    for start, end in zip(starts, ends, strict=True):
+        if start >= at:
+            kept += text[at:start], mark
+        at = max(at, end)
+    return "".join([*kept, text[at:]])
+
+
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """``text`` with every stretch covered by ``spans`` replaced by ``mark``.
 
     ``spans`` must be ordered by start.  Overlapping spans are replaced once;
     a null text stays null.
     """
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
-    def step(acc: Column, span: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, span["start"] - acc["at"])
-        fresh = F.concat(acc["done"], gap, F.lit(mark))
-        return F.struct(
-            F.when(span["start"] >= acc["at"], fresh).otherwise(acc["done"]).alias("done"),
-            F.greatest(acc["at"], span["end"]).alias("at"),
-        )
-
-    rest = lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        rows = zip(texts, starts, ends, strict=True)
+        return pd.Series([t if t is None or s is None else redacted(t, s, e, mark) for t, s, e in rows], dtype=object)
+
+    return cut(text, F.transform(spans, lambda span: span["start"]), F.transform(spans, lambda span: span["end"]))
