@@ -13,48 +13,21 @@ token ids follow by a join.  A group leaves about one sequence partly empty.
 
 from __future__ import annotations
 
-import functools
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starledger.llm.pieces import LowerCaseEncoder, id_type
+from starledger.llm.pieces import id_type, token_ids
 from starledger.session import new_work_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 8192
-TEXTS_AT_ONCE = 500
-
-
-@functools.lru_cache(maxsize=1)
-def encoder(tokenizer: str) -> LowerCaseEncoder:
-    """One encoder in each Python process; it starts no threads of its own."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return LowerCaseEncoder(tokenizer)
-
-
-def token_ids(text: Column, tokenizer: str, end_id: int = END_ID) -> Column:
-    """Ids of a text column followed by ``end_id``, packed in the tokenizer's ``id_type``.
-
-    A null or empty text has the end id alone.
-    """
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = encoder(tokenizer)
-        end = np.array([end_id], pieces.id_type).tobytes()
-        for texts in batches:
-            parts = (texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
-            yield pd.Series([ids + end for part in parts for ids in pieces.encode([t or "" for t in part])], dtype=object)
-
-    return encode(text)
 
 
 def place(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm import bpe, language, mixing, ngram_join, onebit, packing, pii, secret_scan, toxicity, vafile, vbyte
+from starledger.llm import bpe, language, mixing, ngram_join, onebit, packing, pieces, pii, secret_scan, toxicity, vafile, vbyte
 from starledger.llm.batches import bound_batches
 from starledger.llm.sampling import held_out
 from starledger.llm.spans import count_of, joined, of_kinds
@@ -73,7 +73,7 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def token_files(spark: SparkSession, base: str, tokenizer_path: str | None = None) -> DataFrame:
     """Write every document's token ids to files and summarise what is read back."""
-    tokenizer = vbyte.read_tokenizer(spark, tokenizer_path or vbyte.default_tokenizer_path())
+    tokenizer = pieces.read_tokenizer(spark, tokenizer_path or vbyte.default_tokenizer_path())
     folder = new_work_path(spark, "token-files")
     vbyte.write_token_files(_table(spark, base, "documents"), tokenizer, folder)
     stored = vbyte.read_token_files(spark, folder)
@@ -119,7 +119,7 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, base: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 4,096 tokens."""
-    tokenizer = vbyte.read_tokenizer(spark, tokenizer_path or packing.default_tokenizer_path())
+    tokenizer = pieces.read_tokenizer(spark, tokenizer_path or packing.default_tokenizer_path())
     packed = packing.pack_documents(_table(spark, base, "documents"), tokenizer)
-    crc = _crc32(F.col("ids"), packing.encoder(tokenizer).id_type).alias("ids_crc32")
+    crc = _crc32(F.col("ids"), pieces.encoder(tokenizer).id_type).alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", crc, "sequence_id", "offset")

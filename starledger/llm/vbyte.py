@@ -12,7 +12,6 @@ with its number of ids, its control bytes and its data bytes.
 
 from __future__ import annotations
 
-import functools
 import os
 from collections.abc import Iterator
 
@@ -23,13 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starledger.llm.pieces import id_type, token_ids
 from starledger.session import new_work_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-CACHED_WORDS = 700_000
-WORDS_AT_ONCE = 200
-TEXTS_AT_ONCE = 1000
 
 # Data bytes of each of the four ranks that a control byte describes.
 SHIFTS = np.array([0, 2, 4, 6], np.uint8)
@@ -38,8 +35,10 @@ LENGTHS = (np.arange(256, dtype=np.uint8)[:, None] >> SHIFTS & 3) + 1
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of unsigned 32-bit ranks."""
-    ranks = ranks.astype("<u4")
-    codes = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
+    ranks = ranks.astype("<u4", copy=False)
+    codes = (ranks > 0xFF).astype(np.uint8)
+    if ranks.max(initial=0) > 0xFFFF:
+        codes += (ranks > 0xFFFF).astype(np.uint8) + (ranks > 0xFFFFFF)
     fours = np.zeros(len(ranks) + -len(ranks) % 4, np.uint8)
     fours[: len(ranks)] = codes
     control = (fours.reshape(-1, 4) << SHIFTS).sum(1, dtype=np.uint8)
@@ -55,101 +54,17 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks.view("<u4").ravel()
 
 
-def id_type(tokenizer: Tokenizer) -> str:
-    """The smallest unsigned type, of two or four bytes, that holds every id."""
-    return "<u2" if max(tokenizer.get_vocab().values(), default=0) < 1 << 16 else "<u4"
-
-
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
-
-    A space between two characters that are not white space always starts a new
-    token, so the words between such spaces can be encoded apart.  A text with
-    any other space is encoded whole.
-    """
-
-    def __init__(self, tokenizer: str) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        # The byte-level alphabet writes a space as the letter U+0120.
-        self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.id_type = id_type(self.tokenizer)
-        self.words: dict[str, bytes] = {}
-        self.uneven: set[str] = set()
-
-    def whole(self, text: str) -> np.ndarray:
-        # The batch form leaves out the characters' offsets, which nobody reads here.
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
-
-    def learn(self, words: set[str]) -> None:
-        """Encode new words joined by spaces, and cut the ids where a token starts with a space."""
-        self.uneven |= {w for w in words if not w or w[0].isspace() or w[-1].isspace()}
-        even = list(words - self.uneven)
-        for at in range(0, len(even), WORDS_AT_ONCE):
-            part = even[at : at + WORDS_AT_ONCE]
-            ids = self.whole(" " + " ".join(part))
-            cuts = [*(np.flatnonzero(self.starts_word[ids]) * ids.itemsize).tolist(), ids.nbytes]
-            packed = ids.tobytes()
-            self.words.update(zip(part, (packed[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The packed ids of each text."""
-        if len(self.words) > CACHED_WORDS:
-            self.words, self.uneven = {}, set()
-        split = [t.split(" ") for t in texts]
-        self.learn(set().union(*split).difference(self.words))
-        for text, words in zip(texts, split, strict=True):
-            if self.uneven and not self.uneven.isdisjoint(words):
-                yield self.whole(text).tobytes()
-            else:
-                yield self.whole(words[0]).tobytes() + b"".join(map(self.words.__getitem__, words[1:]))
-
-
-@functools.lru_cache(maxsize=1)
-def encoder(tokenizer: str) -> WordEncoder:
-    """One encoder in each Python process, so that words stay known from task to task.
-
-    Spark runs one process for each core, so the tokenizer starts no threads of its own.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(tokenizer)
-
-
-def read_tokenizer(spark: SparkSession, path: str) -> str:
-    """The tokenizer file's content, read by Spark so that any file system will do."""
-    return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0]).decode()
-
-
-def token_ids(text: Column, tokenizer: str, end_id: int = END_ID) -> Column:
-    """Ids of a text column followed by ``end_id``, packed in the tokenizer's ``id_type``.
-
-    A null or empty text has the end id alone.
-    """
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = encoder(tokenizer)
-        for texts in batches:
-            parts = (texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
-            end = np.array([end_id], words.id_type).tobytes()
-            yield pd.Series([ids + end for part in parts for ids in words.encode([t or "" for t in part])], dtype=object)
-
-    return encode(text)
-
-
 def count_ids(packed: DataFrame, kind: str) -> DataFrame:
     """``id, n`` for each id in a column of packed ids; a task sends on one row for each id it has met."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), kind))
-                if len(found) > len(total):
-                    total, found = found, total
-                total[: len(found)] += found
+            # All texts of a batch at once: an array as long as the vocabulary for each would cost more than the counting.
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind))
+            if len(found) > len(total):
+                total, found = found, total
+            total[: len(found)] += found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -165,7 +80,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
     before it in its part.
     """
     spark, path = docs.sparkSession, new_work_path(docs.sparkSession, "token-ids")
-    docs.select("doc_id", token_ids(F.col("text"), tokenizer).alias("ids")).write.mode("overwrite").option(
+    docs.select("doc_id", token_ids(F.col("text"), tokenizer, END_ID).alias("ids")).write.mode("overwrite").option(
         "compression", "zstd"
     ).parquet(path)
     table, kind = spark.read.parquet(path), id_type(Tokenizer.from_str(tokenizer))

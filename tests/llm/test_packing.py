@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starledger.llm import packing, pieces
-from starledger.llm.vbyte import read_tokenizer
+from starledger.llm import packing
+from starledger.llm.pieces import read_tokenizer
 
 PARTS = ["'re", "'", "r", " ", "  ", "\n", "word", "Été", "12", "!!", "中文", "<|endoftext|>", "\x1c", "\x85", "\xa0", "İ", "Σ", "é", "½", "²", "_", "N'T", "'ll", "​", "\x00"]
 
@@ -29,18 +29,6 @@ def library(path: str) -> Tokenizer:
     return tokenizer
 
 
-def test_pieces_have_the_library_ids(monkeypatch):
-    path = packing.default_tokenizer_path()
-    texts = made_up(4000, 1)
-    expected = [e.ids for e in library(path).encode_batch(texts, add_special_tokens=False)]
-    # A small memory, so that pieces are forgotten and learned again.
-    monkeypatch.setattr(pieces, "REMEMBERED", 50)
-    with open(path, encoding="utf-8") as file:
-        encoder = pieces.LowerCaseEncoder(file.read())
-    got = [ids for at in range(0, len(texts), 100) for ids in encoder.encode(texts[at : at + 100])]
-    assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in got] == expected
-
-
 def test_few_sequences_are_needed():
     rng = random.Random(2)
     mostly_short = [min(1000, int(rng.lognormvariate(5, 1)) + 1) for _ in range(4000)]

@@ -7,10 +7,11 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starledger.llm import bpe, vbyte
+from starledger.llm import bpe, packing, pieces, vbyte
 
 PARTS = ["'re", "'", "r", " ", "  ", "\n", " \n", "\t", "word", "été", "12", "!!", "中文", " ", "<|endoftext|>", "\U0001f600"]
 
@@ -56,7 +57,7 @@ def test_token_files_hold_the_library_ids(spark, tmp_path):
     texts = [None, "", *made_up(200, 3), "one two  three", " lead", "trail "]
     order = random.Random(1).sample(range(len(texts)), len(texts))
     rows = spark.createDataFrame([(i, texts[i]) for i in order], "doc_id long, text string").repartition(5)
-    vbyte.write_token_files(rows, vbyte.read_tokenizer(spark, path), f"{tmp_path}/files")
+    vbyte.write_token_files(rows, pieces.read_tokenizer(spark, path), f"{tmp_path}/files")
     start = 0
     for i, row in enumerate(vbyte.read_token_files(spark, f"{tmp_path}/files").orderBy("doc_id").collect()):
         ids = [*tokenizer.encode(texts[i] or "", add_special_tokens=False).ids, vbyte.END_ID]
@@ -67,9 +68,27 @@ def test_token_files_hold_the_library_ids(spark, tmp_path):
 
 def test_token_files_of_an_empty_table(spark, tmp_path):
     rows = spark.createDataFrame([], "doc_id long, text string")
-    vbyte.write_token_files(rows, vbyte.read_tokenizer(spark, vbyte.default_tokenizer_path()), f"{tmp_path}/files")
+    vbyte.write_token_files(rows, pieces.read_tokenizer(spark, vbyte.default_tokenizer_path()), f"{tmp_path}/files")
     assert vbyte.read_token_files(spark, f"{tmp_path}/files").count() == 0
 
 
 def test_tokenizer_folder_is_named():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
+
+
+MORE_PARTS = [*PARTS, "_", "N'T", "'ll", "\x1c", "\x85", "\xa0", "İ", "Σ", "é", "½", "²", "\u200b", "\x00", "ß", "Word", "“so”"]
+
+
+@pytest.mark.parametrize("path", [packing.default_tokenizer_path, vbyte.default_tokenizer_path])
+def test_pieces_have_the_library_ids(monkeypatch, path):
+    rng = random.Random(1)
+    texts = ["".join(rng.choice(MORE_PARTS) for _ in range(rng.randint(0, 20))) for _ in range(20_000)]
+    tokenizer = Tokenizer.from_file(path())
+    tokenizer.encode_special_tokens = True
+    # A small memory, so that pieces are forgotten and learned again.
+    monkeypatch.setattr(pieces, "REMEMBERED", 500)
+    with open(path(), encoding="utf-8") as file:
+        encoder = pieces.encoder(file.read())
+    got = [ids for at in range(0, len(texts), 100) for ids in encoder.encode(texts[at : at + 100])]
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in got] == expected
