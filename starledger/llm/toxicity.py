@@ -33,8 +33,6 @@ SAMPLE_PER_LABEL = 2000
 STEM_CHARS = range(4, 9)
 # How strongly a stem's rate in clean documents counts against it.
 PURITY_POWER = 20
-# A clause ends at punctuation; without any, this many characters around an insult are read.
-CLAUSE_CHARS = 200
 
 NEGATIONS = "not no never isn't aren't wasn't don't nicht kein keine pas jamais nunca".split()
 REPORTS = "said says called calls wrote claimed quoted sagte nannte dit appelé dijo llamó".split()
@@ -42,7 +40,8 @@ TARGETS = "you your you're they them du dich ihr euch tu toi vous usted ustedes"
 HARMS = "kill hurt destroy shoot stab töten tuer matar".split()
 
 WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
-CLAUSE_END = re.compile(r"[.!?;:,\n]")
+CLAUSE_ENDS = ".!?;:,\n"
+CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]")
 
 SYMBOLS = ("word", "insult", "harm", "target", "negation", "report", "threat")
 Arc = tuple[int, str, float]
@@ -127,18 +126,16 @@ class ToxicityModel:
         return total
 
     def total(self, text: str | None) -> float:
-        """Summed weight of every clause with an insult or a verb of harm."""
+        """Summed weight of every clause with an insult or a verb of harm, however long the clause."""
         text, done, total = (text or "").lower(), 0, 0.0
         for last, length in self.finder().iter(text):
             at = last - length + 1
             if at < done or (at and text[at - 1].isalnum()):
                 continue
-            before = [m.end() for m in CLAUSE_END.finditer(text, max(done, at - CLAUSE_CHARS), at)]
-            after = CLAUSE_END.search(text, at, at + CLAUSE_CHARS)
-            start = before[-1] if before else max(done, at - CLAUSE_CHARS)
-            done = after.end() if after else min(len(text), at + CLAUSE_CHARS)
-            while not after and done < len(text) and text[done].isalnum():
-                done += 1
+            # Both searches stay between the last clause and the end of this one, so a text is read once.
+            start = max(done, *(text.rfind(mark, done, at) + 1 for mark in CLAUSE_ENDS))
+            after = CLAUSE_END.search(text, at)
+            done = after.end() if after else len(text)
             total += self.clause_weight(text[start:done])
         return total
 

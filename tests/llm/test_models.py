@@ -83,6 +83,8 @@ def test_clause_grammar_weighs_context():
     assert denied < plain < aimed and quoted < plain
     assert model.total("i will kill you.") > 0 == model.total("kill the process.")
     assert model.total(None) == model.total("") == model.total("moronic") == 0
+    # The clause is read whole, however far its words are apart.
+    assert model.total("you " + "really " * 20_000 + "moron") == 1.5
     assert model.total("x" * 50_000 + " moron") == 1 and model.total("moron, " * 3) == 3
 
 
