@@ -26,20 +26,20 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the toxicity grammar doesn't reject."""
+    """Documents that the toxicity grammar doesn't reject; null and empty texts stay, and copies share their text's fate."""
     bound_batches(spark)
     model = toxicity.fit_toxicity_model(docs, spark.read.parquet(table_path(base, "labels")))
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < toxicity.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of similar texts."""
+    """One document of each group of similar texts; see ``one_of_each_class`` for texts without words."""
     bound_batches(spark)
     return ngram_join.one_of_each_class(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """All documents, with a mark in place of each secret."""
+    """All documents, with a mark in place of each secret; null texts stay null and empty ones empty."""
     bound_batches(spark)
     return _with_text(docs, secret_scan.redact(F.col("text"), secret_scan.secret_spans(F.col("text"))))
 
