@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import orphans
-from starledger.plans import approx, dashboard, history, model, quality, refresh, reports, warehouse
+from starledger.plans import approx, baskets, dashboard, history, model, quality, refresh, reports, warehouse
 from starledger.session import new_work_path
 from starledger.sources import customer_json, delivery_csv, writers
 from starledger.sources.tables import read_customers, read_facts, read_products, read_star, read_table, table_path
@@ -487,6 +487,18 @@ def accept_load(spark: SparkSession, base: str, root: str | None = None, expecte
     return refresh.publish_accepted(spark, root or new_work_path(spark, "accepted"), _star(spark, base), expected)
 
 
+def withdraw_delivery(spark: SparkSession, base: str, names: list[str] | None = None, root: str | None = None) -> DataFrame:
+    """The fact table as if the named files had never arrived, written and read back.
+
+    By default the file delivered last and the one with the greatest name among the facts go.
+    """
+    facts, lines = read_facts(spark, base), read_table(spark, base, "transaction_files")
+    if names is None:
+        last = lines.agg(F.max(F.struct("received_at", "file_name"))["file_name"]).first()[0]
+        names = [name for name in (last, facts.agg(F.max("source_file")).first()[0]) if name is not None]
+    return refresh.withdraw_deliveries(spark, root or new_work_path(spark, "withdrawn"), facts, lines, names)
+
+
 def standardize_labels(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Facts with misspelt regions and channels corrected; customers with corrected segments are stored beside them."""
     target = root or new_work_path(spark, "standard_labels")
@@ -525,6 +537,21 @@ def sales_restatement(spark: SparkSession, base: str, close_days: int = 7) -> Da
     return history.sales_restatement(read_facts(spark, base), close_days)
 
 
+def sales_growth_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Each year's change in gross sales, split into volumes, prices and range."""
+    return history.sales_growth_drivers(read_facts(spark, base))
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products bought on the same day by the same customer."""
+    return baskets.products_bought_together(read_facts(spark, base))
+
+
+def sales_cube(spark: SparkSession, base: str) -> DataFrame:
+    """The KPIs of every combination of dashboard filters, written and read back."""
+    return writers.replace_table(dashboard.sales_cube(_wide(spark, base)), new_work_path(spark, "sales_cube"))
+
+
 def customer_retention(spark: SparkSession, base: str) -> DataFrame:
     """Customers and sales per quarter of first purchase and quarters since."""
     return history.customer_retention(read_facts(spark, base))

@@ -102,6 +102,45 @@ def kpi_summary(wide: DataFrame) -> DataFrame:
     )
 
 
+# The dashboard's filters, each of which is set to one value or left open.
+CUBE_FILTERS = ("SaleYear", "Region", "SalesChannel", "CustomerSegment", "ProductCategory")
+
+
+def sales_cube(wide: DataFrame, filters: Sequence[str] = CUBE_FILTERS) -> DataFrame:
+    """The four KPIs for every combination of filters, so that a choice of filters is one look-up.
+
+    ``FiltersSet`` names the filters that are set; a column of an open filter is
+    NULL.  Only combinations with rows are there, and always the one with all open.
+
+    Orders are distinct transactions, which don't add up where a transaction has
+    rows under several values.  Only the ids of those few are carried into the
+    cube; all other transactions are counted once before it.
+    """
+    values = wide.groupBy("TransactionID", *filters).agg(_gross(), _profit())
+    spread = F.count(F.lit(1)).over(Window.partitionBy("TransactionID")) > 1
+    marked = values.withColumn("__several", F.when(spread, F.col("TransactionID")))
+    alone = F.count(F.when(F.col("__several").isNull(), F.col("TransactionID"))).alias("__alone")
+    summed = marked.groupBy(*filters, "__several").agg(_gross(), _profit(), alone)
+    orders = F.sum("__alone") + F.count_distinct("__several")
+    cube = summed.cube(*filters).agg(F.grouping_id().alias("__open"), _gross(), _profit(), orders.alias("__orders"))
+
+    # Without any rows there would be no grand total either.
+    all_open = 2 ** len(filters) - 1
+    total = wide.sparkSession.range(1).select(F.lit(all_open).cast("long").alias("__open"))
+    every = cube.unionByName(total, allowMissingColumns=True).groupBy("__open", *filters)
+    kpis = every.agg(_gross(), _profit(), F.sum("__orders").alias("__orders"))
+    bits = {name: 2 ** (len(filters) - 1 - i) for i, name in enumerate(filters)}
+    names = [F.when(F.col("__open").bitwiseAND(bit) == 0, F.lit(name)) for name, bit in bits.items()]
+    return kpis.select(
+        F.concat_ws(",", *names).alias("FiltersSet"),
+        *filters,
+        "GrossSales",
+        "Profit",
+        margin_pct().alias("MarginPct"),
+        per_count("GrossSales", "__orders").alias("AvgOrderValue"),
+    )
+
+
 def previous_range(first: dt.date, last: dt.date) -> tuple[dt.date, dt.date]:
     """The equally long date range that ends the day before ``first``."""
     if last < first:

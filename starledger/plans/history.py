@@ -77,6 +77,43 @@ def sales_restatement(facts: DataFrame, close_days: int = 7) -> DataFrame:
     return summed.withColumn("Change", (F.col("CurrentSales") - F.col("ReportedSales")).cast(TOTAL))
 
 
+def sales_growth_drivers(facts: DataFrame) -> DataFrame:
+    """Per year: how much of the change in gross sales came from volumes, prices, and products new or gone.
+
+    Compares with the latest earlier year that has rows.  A product sold in both
+    years changes sales by its volume, at the old average price, and by its
+    price, on the new volume; any other product changes the range.  Rows are
+    summed per year and product first, and everything after works on those sums.
+    """
+    sums = facts.groupBy(F.year("sale_date").alias("year"), "product_id").agg(
+        F.sum("quantity").alias("units"), money_sum(line_gross("quantity", "unit_price")).alias("gross")
+    )
+    # A handful of rows: one for each year.
+    in_order = Window.orderBy("year")
+    years = sums.select("year").distinct().select("year", F.lag("year").over(in_order).alias("before"), F.lead("year").over(in_order).alias("after"))
+    dated = sums.join(years, "year")
+
+    # Each sum counts twice: in its own year, and as the figure before the year that follows.
+    current = dated.select(F.col("year").alias("SaleYear"), F.col("before").alias("PrevYear"), "product_id", F.col("units").alias("q1"), F.col("gross").alias("s1"))
+    earlier = dated.select(F.col("after").alias("SaleYear"), F.col("year").alias("PrevYear"), "product_id", F.col("units").alias("q0"), F.col("gross").alias("s0"))
+    both = current.unionByName(earlier, allowMissingColumns=True).where("SaleYear IS NOT NULL AND PrevYear IS NOT NULL")
+    figures = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("q0", "q1", "s0", "s1")]
+    products = both.groupBy("SaleYear", "PrevYear", "product_id").agg(*figures)
+    kept = (F.col("q0") > 0) & (F.col("q1") > 0)
+    before, now = F.col("s0").cast("double") / F.col("q0"), F.col("s1").cast("double") / F.col("q1")
+
+    def effect(of_product):
+        return F.round(F.coalesce(F.sum(F.when(kept, of_product)), F.lit(0.0)), 2)
+
+    change = F.col("s1") - F.col("s0")
+    return products.groupBy("SaleYear", "PrevYear").agg(
+        effect((F.col("q1") - F.col("q0")) * before).alias("VolumeEffect"),
+        effect((now - before) * F.col("q1")).alias("PriceEffect"),
+        money_sum(F.when(kept, F.lit(0)).otherwise(change)).alias("RangeEffect"),
+        money_sum(change).alias("Change"),
+    )
+
+
 def customer_retention(facts: DataFrame) -> DataFrame:
     """Per quarter of first purchase and quarters since: customers who still buy, their share, and their sales.
 

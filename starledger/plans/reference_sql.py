@@ -435,3 +435,40 @@ checks(CheckName, Expected, Actual) AS (
   UNION ALL SELECT 'unmatched_customers', '0', CAST("Count" AS VARCHAR) FROM integrity WHERE Check_Name LIKE '%Customer'
   UNION ALL SELECT 'repeated_keys', '0', CAST(count(*) AS VARCHAR) FROM repeated)
 SELECT *, CASE WHEN Expected IS NOT DISTINCT FROM Actual THEN 'PASS' ELSE 'FAIL' END AS Result FROM checks"""
+
+# Every combination of the five filters, each set or open.
+SALES_CUBE_SQL = f"""WITH {_WIDE}, g AS (
+  SELECT concat_ws(',', CASE WHEN GROUPING(SaleYear) = 0 THEN 'SaleYear' END, CASE WHEN GROUPING(Region) = 0 THEN 'Region' END,
+           CASE WHEN GROUPING(SalesChannel) = 0 THEN 'SalesChannel' END,
+           CASE WHEN GROUPING(CustomerSegment) = 0 THEN 'CustomerSegment' END,
+           CASE WHEN GROUPING(ProductCategory) = 0 THEN 'ProductCategory' END) AS FiltersSet,
+         SaleYear, Region, SalesChannel, CustomerSegment, ProductCategory,
+         {_SUMS}, count(DISTINCT TransactionID) AS orders
+  FROM wide GROUP BY CUBE (SaleYear, Region, SalesChannel, CustomerSegment, ProductCategory))
+SELECT FiltersSet, SaleYear, Region, SalesChannel, CustomerSegment, ProductCategory, GrossSales, Profit,
+       {_margin()} AS MarginPct, {_aov()} AS AvgOrderValue FROM g"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, sale_date, product_id FROM transaction_facts WHERE quantity > 0),
+n AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer_id, sale_date FROM b)),
+s AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS n
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.sale_date = y.sale_date AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT p.a AS ProductA, p.b AS ProductB, p.n AS Baskets, sa.n AS BasketsA, sb.n AS BasketsB,
+       CAST(p.n AS DOUBLE) * (SELECT n FROM n) / (CAST(sa.n AS DOUBLE) * sb.n) AS Lift
+FROM p JOIN s sa ON sa.product_id = p.a JOIN s sb ON sb.product_id = p.b"""
+
+SALES_GROWTH_DRIVERS_SQL = """
+WITH s AS (SELECT CAST(year(sale_date) AS INTEGER) AS y, product_id, sum(quantity) AS q, sum(quantity * unit_price) AS s
+           FROM transaction_facts GROUP BY 1, 2),
+years AS (SELECT y, lag(y) OVER (ORDER BY y) AS before FROM (SELECT DISTINCT y FROM s)),
+ids AS (SELECT DISTINCT years.y, before, product_id FROM years JOIN s ON s.y IN (years.y, before) WHERE before IS NOT NULL),
+p AS (SELECT i.y, i.before, coalesce(a.q, 0) AS q0, coalesce(b.q, 0) AS q1, coalesce(a.s, 0) AS s0, coalesce(b.s, 0) AS s1
+      FROM ids i LEFT JOIN s a ON a.y = i.before AND a.product_id = i.product_id
+      LEFT JOIN s b ON b.y = i.y AND b.product_id = i.product_id)
+SELECT y AS SaleYear, before AS PrevYear,
+       round(coalesce(sum((q1 - q0) * CAST(s0 AS DOUBLE) / q0) FILTER (q0 > 0 AND q1 > 0), 0), 2) AS VolumeEffect,
+       round(coalesce(sum((CAST(s1 AS DOUBLE) / q1 - CAST(s0 AS DOUBLE) / q0) * q1) FILTER (q0 > 0 AND q1 > 0), 0), 2) AS PriceEffect,
+       CAST(coalesce(sum(s1 - s0) FILTER (NOT (q0 > 0 AND q1 > 0)), 0) AS DECIMAL(38,2)) AS RangeEffect,
+       CAST(sum(s1 - s0) AS DECIMAL(38,2)) AS Change
+FROM p GROUP BY 1, 2"""

@@ -6,6 +6,8 @@ fails a check is written but never published.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from starledger.sources.releases import Release, latest_release, read_release
 
 STAR = {"transaction_facts": TRANSACTION_FACTS, "product_catalog": PRODUCT_CATALOG, "customer_profiles": CUSTOMER_PROFILES}
 EXTRACT = "sales_extract"
+WITHDRAWN = "withdrawn_files"
 
 
 def _fingerprint(deliveries: DataFrame) -> str:
@@ -41,13 +44,15 @@ def refresh_warehouse(
     delivered lines, the rejected ones with their reasons in the folder
     ``valid=false``, and the rejected customer elements.  Nothing is published when a
     merged table repeats a key.  Deliveries that the current release was made
-    from change nothing.  Returns the published wide table, which has one row
+    from change nothing, and files that ``withdraw_deliveries`` took back are not loaded again.  Returns the published wide table, which has one row
     for each transaction.
     """
     mark = "|".join(map(_fingerprint, (transaction_lines, product_lines, customer_files)))
     current = latest_release(spark, root)
     if current is None or current["mark"] != mark:
-        star = read_release(spark, root, STAR) if current else star
+        if current:
+            star = star | read_release(spark, root, {name: STAR[name] for name in STAR if name in current["folders"]})
+            transaction_lines = without_files(transaction_lines, "file_name", withdrawn_files(transaction_lines, _withdrawn_before(spark, root)))
         _write_release(Release(spark, root), star, transaction_lines, product_lines, customer_files).publish(mark)
     wide = model.sales_enriched(*star.values())
     return read_release(spark, root, {EXTRACT: wide.schema})[EXTRACT]
@@ -77,6 +82,47 @@ def _write_release(
     return release
 
 
+def _withdrawn_before(spark: SparkSession, root: str) -> DataFrame:
+    """The files withdrawn by the current release under ``root`` and those before it."""
+    current = latest_release(spark, root)
+    if current is None or WITHDRAWN not in current["folders"]:
+        return spark.createDataFrame([], delivery_csv.FINGERPRINTS)
+    return read_release(spark, root, {WITHDRAWN: delivery_csv.FINGERPRINTS})[WITHDRAWN]
+
+
+def withdrawn_files(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """``known`` and every delivered file with the name or the line sequence of one of them."""
+    sequence = ["__n", "__h0", "__h1"]
+    delivered = delivery_csv.file_fingerprints(lines).select(*known.columns)
+    named = delivered.join(known.select("file_name"), "file_name", "left_semi")
+    sequences = named.unionByName(known).select(*sequence).distinct()
+    return known.unionByName(delivered.join(sequences, sequence, "left_semi").select(*known.columns)).distinct()
+
+
+def without_files(rows: DataFrame, column: str, files: DataFrame) -> DataFrame:
+    """``rows`` whose ``column`` names none of ``files``; rows that name no file stay."""
+    gone = files.select(F.col("file_name").alias("__gone")).distinct()
+    return rows.join(gone, rows[column] == gone["__gone"], "left_anti")
+
+
+def withdraw_deliveries(spark: SparkSession, root: str, facts: DataFrame, lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Publish the facts as they would be had the named files, and copies of them, never arrived.
+
+    ``facts`` and ``lines`` hold all loaded versions and all delivered lines, so
+    an id that a withdrawn file corrected gets its version before.  The release
+    also lists the withdrawn files, with their line sequences: neither this
+    function nor ``refresh_warehouse`` loads them again, under whatever name.
+    Withdrawing a file twice, or one that never arrived, changes nothing.
+    """
+    release = Release(spark, root)
+    asked = spark.createDataFrame([(name, None, None, None) for name in names], delivery_csv.FINGERPRINTS)
+    gone = release.write(WITHDRAWN, withdrawn_files(lines, _withdrawn_before(spark, root).unionByName(asked)))
+    left = warehouse.merge_transaction_deliveries(without_files(facts, "source_file", gone), without_files(lines, "file_name", gone))
+    restored = release.write("transaction_facts", left)
+    release.publish()
+    return restored
+
+
 def publish_accepted(
     spark: SparkSession,
     root: str,

@@ -189,6 +189,9 @@ def load_product_lines(lines: DataFrame) -> DataFrame:
     return valid_rows(check_lines(lines, PRODUCT_FIELDS), PRODUCT_FIELDS)
 
 
+FINGERPRINTS = "file_name string, __n bigint, __h0 decimal(38,0), __h1 decimal(38,0)"
+
+
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """Per file: received_at and a fingerprint of its whole line sequence (trailing CRs dropped).
 

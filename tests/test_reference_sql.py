@@ -66,6 +66,9 @@ CASES = [
     (jobs.customer_retention, sql.CUSTOMER_RETENTION_SQL, False),
     (jobs.standardize_labels, sql.STANDARD_LABELS_SQL, False),
     (jobs.date_range_kpis, sql.DATE_RANGE_KPIS_SQL, False),
+    (jobs.sales_cube, sql.SALES_CUBE_SQL, False),
+    (jobs.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    (jobs.sales_growth_drivers, sql.SALES_GROWTH_DRIVERS_SQL, False),
     (jobs.accept_load, sql.LOAD_CHECKS_SQL, False),
 ]
 
