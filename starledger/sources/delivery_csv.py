@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starledger.schema import MONEY
 
@@ -189,7 +190,14 @@ def load_product_lines(lines: DataFrame) -> DataFrame:
     return valid_rows(check_lines(lines, PRODUCT_FIELDS), PRODUCT_FIELDS)
 
 
-FINGERPRINTS = "file_name string, __n bigint, __h0 decimal(38,0), __h1 decimal(38,0)"
+FINGERPRINTS = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("__n", T.LongType()),
+        T.StructField("__h0", T.DecimalType(38, 0)),
+        T.StructField("__h1", T.DecimalType(38, 0)),
+    ]
+)
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
