@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import orphans
-from starledger.plans import approx, baskets, dashboard, history, model, quality, refresh, reports, warehouse
+from starledger.plans import approx, baskets, dashboard, forecast, history, model, quality, refresh, reports, warehouse
 from starledger.session import new_work_path
 from starledger.sources import customer_json, delivery_csv, writers
 from starledger.sources.tables import read_customers, read_facts, read_products, read_star, read_table, table_path
@@ -542,6 +542,11 @@ def sales_growth_drivers(spark: SparkSession, base: str) -> DataFrame:
     return history.sales_growth_drivers(read_facts(spark, base))
 
 
+def demand_forecast(spark: SparkSession, base: str, last_day: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Units each product is expected to sell in the twelve months after ``last_day``, beside those it sold."""
+    return forecast.demand_forecast(read_facts(spark, base), last_day)
+
+
 def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of products bought on the same day by the same customer."""
     return baskets.products_bought_together(read_facts(spark, base))
