@@ -437,7 +437,9 @@ def optimize_fact_layout(spark: SparkSession, base: str) -> DataFrame:
 
 def refresh_sales_extract(spark: SparkSession, base: str) -> DataFrame:
     """The wide table published as a SaleYear-partitioned extract and read back."""
-    return warehouse.refresh_sales_extract(_wide(spark, base), new_work_path(spark, "sales_extract"))
+    facts, products, customers = read_star(spark, base)
+    wide = model.sales_enriched(warehouse.dealt_by_year(facts), products, customers)
+    return warehouse.refresh_sales_extract(wide, new_work_path(spark, "sales_extract"))
 
 
 def incremental_extract_refresh(

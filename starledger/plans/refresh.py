@@ -78,7 +78,8 @@ def _write_release(
     }
     stored = {name: release.write(name, table) for name, table in merged.items()}
     quality.require_unique_keys(quality.duplicate_keys({name: (table, TABLE_KEYS[name]) for name, table in stored.items()}))
-    release.write(EXTRACT, warehouse.extract_layout(model.sales_enriched(*stored.values())), "SaleYear")
+    wide = model.sales_enriched(warehouse.dealt_by_year(stored["transaction_facts"]), stored["product_catalog"], stored["customer_profiles"])
+    release.write(EXTRACT, warehouse.extract_layout(wide), "SaleYear")
     return release
 
 

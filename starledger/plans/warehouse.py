@@ -4,8 +4,7 @@ Merges are written as one "latest row per key" window over the current
 table and the deliveries together: each delivered row carries its ordering
 values (received time, file, line), and the greatest wins.  That is the
 set-based form of applying deliveries one by one, and it runs as a single
-shuffle on the key, with a per-task group limit before it, whatever the
-number of files.
+shuffle on the key, whatever the number of files.
 """
 
 from __future__ import annotations
@@ -138,13 +137,22 @@ def facts_between(stored: DataFrame, first: dt.date, last: dt.date) -> DataFrame
     return stored.where(years & F.col("sale_date").between(F.lit(first), F.lit(last)))
 
 
+def dealt_by_year(facts: DataFrame) -> DataFrame:
+    """The facts dealt to tasks by sale year, for a wide table that is about to be stored.
+
+    Adaptive execution sizes the tasks: a year folder gets a bounded number of
+    files instead of one per input task, and a hot year is split.  Facts take a
+    third of the room of wide rows, so they are dealt before the joins.
+    """
+    return facts.withColumn("__year", F.year("sale_date")).hint("rebalance", "__year").select(*facts.columns)
+
+
 def extract_layout(wide: DataFrame) -> DataFrame:
-    """The wide table in the order in which an extract stores it."""
-    # Rebalancing on SaleYear lets adaptive execution size the write tasks: a
-    # year folder gets a bounded number of files instead of one per input task,
-    # and a hot year is split across tasks instead of landing in one.  Rows are
-    # date-sorted within files so date filters inside a year skip row groups.
-    return wide.hint("rebalance", "SaleYear").sortWithinPartitions("SaleYear", "SaleDate")
+    """The wide table in the order in which an extract stores it.
+
+    Rows are date-sorted within files, so date filters inside a year skip row groups.
+    """
+    return wide.sortWithinPartitions("SaleYear", "SaleDate")
 
 
 def refresh_sales_extract(wide: DataFrame, root: str) -> DataFrame:
@@ -191,7 +199,7 @@ def incremental_extract_refresh(
     years = years_loaded_since(facts, since)
     if years:
         changed = facts.where(_year_filter(years, "sale_date"))
-        wide = model.sales_enriched(changed, products, customers)
+        wide = model.sales_enriched(dealt_by_year(changed), products, customers)
         writers.publish_partitions(extract_layout(wide), target, "SaleYear")
     return years
 
@@ -201,7 +209,7 @@ def build_initial_extract(
 ) -> None:
     """An extract over the fact rows loaded before ``before``, stored by SaleYear."""
     early = facts.where(F.col("loaded_at") < F.lit(before))
-    wide = model.sales_enriched(early, products, customers)
+    wide = model.sales_enriched(dealt_by_year(early), products, customers)
     writers.publish_partitions(extract_layout(wide), target, "SaleYear")
 
 

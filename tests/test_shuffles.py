@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from starledger import jobs
 from starledger.plans import warehouse
+from starledger.sources import writers
 from starledger.sources.tables import read_facts
 
 
@@ -13,3 +15,26 @@ def _plan(df) -> str:
 def test_current_rows_are_dealt_before_they_are_sorted(spark, sf0001):
     below = _plan(warehouse.current_transactions(read_facts(spark, sf0001))).split("Exchange")[-1]
     assert "Scan parquet" in below and "Sort" not in below
+
+
+def _stored(spark, monkeypatch, module, function: str, run) -> list[str]:
+    """Plans of the tables with a SaleYear that ``run`` passes to a writing function."""
+    plans, write = [], getattr(module, function)
+
+    def spy(*args, **kwargs):
+        plans.extend(_plan(a) for a in args if hasattr(a, "columns") and "SaleYear" in a.columns)
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(module, function, spy)
+    run()
+    return plans
+
+
+def _no_wide_shuffle(plan: str) -> bool:
+    above = plan.split("Join")[0]
+    return "Join" in plan and "Exchange" not in above and "Exchange" in plan
+
+
+def test_extract_shuffles_facts_not_wide_rows(spark, sf0001, monkeypatch):
+    plans = _stored(spark, monkeypatch, writers, "publish_snapshot", lambda: jobs.refresh_sales_extract(spark, sf0001))
+    assert len(plans) == 1 and all(map(_no_wide_shuffle, plans))
