@@ -129,3 +129,13 @@ def test_late_file_with_old_timestamp_is_still_ingested(spark, tmp_path):
     os.utime(old, ns=(ns, ns))
     deliveries.ingest_transaction_files(spark, str(landing), checkpoint, target)
     assert sorted(r["transaction_id"] for r in deliveries.ingested_transactions(spark, target).collect()) == [1, 2]
+
+
+def test_customer_files_are_parsed_once_a_run_however_few_a_batch_takes(spark, tmp_path):
+    landing, target = tmp_path / "landing", tmp_path / "changes"
+    landing.mkdir()
+    for i in range(4):
+        (landing / f"{i}.json").write_text(f'[{{"CustomerID": "C{i}"}}]', encoding="utf-8")
+    deliveries.ingest_customer_files(spark, str(landing), str(tmp_path / "checkpoint"), str(target), max_files_per_trigger=1)
+    assert len(list((target / "changes").iterdir())) == 1
+    assert spark.read.parquet(f"{target}/changes").count() == 4
