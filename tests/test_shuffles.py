@@ -38,3 +38,8 @@ def _no_wide_shuffle(plan: str) -> bool:
 def test_extract_shuffles_facts_not_wide_rows(spark, sf0001, monkeypatch):
     plans = _stored(spark, monkeypatch, writers, "publish_snapshot", lambda: jobs.refresh_sales_extract(spark, sf0001))
     assert len(plans) == 1 and all(map(_no_wide_shuffle, plans))
+
+
+def test_partial_refresh_shuffles_facts_not_wide_rows(spark, sf0001, monkeypatch):
+    plans = _stored(spark, monkeypatch, writers, "publish_partitions", lambda: jobs.incremental_extract_refresh(spark, sf0001))
+    assert len(plans) == 2 and all(map(_no_wide_shuffle, plans))
