@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from starledger import jobs
 from starledger.plans import warehouse
-from starledger.sources import writers
+from starledger.sources import releases, writers
 from starledger.sources.tables import read_facts
 
 
@@ -43,3 +43,8 @@ def test_extract_shuffles_facts_not_wide_rows(spark, sf0001, monkeypatch):
 def test_partial_refresh_shuffles_facts_not_wide_rows(spark, sf0001, monkeypatch):
     plans = _stored(spark, monkeypatch, writers, "publish_partitions", lambda: jobs.incremental_extract_refresh(spark, sf0001))
     assert len(plans) == 2 and all(map(_no_wide_shuffle, plans))
+
+
+def test_release_shuffles_facts_not_wide_rows(spark, sf0001, monkeypatch):
+    plans = _stored(spark, monkeypatch, releases.Release, "write", lambda: jobs.refresh_warehouse(spark, sf0001))
+    assert len(plans) == 1 and all(map(_no_wide_shuffle, plans))
