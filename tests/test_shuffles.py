@@ -5,7 +5,7 @@ from __future__ import annotations
 from starledger import jobs
 from starledger.plans import warehouse
 from starledger.sources import releases, writers
-from starledger.sources.tables import read_facts
+from starledger.sources.tables import read_facts, read_table
 
 
 def _plan(df) -> str:
@@ -48,3 +48,8 @@ def test_partial_refresh_shuffles_facts_not_wide_rows(spark, sf0001, monkeypatch
 def test_release_shuffles_facts_not_wide_rows(spark, sf0001, monkeypatch):
     plans = _stored(spark, monkeypatch, releases.Release, "write", lambda: jobs.refresh_warehouse(spark, sf0001))
     assert len(plans) == 1 and all(map(_no_wide_shuffle, plans))
+
+
+def test_merge_drops_no_rows_by_sorting_before_the_shuffle(spark, sf0001):
+    plan = _plan(warehouse.merge_transaction_deliveries(read_facts(spark, sf0001), read_table(spark, sf0001, "transaction_files")))
+    assert "row_number" in plan and "Partial" not in plan
