@@ -53,3 +53,15 @@ def test_release_shuffles_facts_not_wide_rows(spark, sf0001, monkeypatch):
 def test_merge_drops_no_rows_by_sorting_before_the_shuffle(spark, sf0001):
     plan = _plan(warehouse.merge_transaction_deliveries(read_facts(spark, sf0001), read_table(spark, sf0001, "transaction_files")))
     assert "row_number" in plan and "Partial" not in plan
+
+
+def test_withdrawal_drops_no_rows_by_sorting_before_the_shuffle(spark, sf0001, monkeypatch):
+    plans, write = {}, releases.Release.write
+
+    def spy(self, name, table, *args):
+        plans[name] = _plan(table)
+        return write(self, name, table, *args)
+
+    monkeypatch.setattr(releases.Release, "write", spy)
+    jobs.withdraw_delivery(spark, sf0001)
+    assert "row_number" in plans["transaction_facts"] and "Partial" not in plans["transaction_facts"]
