@@ -139,3 +139,13 @@ def test_customer_files_are_parsed_once_a_run_however_few_a_batch_takes(spark, t
     deliveries.ingest_customer_files(spark, str(landing), str(tmp_path / "checkpoint"), str(target), max_files_per_trigger=1)
     assert len(list((target / "changes").iterdir())) == 1
     assert spark.read.parquet(f"{target}/changes").count() == 4
+
+
+def test_transaction_files_are_parsed_once_a_run_however_few_a_batch_takes(spark, tmp_path):
+    landing, target = tmp_path / "landing", tmp_path / "ingest"
+    landing.mkdir()
+    for i in range(3):
+        (landing / f"{i}.csv").write_text(f"header\n{i},P1,C1,2025-01-01,1,1.00,Asia,Online", encoding="utf-8")
+    deliveries.ingest_transaction_files(spark, str(landing), str(tmp_path / "checkpoint"), str(target), max_files_per_trigger=1)
+    assert len(list((target / "batches").iterdir())) == 1
+    assert deliveries.ingested_transactions(spark, str(target)).count() == 3
