@@ -4,19 +4,22 @@ Merges are written as one "latest row per key" window over the current
 table and the deliveries together: each delivered row carries its ordering
 values (received time, file, line), and the greatest wins.  That is the
 set-based form of applying deliveries one by one, and it runs as a single
-shuffle on the key, whatever the number of files.
+shuffle on the key, whatever the number of files.  Of the facts, only rows
+whose id occurs again take part in it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starledger.operators.latest import latest_per_key
+from starledger.operators.joins import broadcast_if_small
+from starledger.operators.latest import latest_of_repeated, latest_per_key
 from starledger.plans import model, quality, reports
 from starledger.sources import customer_json, delivery_csv, writers
 from starledger.schema import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS
@@ -44,6 +47,7 @@ def _merge(
     columns: list[str],
     order: list[str],
     current_order: dict[str, str] | None = None,
+    latest: Callable[..., DataFrame] = latest_per_key,
 ) -> DataFrame:
     """Current rows rank below every delivery; deliveries rank by ``order``.
 
@@ -59,8 +63,7 @@ def _merge(
 
     cur = current.select(*columns, F.lit(0).alias("__src"), *[cur_value(o) for o in order])
     dlv = delivered.select(*columns, F.lit(1).alias("__src"), *[F.col(o).alias(f"__o_{o}") for o in order])
-    latest = latest_per_key(cur.unionByName(dlv), key, ["__src", *[f"__o_{o}" for o in order]])
-    return latest.select(*columns)
+    return latest(cur.unionByName(dlv), key, ["__src", *[f"__o_{o}" for o in order]]).select(*columns)
 
 
 def delivered_transactions(lines: DataFrame, skip_resent: bool = True, checked: DataFrame | None = None) -> DataFrame:
@@ -75,7 +78,7 @@ def delivered_transactions(lines: DataFrame, skip_resent: bool = True, checked:
         checked = delivery_csv.check_lines(lines, delivery_csv.TRANSACTION_FIELDS)
     checked = checked.where("valid")
     if skip_resent:
-        checked = checked.join(delivery_csv.resent_files(lines), "file_name", "left_anti")
+        checked = checked.join(broadcast_if_small(delivery_csv.resent_files(lines)), "file_name", "left_anti")
     return checked.select(
         *[f.name for f in delivery_csv.TRANSACTION_FIELDS],
         F.col("file_name").alias("source_file"),
@@ -90,11 +93,10 @@ def merge_transaction_deliveries(facts: DataFrame, lines: DataFrame, checked: Da
 
     The start is each id's most recently loaded fact row; any delivered row
     replaces it, later deliveries (received_at, file_name, line_no) winning.
+    Facts that no delivery and no other fact row has the id of are not shuffled.
     """
-    delivered = delivered_transactions(lines, checked=checked)
-    return _merge(
-        facts, delivered, "transaction_id", FACT_COLUMNS, ["loaded_at", "file_name", "line_no"], {"loaded_at": "loaded_at"}
-    )
+    delivered, order = delivered_transactions(lines, checked=checked), ["loaded_at", "file_name", "line_no"]
+    return _merge(facts, delivered, "transaction_id", FACT_COLUMNS, order, {"loaded_at": "loaded_at"}, latest_of_repeated)
 
 
 def upsert_customer_deliveries(customers: DataFrame, files: DataFrame) -> DataFrame:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from starledger import jobs
+from starledger.operators import latest
 from starledger.plans import warehouse
+from starledger.schema import DELIVERY_LINES
 from starledger.sources import releases, writers
 from starledger.sources.tables import read_facts, read_table
 
+from .rows import fact, facts_df
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -55,6 +59,21 @@ def test_merge_drops_no_rows_by_sorting_before_the_shuffle(spark, sf0001):
     assert "row_number" in plan and "Partial" not in plan
 
 
+def test_merge_shuffles_only_rows_of_repeated_ids(spark, monkeypatch):
+    rows = [(9, 1), (7, 1), (None, 1), (5, 1), (5, 2), (3, 1), (None, 2), (1, 1)]
+    table = spark.createDataFrame(rows, "id long, at int").coalesce(1)
+    got = [tuple(r) for r in latest.latest_of_repeated(table, "id", ["at"]).collect()]
+    assert got[:4] == [(9, 1), (7, 1), (3, 1), (1, 1)] and set(got[4:]) == {(5, 2), (None, 2)} and len(got) == 6
+    monkeypatch.setattr(latest, "BROADCAST_ROW_LIMIT", 0)
+    assert sorted(got, key=str) == sorted(map(tuple, latest.latest_of_repeated(table, "id", ["at"]).collect()), key=str)
+
+
+def test_merged_facts_stay_where_they_are_read(spark):
+    facts = facts_df(spark, [fact(i) for i in range(40, 0, -1)]).coalesce(1)
+    merged = warehouse.merge_transaction_deliveries(facts, spark.createDataFrame([], DELIVERY_LINES))
+    assert [r["transaction_id"] for r in merged.collect()] == list(range(40, 0, -1))
+
+
 def test_withdrawal_drops_no_rows_by_sorting_before_the_shuffle(spark, sf0001, monkeypatch):
     plans, write = {}, releases.Release.write
 
