@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.labels import DECLARED, declared_value, standardized
+from starledger.operators.joins import broadcast_if_small
 from starledger.plans import model, quality, warehouse
 from starledger.schema import CUSTOMER_PROFILES, PRODUCT_CATALOG, TABLE_KEYS, TRANSACTION_FACTS
 from starledger.sources import customer_json, delivery_csv
@@ -102,7 +103,7 @@ def withdrawn_files(lines: DataFrame, known: DataFrame) -> DataFrame:
 
 def without_files(rows: DataFrame, column: str, files: DataFrame) -> DataFrame:
     """``rows`` whose ``column`` names none of ``files``; rows that name no file stay."""
-    gone = files.select(F.col("file_name").alias("__gone")).distinct()
+    gone = broadcast_if_small(files.select(F.col("file_name").alias("__gone")).distinct())
     return rows.join(gone, rows[column] == gone["__gone"], "left_anti")
 
 
@@ -118,7 +119,10 @@ def withdraw_deliveries(spark: SparkSession, root: str, facts: DataFrame, lines:
     release = Release(spark, root)
     asked = spark.createDataFrame([(name, None, None, None) for name in names], delivery_csv.FINGERPRINTS)
     gone = release.write(WITHDRAWN, withdrawn_files(lines, _withdrawn_before(spark, root).unionByName(asked)))
-    left = warehouse.merge_transaction_deliveries(without_files(facts, "source_file", gone), without_files(lines, "file_name", gone))
+    kept = without_files(lines, "file_name", gone)
+    # The merge reads its lines several times, so they are parsed once and stored, as in a refresh.
+    checked = release.write("transaction_lines", delivery_csv.check_lines(kept, delivery_csv.TRANSACTION_FIELDS), "valid").where("valid")
+    left = warehouse.merge_transaction_deliveries(without_files(facts, "source_file", gone), kept, checked=checked)
     restored = release.write("transaction_facts", left)
     release.publish()
     return restored

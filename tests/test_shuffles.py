@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from starledger import jobs
 from starledger.operators import latest
-from starledger.plans import warehouse
+from starledger.plans import refresh, warehouse
 from starledger.schema import DELIVERY_LINES
 from starledger.sources import releases, writers
 from starledger.sources.tables import read_facts, read_table
@@ -84,3 +84,10 @@ def test_withdrawal_drops_no_rows_by_sorting_before_the_shuffle(spark, sf0001, m
     monkeypatch.setattr(releases.Release, "write", spy)
     jobs.withdraw_delivery(spark, sf0001)
     assert "row_number" in plans["transaction_facts"] and "Partial" not in plans["transaction_facts"]
+
+
+def test_withdrawal_leaves_facts_of_other_files_where_they_are(spark):
+    facts = facts_df(spark, [fact(i, source=f"f{i % 2}") for i in range(40, 0, -1)]).coalesce(1)
+    left = refresh.without_files(facts, "source_file", spark.createDataFrame([("f1",)], "file_name string"))
+    assert "Exchange hashpartitioning(source_file" not in _plan(left)
+    assert [r["transaction_id"] for r in left.collect()] == list(range(40, 0, -2))
