@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starledger.session import path_exists
+from starledger.sources.writers import COMPRESSION
 
 LOG_SCHEMA = "release string, mark string, folders map<string, string>"
 
@@ -43,7 +44,8 @@ class Release:
     def write(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table that nobody sees yet, and return it read back."""
         self.folders[name] = f"data/{name}/release={self.name}"
-        writer, path = table.write.mode("errorifexists"), f"{self.root}/{self.folders[name]}"
+        path = f"{self.root}/{self.folders[name]}"
+        writer = table.write.mode("errorifexists").option("compression", COMPRESSION)
         (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
         return self.spark.read.schema(table.schema).parquet(path).select(*table.columns)
 

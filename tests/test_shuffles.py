@@ -91,3 +91,9 @@ def test_withdrawal_leaves_facts_of_other_files_where_they_are(spark):
     left = refresh.without_files(facts, "source_file", spark.createDataFrame([("f1",)], "file_name string"))
     assert "Exchange hashpartitioning(source_file" not in _plan(left)
     assert [r["transaction_id"] for r in left.collect()] == list(range(40, 0, -2))
+
+
+def test_releases_are_written_compactly(spark, tmp_path):
+    releases.Release(spark, str(tmp_path)).write("a", spark.range(3))
+    files = [f.name for f in tmp_path.rglob("*.parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
