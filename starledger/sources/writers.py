@@ -88,7 +88,7 @@ def _new_version() -> str:
 def _write_version(df: DataFrame, root: str, partition_by: Sequence[str]) -> str:
     """Write ``df`` to a new version folder under ``root``, which no reader looks at yet."""
     version = _new_version()
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/data/version={version}")

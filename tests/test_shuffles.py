@@ -97,3 +97,9 @@ def test_releases_are_written_compactly(spark, tmp_path):
     releases.Release(spark, str(tmp_path)).write("a", spark.range(3))
     files = [f.name for f in tmp_path.rglob("*.parquet")]
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_published_partitions_are_written_compactly(spark, tmp_path):
+    writers.publish_partitions(spark.range(3).selectExpr("id", "2024 AS y"), str(tmp_path), "y")
+    files = [f.name for f in (tmp_path / "data").rglob("*.parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
